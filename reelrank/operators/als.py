@@ -1,0 +1,204 @@
+"""Explicit-rating alternating least squares with regularisation weighted by row counts (Zhou et al., 2008).
+
+The ratings are arranged once by user and once by movie, in blocks. A half-step is one cogroup: a
+block meets the vectors of its partners, solves its own, and addresses each to the blocks of the
+other side that need it. An id with too many ratings for one task is spread over several blocks,
+which return partial normal equations to be added up. No vector is collected or broadcast.
+
+MLlib's ALS solves the same problem, but it takes only 32-bit ids, cannot start from given
+vectors, and keeps all ratings of one movie in one task.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import TASK_BYTES, full_waves, one_task_per, pieces
+from reelrank.operators import least_squares
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.matrix import DEFAULT_SEED, cells
+from reelrank.operators.search import one_of
+from reelrank.session import run_together
+from reelrank.sources.scratch import checkpoint, materialize
+
+DEFAULT_RANK = 200
+DEFAULT_ITERATIONS = 5
+DEFAULT_REGULARISATION = 0.1
+# Partial normal equations that one task adds up.
+FAN_IN = 256
+
+_PARTNER = {"user": "movie", "movie": "user"}
+
+
+@dataclass(frozen=True)
+class Side:
+    """The ratings arranged for solving the users or the movies, one row per id and block.
+
+    Its methods return one row per ``id`` with its ``count`` of ratings, its ``features``, the
+    ``readers`` (blocks of the other side) that need them, and ``fit``, the sum over its ratings of
+    rating times prediction, from which errors follow without another pass.
+    """
+
+    rows: DataFrame
+    blocks: int
+    most_parts: int
+
+    def start(self, rank: int, regularisation: float, seed: int) -> DataFrame:
+        """Solve against seeded random partners, which each block derives from their ids."""
+
+        def solve(rows: pa.Table) -> pa.Table:
+            return least_squares.solve_block(rows, least_squares.seeded_partners(rows, rank, seed), regularisation)
+
+        return self._finish(self._by_block(self.rows).applyInArrow(solve, _solved("float")), regularisation)
+
+    def solve(self, partners: DataFrame, regularisation: float) -> DataFrame:
+        """Solve against what the other side returned, in the precision of its features."""
+        return self._solve(partners.select(F.explode("readers").alias("block"), "id", "features"), regularisation)
+
+    def solve_given(self, vectors: DataFrame, regularisation: float) -> DataFrame:
+        """Solve against any ``id`` and ``features`` that cover all partners."""
+        routes = self.rows.select("block", F.explode("partners").alias("id")).distinct()
+        return self._solve(routes.join(vectors.select("id", "features"), "id"), regularisation)
+
+    def _solve(self, routed: DataFrame, regularisation: float) -> DataFrame:
+        def solve(rows: pa.Table, partners: pa.Table) -> pa.Table:
+            return least_squares.solve_block(rows, partners, regularisation)
+
+        number = routed.schema["features"].dataType.elementType.simpleString()
+        solved = self._by_block(self.rows).cogroup(self._by_block(routed)).applyInArrow(solve, _solved(number))
+        return self._finish(solved, regularisation)
+
+    def _by_block(self, rows: DataFrame):
+        return one_task_per(rows.toDF(*rows.columns), "block", self.blocks).groupBy("block")
+
+    def _finish(self, solved: DataFrame, regularisation: float) -> DataFrame:
+        """Add up and solve the partial equations of the ids that are spread over several blocks."""
+        if self.most_parts == 1:
+            return solved.drop("equations")
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from least_squares.add_equations(pa.Table.from_batches(list(batches)), regularisation).to_batches()
+
+        solved = checkpoint(solved)
+        shared, parts = solved.where(F.col("equations").isNotNull()), self.most_parts
+        while parts > 1:
+            parts = pieces(parts, FAN_IN)
+            grouped = shared.withColumn("part", F.spark_partition_id() % parts).groupBy("id", "part")
+            shared = grouped.applyInArrow(add, solved.schema)
+        return solved.where(F.col("equations").isNull()).union(shared).drop("equations")
+
+
+@dataclass(frozen=True)
+class FactorModel:
+    """``users`` and ``movies``, each with its id column, its ``count`` of training rows and its ``features``."""
+
+    users: DataFrame
+    movies: DataFrame
+
+
+def arrange(ratings: DataFrame, vector_bytes: int, kinds: tuple[str, ...] = ("user", "movie")) -> list[Side]:
+    """Arrange the usable ratings in blocks whose partners' vectors fit one task; one :class:`Side` per kind."""
+    spark = ratings.sparkSession
+    matrix = materialize(cells(ratings))
+    block_cells = pieces(TASK_BYTES.of(spark), vector_bytes)
+    parts = F.ceil(F.col("count") / pieces(block_cells, 2)).cast("int")
+    degrees = {kind: matrix.groupBy(f"{kind}_id").count().withColumn(f"{kind}_parts", parts) for kind in _PARTNER}
+    sizes = run_together(
+        spark, *(degrees[kind].agg(F.sum("count"), F.max(parts).alias("parts")).fillna(1).first for kind in kinds)
+    )
+    blocks = full_waves(spark, pieces(sizes[0][0], block_cells))
+    most_parts = {kind: size.parts for kind, size in zip(kinds, sizes)}
+
+    def block_of(kind: str) -> Column:
+        home = one_of(blocks, f"{kind}_id")
+        if most_parts.get(kind, 1) == 1:
+            return home
+        return (home + one_of(F.coalesce(f"{kind}_parts", F.lit(1)), f"{_PARTNER[kind]}_id")) % blocks
+
+    for kind in kinds:
+        if most_parts[kind] > 1:
+            shared = materialize(degrees[kind].where(F.col(f"{kind}_parts") > 1).drop("count"))
+            matrix = lookup_join(matrix, shared, f"{kind}_id", "left")
+
+    def side(kind: str) -> Side:
+        placed = matrix.select(
+            block_of(kind).alias("block"),
+            F.col(f"{kind}_id").alias("id"),
+            (F.isnotnull(f"{kind}_parts") if most_parts[kind] > 1 else F.lit(False)).alias("is_shared"),
+            F.col(f"{_PARTNER[kind]}_id").alias("partner"),
+            block_of(_PARTNER[kind]).alias("reader"),
+            "count",
+            "mean",
+        )
+        rows = (
+            one_task_per(placed, "block", blocks)
+            .groupBy("block", "id", "is_shared")
+            .agg(
+                F.collect_list("partner").alias("partners"),
+                F.collect_list("count").alias("counts"),
+                F.collect_list("mean").alias("means"),
+                F.collect_set("reader").alias("readers"),
+            )
+        )
+        return Side(checkpoint(rows), blocks, min(blocks, most_parts[kind]))
+
+    return run_together(spark, *(partial(side, kind) for kind in kinds))
+
+
+def train(
+    by_user: Side,
+    by_movie: Side,
+    rank: int = DEFAULT_RANK,
+    iterations: int = DEFAULT_ITERATIONS,
+    regularisation: float = DEFAULT_REGULARISATION,
+    seed: int = DEFAULT_SEED,
+) -> FactorModel:
+    """Train single-precision factors on arranged ratings. Every iteration ends in a reliable checkpoint."""
+    if rank < 1 or iterations < 1 or regularisation <= 0:
+        raise ValueError("rank, iterations and regularisation must all be positive")
+    users = by_user.start(rank, regularisation, seed)
+    for _ in range(iterations - 1):
+        users = by_user.solve(checkpoint(by_movie.solve(users, regularisation)), regularisation)
+    users = checkpoint(users)
+    movies = checkpoint(by_movie.solve(users, regularisation))
+    return FactorModel(_published(users, "user_id"), _published(movies, "movie_id"))
+
+
+def fit(
+    ratings: DataFrame,
+    rank: int = DEFAULT_RANK,
+    iterations: int = DEFAULT_ITERATIONS,
+    regularisation: float = DEFAULT_REGULARISATION,
+    seed: int = DEFAULT_SEED,
+) -> FactorModel:
+    """Train on all usable ratings, repeats included."""
+    return train(*arrange(ratings, 4 * rank), rank, iterations, regularisation, seed)
+
+
+def fold_in_users(ratings: DataFrame, movies: DataFrame, regularisation: float = DEFAULT_REGULARISATION) -> DataFrame:
+    """The best vector for each user in ``ratings`` given fixed movie vectors; other movies' ratings are ignored."""
+    (by_user,) = arrange(ratings_of(ratings, movies), vector_bytes(movies), ("user",))
+    return _published(by_user.solve_given(movies.withColumnRenamed("movie_id", "id"), regularisation), "user_id")
+
+
+def ratings_of(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ratings whose movie has a vector."""
+    return lookup_join(ratings, movies.select("movie_id"), "movie_id", "left_semi")
+
+
+def vector_bytes(vectors: DataFrame) -> int:
+    """The size of one of a table's double-precision vectors."""
+    first = vectors.select(F.size("features")).first()
+    return 8 * (first[0] if first else 1)
+
+
+def _solved(number: str) -> str:
+    return f"id bigint, count bigint, fit double, features array<{number}>, readers array<int>, equations binary"
+
+
+def _published(solved: DataFrame, id_column: str) -> DataFrame:
+    return solved.select(F.col("id").alias(id_column), "count", "features")

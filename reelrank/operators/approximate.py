@@ -1,0 +1,164 @@
+"""Approximate lists from an inverted file: movies are clustered into cells, and a query scores only its best cells.
+
+The cells come from k-means on a bounded sample, with distance measured in the directions that the
+queries point in (Guo et al., "Quantization based Fast Inner Product Search", 2016). How many cells
+a query probes is not fixed: a few queries are answered exactly first, and the number is raised until
+it would have found the wanted share of their lists. Cells are packed into shards, and a query goes
+only to the shards that hold one of its cells.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, pieces
+from reelrank.operators.arrays import CHUNK_CELLS, chunks, groups, list_column, matrix, numbers
+from reelrank.operators.ranking import unnest
+from reelrank.operators.scans import Cut, Hits, shortlist
+from reelrank.operators.search import measure, one_of, search, search_tiles
+from reelrank.session import run_together
+
+DEFAULT_RECALL = 0.96
+MAX_CELLS = 4096
+SAMPLE_PER_CELL = 32
+TRIAL_QUERIES = 512
+KMEANS_PASSES = 8
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Cluster centres, the ``metric`` under which movies are assigned to them, and each one's share of the movies."""
+
+    centres: np.ndarray
+    metric: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def fit(cls, movies: np.ndarray, queries: np.ndarray, count: int) -> "Cells":
+        cells = cls(np.unique(movies[:count], axis=0), queries.T @ queries, np.empty(0))
+        for _ in range(KMEANS_PASSES):
+            members = [rows for _, rows in groups(cells.home(movies))]
+            centres = np.array([movies[rows].mean(axis=0) for rows in members])
+            cells = cls(centres, cells.metric, np.array([len(rows) for rows in members]) / len(movies))
+        return cells
+
+    def home(self, movies: np.ndarray) -> np.ndarray:
+        """The cell of each movie."""
+        pull = self.centres @ self.metric
+        offset = (pull * self.centres).sum(axis=1) / 2
+        return np.concatenate([(part @ pull.T - offset).argmax(axis=1) for part in self._parts(movies)])
+
+    def best(self, queries: np.ndarray, probes: int) -> np.ndarray:
+        """For each query the ``probes`` cells whose centres score highest, best first."""
+        ranked = (np.argsort(-(part @ self.centres.T), axis=1, kind="stable") for part in self._parts(queries))
+        return np.concatenate([order[:, :probes] for order in ranked])
+
+    def _parts(self, vectors: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(vectors, pieces(len(vectors) * len(self.centres), CHUNK_CELLS))
+
+
+def approximate_search(queries: DataFrame, movies: DataFrame, cut: Cut, recall: float = DEFAULT_RECALL) -> DataFrame:
+    """Like :func:`search` on dense ``features``, missing about ``1 - recall`` of the entries. Scores are exact."""
+    spark = queries.sparkSession
+    (query_count, query_bytes), (movie_count, movie_bytes) = measure(queries, movies)
+    if not query_count or not movie_count:
+        return search(queries, movies, cut)
+    side_bytes = TASK_BYTES.of(spark) / 2
+    cell_count = min(MAX_CELLS, math.isqrt(movie_count))
+    sample_size = min(cell_count * SAMPLE_PER_CELL, pieces(side_bytes * movie_count, movie_bytes))
+    trial, sample = run_together(spark, _sample(queries, TRIAL_QUERIES).toArrow, _sample(movies, sample_size).toArrow)
+    cells = Cells.fit(matrix(sample["features"]), matrix(trial["features"]), cell_count)
+    probes = _probes_needed(cells, trial.sort_by("id"), movies, cut, recall)
+
+    # The cells lie end to end over the shards, so a large one spans several. Busy shards get more blocks.
+    shards = pieces(movie_bytes, side_bytes)
+    ends = np.cumsum(cells.shares) * shards
+    first = (ends - cells.shares * shards).astype(int).clip(max=shards - 1)
+    spans = (np.ceil(ends).astype(int).clip(max=shards) - first).clip(min=1)
+    holds = (np.arange(shards) >= first[:, None]) & (np.arange(shards) < (first + spans)[:, None])
+    demand = np.mean([holds[best].any(axis=0) for best in cells.best(matrix(trial["features"]), probes)], axis=0)
+    load = max(query_bytes / side_bytes, query_count * movie_count / shards / TASK_SCORES.of(spark))
+    blocks = np.ceil(demand / demand.sum() * full_waves(spark, pieces(load * demand.sum(), 1))).astype(int).clip(min=1)
+
+    def scan(tile_queries: pa.Table, tile_movies: pa.Table, tile_cut: Cut) -> Iterator[Hits]:
+        return _scan_cells(tile_queries, tile_movies, tile_cut, cells, probes)
+
+    if shards == 1:
+        queries, movies = queries.withColumn("shard", F.lit(0)), movies.withColumn("shard", F.lit(0))
+    else:
+        queries, movies = _route(queries, movies, cells, probes, first, spans)
+    first_tile, width = _table(np.cumsum(blocks) - blocks)[F.col("shard")], _table(blocks)[F.col("shard")]
+    return search_tiles(
+        queries.select("id", "features", (first_tile + one_of(width, "id")).alias("tile")),
+        movies.select("id", "features", F.explode(F.sequence(first_tile, first_tile + width - 1)).alias("tile")),
+        int(blocks.sum()),
+        cut,
+        scan,
+        details=(),
+        merge=shards > 1,
+    )
+
+
+def _sample(vectors: DataFrame, size: int) -> DataFrame:
+    """A repeatable sample in random order; every task keeps only its own first ``size`` rows."""
+    return vectors.orderBy(F.xxhash64("id", F.lit("sample")), "id").limit(size)
+
+
+def _probes_needed(cells: Cells, trial: pa.Table, movies: DataFrame, cut: Cut, recall: float) -> int:
+    """The fewest probes that reach ``recall`` of the exact lists of the ``trial`` queries."""
+    exact = unnest(search(movies.sparkSession.createDataFrame(trial), movies, cut), ["id"], "movie_id")
+    # At most TRIAL_QUERIES lists of k entries are broadcast and collected.
+    found = movies.withColumnRenamed("id", "movie_id").join(F.broadcast(exact), "movie_id").toArrow()
+    if not len(found):
+        return len(cells.centres)
+    turn = np.argsort(cells.best(matrix(trial["features"]), len(cells.centres)), axis=1)
+    needed = turn[np.searchsorted(numbers(trial["id"]), numbers(found["id"])), cells.home(matrix(found["features"]))]
+    return int(np.quantile(needed, recall, method="higher")) + 1
+
+
+def _route(
+    queries: DataFrame, movies: DataFrame, cells: Cells, probes: int, first: np.ndarray, spans: np.ndarray
+) -> tuple[DataFrame, DataFrame]:
+    """Give each movie one ``shard`` of its cell, and repeat each query for the shards of its cells."""
+
+    @F.arrow_udf("int")
+    def home(features: pa.Array) -> pa.Array:
+        return pa.array(cells.home(matrix(features)), pa.int32())
+
+    @F.arrow_udf("array<int>")
+    def best(features: pa.Array) -> pa.Array:
+        return list_column(cells.best(matrix(features), probes).astype(np.int32))
+
+    starts, widths = _table(first), _table(spans)
+    reached = F.transform("cells", lambda cell: F.sequence(starts[cell], starts[cell] + widths[cell] - 1))
+    cell = F.col("cell")
+    return (
+        queries.withColumn("cells", best("features")).withColumn("shard", F.explode(F.array_distinct(F.flatten(reached)))),
+        movies.withColumn("cell", home("features")).withColumn("shard", starts[cell] + one_of(widths[cell], "id")),
+    )
+
+
+def _scan_cells(queries: pa.Table, movies: pa.Table, cut: Cut, cells: Cells, probes: int) -> Iterator[Hits]:
+    ids, vectors = numbers(movies["id"]), matrix(movies["features"])
+    members = {cell: (ids[rows], vectors[rows].T) for cell, rows in groups(cells.home(vectors))}
+    widest = max(len(cell_ids) for cell_ids, _ in members.values())
+    for chunk in chunks(queries, max(widest, probes * cut.depth)):
+        query_ids, features = numbers(chunk["id"]), matrix(chunk["features"])
+        found = []
+        for cell, at in groups(cells.best(features, probes).ravel()):
+            if cell in members:
+                askers, (cell_ids, transposed) = at // probes, members[cell]
+                scores = features[askers] @ transposed
+                rows, columns = shortlist(scores, cut)
+                found.append((query_ids[askers[rows]], cell_ids[columns], scores[rows, columns]))
+        if found:
+            yield dict(zip(("id", "movie_id", "rating"), map(np.concatenate, zip(*found))))
+
+
+def _table(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(map(str, values.tolist()))})")

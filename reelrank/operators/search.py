@@ -1,0 +1,155 @@
+"""Exact lists of the best-scoring movies for many queries at once.
+
+The movies are hashed into *shards* and the queries into *blocks*, both of bounded size. One block
+and one shard make a *tile*, which one task scores by matrix products and reduces to short lists.
+Only those lists leave the task; if there are several shards, Spark merges them. Nothing is
+collected or broadcast, and hashing by id keeps tiles even however many vectors are equal.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.scores import norm
+from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, one_task_per, pieces
+from reelrank.operators.arrays import ranges, run_offsets
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.ranking import best_first, nest, top_k, unnest
+from reelrank.operators.scans import Cut, Hits, Scan, keys, scan_vectors
+
+# Listing a pair costs about this many times as much as scoring it.
+LISTING_COST = 64
+# Hits that are sorted and sent back together.
+BATCH_HITS = 20_000
+
+
+def search(
+    queries: DataFrame,
+    movies: DataFrame,
+    cut: Cut,
+    seen: DataFrame | None = None,
+    scan: Scan = scan_vectors,
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """For each query with a match, its ``id`` and its ordered ``recommendations``.
+
+    Both sides have a unique ``id`` and the columns that ``scan`` reads. Pairs of ``(id, movie_id)``
+    in ``seen`` are left out before the lists are cut. ``details`` names further scores of the scan.
+    """
+    spark = queries.sparkSession
+    (query_count, query_bytes), (movie_count, movie_bytes) = measure(queries, movies)
+    side_bytes = TASK_BYTES.of(spark) / 2
+    tile_scores = TASK_SCORES.of(spark) / (LISTING_COST if cut.k is None else 1)
+    shards = max(pieces(movie_bytes, side_bytes), pieces(movie_count, 2 * math.sqrt(TASK_SCORES.of(spark))))
+    blocks = max(pieces(query_bytes, side_bytes), pieces(query_count * movie_count / shards, tile_scores))
+    blocks = pieces(full_waves(spark, blocks * shards), shards)
+
+    queries = queries.withColumn("shard", _each_of(shards))
+    if seen is not None:
+        # Only the shard's own movies are kept, which bounds the set however much a user has seen.
+        relevant = lookup_join(seen, movies.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+        sets = relevant.groupBy("id", one_of(shards, "movie_id").alias("shard"))
+        queries = queries.join(sets.agg(F.collect_set("movie_id").alias("seen")), ["id", "shard"], "left")
+    return search_tiles(
+        queries.withColumn("tile", F.col("shard") * blocks + one_of(blocks, "id")).drop("shard"),
+        movies.withColumn("tile", _each_of(blocks)).withColumn("tile", one_of(shards, "id") * blocks + F.col("tile")),
+        shards * blocks,
+        cut,
+        scan,
+        details,
+        merge=shards > 1,
+    )
+
+
+def search_tiles(
+    queries: DataFrame, movies: DataFrame, tiles: int, cut: Cut, scan: Scan, details: Sequence[str], merge: bool
+) -> DataFrame:
+    """Run ``scan`` on rows that carry their ``tile``; ``merge`` if a query can be in several tiles."""
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        tile_queries, tile_movies = rows.filter(pc.invert(rows["is_movie"])), rows.filter(rows["is_movie"])
+        if len(tile_queries) and len(tile_movies):
+            for hits in _batched(scan(tile_queries.combine_chunks(), tile_movies.sort_by("id"), cut)):
+                yield _ordered_lists(hits, cut)
+
+    both = queries.withColumn("is_movie", F.lit(False)).unionByName(
+        movies.withColumn("is_movie", F.lit(True)), allowMissingColumns=True
+    )
+    entry = ", ".join(["movie_id: bigint", *(f"{name}: double" for name in ("rating", *details))])
+    schema = f"id bigint, recommendations array<struct<{entry}>>"
+    lists = one_task_per(both, "tile", tiles).groupBy("tile").applyInArrow(search_tile, schema)
+    if not merge:
+        return lists
+    entries = unnest(lists, ["id"], "movie_id", "score", *details)
+    if cut.k is not None:
+        entries = top_k(entries, ["id"], best_first("score"), cut.k)
+    return nest(entries, ["id"], "movie_id", "score", *details)
+
+
+def measure(*sides: DataFrame) -> list[tuple[int, int]]:
+    """The rows of each side and roughly their bytes in a task, counted in one job."""
+
+    def row_bytes(index: int, side: DataFrame) -> DataFrame:
+        sizes = [F.size(name) * width for name, width in (("features", 8), ("weights", 32)) if name in side.columns]
+        return side.select(F.lit(index).alias("side"), sum(sizes, F.lit(32)).alias("bytes"))
+
+    different = list({id(side): side for side in sides}.values())
+    rows = row_bytes(0, different[0])
+    for index, side in enumerate(different[1:], 1):
+        rows = rows.union(row_bytes(index, side))
+    totals = rows.groupBy("side").agg(F.count("*"), F.sum("bytes")).collect()
+    found = {id(different[index]): (count, size) for index, count, size in totals}
+    return [found.get(id(side), (0, 0)) for side in sides]
+
+
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """Scale ``features`` to length 1, so that dot products are cosines. All-zero vectors have no direction and go."""
+    measured = vectors.withColumn("length", norm("features")).where(F.exists("features", lambda value: value != 0))
+    lengths = F.array_repeat("length", F.size("features"))
+    return measured.withColumn("features", F.zip_with("features", lengths, F.try_divide)).drop("length")
+
+
+def one_of(count: int | Column, column: str) -> Column:
+    """A number below ``count`` that depends only on the column's value."""
+    return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _batched(scanned: Iterator[Hits]) -> Iterator[Hits]:
+    waiting, count = [], 0
+    for hits in scanned:
+        waiting.append(hits)
+        count += len(hits["id"])
+        if count >= BATCH_HITS:
+            yield _joined(waiting)
+            waiting, count = [], 0
+    if count:
+        yield _joined(waiting)
+
+
+def _joined(parts: list[Hits]) -> Hits:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _ordered_lists(hits: Hits, cut: Cut) -> pa.RecordBatch:
+    ids, score_keys = hits.pop("id"), keys(hits["rating"])
+    wanted = score_keys > keys(cut.above)
+    if cut.skip_self:
+        wanted &= ids != hits["movie_id"]
+    order = np.lexsort((hits["movie_id"], -score_keys, ids))
+    order = order[wanted[order]]
+    offsets = run_offsets(ids[order])
+    lengths = np.diff(offsets).clip(max=cut.k)
+    listed = order if cut.k is None else order[ranges(offsets[:-1], lengths)]
+    entries = pa.StructArray.from_arrays([values[listed] for values in hits.values()], list(hits))
+    lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), entries)
+    return pa.record_batch({"id": ids[order[offsets[:-1]]], "recommendations": lists})

@@ -1,0 +1,242 @@
+"""Truncated singular value decomposition of the rating matrix, centred by user.
+
+The matrix stays distributed and is only ever multiplied with thin blocks of movie vectors. While
+those blocks fit a broadcast, block Lanczos finds the result in about ten passes without a shuffle.
+For a larger catalogue the blocks are DataFrames too, and subspace iteration works by joins.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.scores import rounded
+from reelrank.limits import TASK_BYTES, pieces, spread
+from reelrank.operators.arrays import CHUNK_CELLS, groups, list_column, matrix, numbers, owners, ragged
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.matrix import DEFAULT_SEED, cells
+from reelrank.operators.ranking import unnest
+from reelrank.operators.vectors import LIST_LENGTH, best_for_users
+from reelrank.sources.scratch import checkpoint, materialize
+
+DEFAULT_RANK = 10
+# Vectors multiplied per pass beyond the wanted rank; more of them mean fewer passes.
+OVERSAMPLING = 30
+# The error of the wanted subspace at which the passes stop.
+TOLERANCE = 1e-5
+# Squared singular values below this share of the largest are rounding noise.
+NOISE = 1e-12
+MAX_PASSES = 500
+SLICE_MOVIES = 4096
+
+
+@dataclass(frozen=True)
+class Decomposition:
+    """The largest singular ``values`` and the ``total`` of all squared cells.
+
+    A cell of the approximation is the dot product of the ``features`` in ``users`` and ``movies``;
+    ``users`` also holds the ``mean`` that was taken off.
+    """
+
+    values: np.ndarray
+    total: float
+    users: DataFrame
+    movies: DataFrame
+
+    def spectrum(self) -> DataFrame:
+        """The values, each with the share of the total that it and all before it explain."""
+        table = pa.table(
+            {
+                "component": np.arange(1, len(self.values) + 1, dtype=np.int32),
+                "singular_value": self.values,
+                "explained_share": np.minimum(np.cumsum(self.values**2) / (self.total or 1.0), 1.0),
+            }
+        )
+        return self.users.sparkSession.createDataFrame(table)
+
+    def recommend(self, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """Each user's ``k`` unseen movies with the highest reconstructed rating."""
+        lists = best_for_users(self.users, self.movies, k, seen, above=-np.inf)
+        entries = unnest(lists.join(self.users.drop("features"), "user_id"), ["user_id", "mean"], "movie_id")
+        return entries.withColumn("score", F.col("mean") + rounded("score")).drop("mean")
+
+
+def decompose(ratings: DataFrame, rank: int = DEFAULT_RANK, seed: int = DEFAULT_SEED) -> Decomposition:
+    """Decompose the matrix whose cell is a pair's mean rating minus the user's mean, and 0 where unrated."""
+    rated = materialize(cells(ratings).select("user_id", "movie_id", F.col("mean").alias("value")))
+    width = rank + OVERSAMPLING
+    budget = TASK_BYTES.of(ratings.sparkSession) // 8
+    most_movies = budget // (4 * width)
+    ids = np.sort(numbers(rated.select("movie_id").distinct().limit(most_movies + 1).toArrow()["movie_id"]))
+    if len(ids) <= most_movies:
+        return _by_broadcasts(rated, ids, rank, width, budget // max(1, len(ids)), seed)
+    return _by_joins(rated, rank, width, seed)
+
+
+def _user_moments() -> list[Column]:
+    """A user who always gives one value gets exactly that as mean, so that their cells are exactly 0."""
+    mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
+    return [mean.alias("mean"), (F.var_pop("value") * F.count("*")).alias("squares")]
+
+
+def _has_converged(values: np.ndarray, errors: np.ndarray, rank: int, floor: float) -> bool:
+    """A subspace is off by about its residual divided by the gap to the next eigenvalue."""
+    padded = np.append(values, np.zeros(rank + 1))
+    return bool(np.all(errors[:rank] <= max(TOLERANCE * (padded[rank - 1] - padded[rank]), floor * padded[0])))
+
+
+def _eigen(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues above the noise, largest first, with their vectors as columns."""
+    values, vectors = np.linalg.eigh(symmetric, UPLO="U")
+    kept = np.flatnonzero(values > NOISE * values.max(initial=0.0))[::-1]
+    return values[kept], vectors[:, kept]
+
+
+def _padded(columns: np.ndarray, rank: int) -> np.ndarray:
+    return np.pad(columns[:, :rank], ((0, 0), (0, max(0, rank - columns.shape[1]))))
+
+
+def _by_broadcasts(rated: DataFrame, ids: np.ndarray, rank: int, width: int, capacity: int, seed: int) -> Decomposition:
+    """A user's row has at most one entry per movie, and the movies have been counted."""
+    spark = rated.sparkSession
+    lists = F.collect_list("movie_id").alias("movies"), F.collect_list("value").alias("values")
+    rows = checkpoint(spread(rated, "user_id").groupBy("user_id").agg(*_user_moments(), *lists))
+    start = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(ids), min(width, len(ids)))))[0]
+    values, vectors = _lanczos(lambda block: _gram_times(rows, ids, block), start, rank, capacity)
+    vectors = _padded(vectors, rank)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = list_column(_sparse_times(*_centred(batch, ids), vectors))
+            yield batch.select(["user_id", "mean"]).append_column("features", features)
+
+    return Decomposition(
+        np.sqrt(values[:rank]),
+        rows.agg(F.sum("squares")).first()[0],
+        rows.mapInArrow(project, "user_id bigint, mean double, features array<double>"),
+        spark.createDataFrame(pa.table({"movie_id": ids, "features": list_column(vectors)})),
+    )
+
+
+def _lanczos(
+    multiply: Callable[[np.ndarray], np.ndarray], block: np.ndarray, rank: int, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Leading eigenpairs of a symmetric operator. A basis of ``capacity`` vectors restarts from its better half."""
+    basis, projected = block, np.zeros((0, 0))
+    for _ in range(MAX_PASSES):
+        image, added = multiply(block), block.shape[1]
+        coupling = basis.T @ image
+        projected = np.hstack((np.pad(projected, ((0, added), (0, 0))), coupling))
+        values, rotation = _eigen(projected)
+        residual = image - basis @ coupling
+        if _has_converged(values, np.linalg.norm(residual @ rotation[-added:, :rank], axis=0), rank, 1e-10):
+            return values, basis @ rotation[:, :rank]
+        directions, lengths, _ = np.linalg.svd(residual, full_matrices=False)
+        block = directions[:, lengths > NOISE * values[0]]
+        block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+        if basis.shape[1] + block.shape[1] > capacity:
+            basis, projected = basis @ rotation[:, : capacity // 2], np.diag(values[: capacity // 2])
+        basis = np.hstack((basis, block))
+    raise ArithmeticError(f"the decomposition did not converge in {MAX_PASSES} passes")
+
+
+def _gram_times(rows: DataFrame, ids: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The transposed matrix times the matrix times ``block``, in one pass over the users."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast((ids, block))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        movie_ids, vectors = shared.value
+        total = np.zeros(vectors.shape)
+        for batch in batches:
+            offsets, columns, values = _centred(batch, movie_ids)
+            by_user = _sparse_times(offsets, columns, values, vectors)
+            order = np.argsort(columns)
+            by_movie = np.searchsorted(columns[order], np.arange(len(movie_ids) + 1))
+            total += _sparse_times(by_movie, owners(offsets)[order], values[order], by_user)
+        for first in range(0, len(total), SLICE_MOVIES):
+            yield pa.record_batch({"first": [first], "sums": [total[first : first + SLICE_MOVIES].tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            total = total + sum(np.frombuffer(part.as_buffer()) for part in batch["sums"])
+        yield pa.record_batch({"first": batch["first"][:1], "sums": [total.tobytes()]})
+
+    slices = rows.mapInArrow(multiply, "first bigint, sums binary")
+    if rows.rdd.getNumPartitions() * block.nbytes > TASK_BYTES.of(spark):
+        slices = slices.groupBy("first").applyInArrow(add, slices.schema)
+    image, parts = np.zeros(block.shape), slices.toArrow()
+    for first, sums in zip(parts["first"].to_pylist(), parts["sums"]):
+        image[first : first + SLICE_MOVIES] += np.frombuffer(sums.as_buffer()).reshape(-1, block.shape[1])
+    shared.destroy()
+    return image
+
+
+def _centred(users: pa.RecordBatch, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The users' rows as offsets, columns and values."""
+    offsets, movies = ragged(users["movies"])
+    values = numbers(ragged(users["values"])[1]) - np.repeat(numbers(users["mean"]), np.diff(offsets))
+    return offsets, numbers(pc.index_in(movies, pa.array(ids))), values
+
+
+def _sparse_times(offsets: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Sparse rows times a dense matrix, with rows of equal length multiplied as one batch."""
+    product = np.zeros((len(offsets) - 1, dense.shape[1]))
+    for length, alike in groups(np.diff(offsets)):
+        for batch in np.array_split(alike, pieces(len(alike) * length * dense.shape[1], CHUNK_CELLS)):
+            at = offsets[batch, None] + np.arange(length)
+            product[batch] = (values[at][:, None, :] @ dense[columns[at]])[:, 0]
+    return product
+
+
+def _by_joins(rated: DataFrame, rank: int, width: int, seed: int) -> Decomposition:
+    """Only square matrices of the block's width leave the cluster."""
+    moments = materialize(rated.groupBy("user_id").agg(*_user_moments()))
+    centred = lookup_join(rated, moments, "user_id").selectExpr("user_id", "movie_id", "value - mean AS value")
+    centred = materialize(centred)
+
+    def times(vectors: DataFrame, by: str, to: str) -> DataFrame:
+        sums = ", ".join(f"sum(value * features[{n}])" for n in range(width))
+        return materialize(lookup_join(centred, vectors, by).groupBy(to).agg(F.expr(f"array({sums}) AS features")))
+
+    noise = ", ".join(f"xxhash64(movie_id, {seed}L, {n}) / 1e19" for n in range(width))
+    image = materialize(rated.select("movie_id").distinct().selectExpr("movie_id", f"array({noise}) AS features"))
+    overlap, scaling = _gram(image, width), np.eye(width)
+    for _ in range(MAX_PASSES):
+        lengths, axes = _eigen(scaling.T @ overlap @ scaling)
+        movies = _rotated(image, _padded(scaling @ axes / np.sqrt(lengths), width))
+        users = times(movies, "movie_id", "user_id")
+        image = times(users, "user_id", "movie_id")
+        (values, rotation), overlap = _eigen(_gram(users, width)), _gram(image, width)
+        errors = np.sqrt(np.abs(np.diag(rotation.T @ overlap @ rotation) - values**2))
+        if _has_converged(values, errors, rank, 1e-6):
+            leading = _padded(rotation, rank)
+            users = _rotated(users, leading).join(moments.drop("squares"), "user_id")
+            total = moments.agg(F.sum("squares")).first()[0]
+            return Decomposition(np.sqrt(values[:rank]), total, users, _rotated(movies, leading))
+        scaling = rotation / values
+    raise ArithmeticError(f"the decomposition did not converge in {MAX_PASSES} passes")
+
+
+def _gram(vectors: DataFrame, width: int) -> np.ndarray:
+    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = matrix(batch["features"])
+            yield pa.record_batch({"cell": np.arange(width * width), "part": (block.T @ block).ravel()})
+
+    parts = vectors.select("features").mapInArrow(partial_grams, "cell bigint, part double")
+    totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
+    return numbers(totals["total"]).reshape(width, width)
+
+
+def _rotated(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def rotate(features: pa.Array) -> pa.Array:
+        return list_column(matrix(features) @ rotation)
+
+    return vectors.withColumn("features", rotate("features"))

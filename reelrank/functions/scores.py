@@ -22,11 +22,6 @@ def exceeds(score: Column | str, threshold: float) -> Column:
     return score_key(score) > round(threshold * SCORE_SCALE)
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two arrays, in double precision; null if either is null."""
-    return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
-
-
 def norm(vector: Column | str) -> Column:
     """The Euclidean length of an array."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
@@ -42,9 +37,5 @@ def rmse(actual: str, predicted: Column | str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(actual) - _column(predicted), 2)))
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

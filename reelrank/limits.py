@@ -6,7 +6,7 @@ No limit changes a result: what exceeds one is split over more tasks, never drop
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 MAX_PARTITIONS = 100_000
 
@@ -22,12 +22,14 @@ class Limit:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# Bytes of vectors or dictionary entries held by one task or one broadcast.
+# Bytes of vectors held by one task.
 TASK_BYTES = Limit("spark.reelrank.taskBytes", 256 << 20)
+# Bytes of vectors or dictionary entries in one broadcast; more are joined by a shuffle instead.
+BROADCAST_BYTES = Limit("spark.reelrank.broadcastBytes", 64 << 20)
 # Pairs of vectors scored by one task.
 TASK_SCORES = Limit("spark.reelrank.taskScores", 1 << 33)
 # Rows of one key that a join handles in one task.
-KEY_ROWS = Limit("spark.reelrank.keyRows", 1_000_000)
+KEY_ROWS = Limit("spark.reelrank.keyRows", 200_000)
 # Files that a stream takes into one batch.
 BATCH_FILES = Limit("spark.reelrank.batchFiles", 1000)
 
@@ -41,19 +43,3 @@ def full_waves(spark: SparkSession, tasks: int) -> int:
     """Raise a number of tasks to a multiple of the cores, so that the last wave leaves none idle."""
     cores = spark.sparkContext.defaultParallelism
     return pieces(tasks, cores) * cores
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step whose cost is far above the size of its input.
-
-    The explicit number keeps adaptive execution from merging the partitions by their bytes.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(cores, configured), 4 * cores), *keys)
-
-
-def one_task_per(rows: DataFrame, column: str, count: int) -> DataFrame:
-    """Give each value ``0..count-1`` of an int column its own partition; hashing would double some up."""
-    return rows.repartitionById(min(count, MAX_PARTITIONS), column)

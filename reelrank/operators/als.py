@@ -9,19 +9,21 @@ MLlib's ALS solves the same problem, but it takes only 32-bit ids, cannot start
 vectors, and keeps all ratings of one movie in one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank.limits import TASK_BYTES, full_waves, one_task_per, pieces
+from reelrank.limits import TASK_BYTES, full_waves, pieces
 from reelrank.operators import least_squares
+from reelrank.operators.arrays import matrix, numbers, unpacked
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.matrix import DEFAULT_SEED, cells
-from reelrank.operators.search import one_of
+from reelrank.operators.partitioning import one_of, one_task_per
 from reelrank.session import run_together
 from reelrank.sources.scratch import checkpoint, materialize
 
@@ -30,17 +32,20 @@ DEFAULT_ITERATIONS = 5
 DEFAULT_REGULARISATION = 0.1
 # Partial normal equations that one task adds up.
 FAN_IN = 256
+# Iterations between reliable checkpoints. Within them the shuffled ratings are reused.
+CHECKPOINT_INTERVAL = 5
 
 _PARTNER = {"user": "movie", "movie": "user"}
+_NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 
 
 @dataclass(frozen=True)
 class Side:
     """The ratings arranged for solving the users or the movies, one row per id and block.
 
-    Its methods return one row per ``id`` with its ``count`` of ratings, its ``features``, the
-    ``readers`` (blocks of the other side) that need them, and ``fit``, the sum over its ratings of
-    rating times prediction, from which errors follow without another pass.
+    Its methods return one row per ``id`` with its ``count`` of ratings, its ``features``, the same
+    ``packed`` into bytes for the way to its ``readers`` (the blocks of the other side that need them),
+    and ``fit``, the sum over its ratings of rating times prediction, which gives errors without another pass.
     """
 
     rows: DataFrame
@@ -51,28 +56,30 @@ class Side:
         """Solve against seeded random partners, which each block derives from their ids."""
 
         def solve(rows: pa.Table) -> pa.Table:
-            return least_squares.solve_block(rows, least_squares.seeded_partners(rows, rank, seed), regularisation)
+            return least_squares.solve_block(rows, *least_squares.seeded_partners(rows, rank, seed), regularisation)
 
         return self._finish(self._by_block(self.rows).applyInArrow(solve, _solved("float")), regularisation)
 
     def solve(self, partners: DataFrame, regularisation: float) -> DataFrame:
         """Solve against what the other side returned, in the precision of its features."""
-        return self._solve(partners.select(F.explode("readers").alias("block"), "id", "features"), regularisation)
+        routed = partners.select(F.explode("readers").alias("block"), "id", F.col("packed").alias("vector"))
+        number = _number_type(partners)
+        return self._solve(routed, partial(unpacked, number=_NUMPY_TYPES[number]), number, regularisation)
 
     def solve_given(self, vectors: DataFrame, regularisation: float) -> DataFrame:
         """Solve against any ``id`` and ``features`` that cover all partners."""
         routes = self.rows.select("block", F.explode("partners").alias("id")).distinct()
-        return self._solve(routes.join(vectors.select("id", "features"), "id"), regularisation)
+        routed = routes.join(vectors.select("id", F.col("features").alias("vector")), "id")
+        return self._solve(routed, matrix, _number_type(vectors), regularisation)
 
-    def _solve(self, routed: DataFrame, regularisation: float) -> DataFrame:
-        def solve(rows: pa.Table, partners: pa.Table) -> pa.Table:
-            return least_squares.solve_block(rows, partners, regularisation)
+    def _solve(self, routed: DataFrame, as_matrix: Callable, number: str, regularisation: float) -> DataFrame:
+        def solve(rows: pa.Table, sent: pa.Table) -> pa.Table:
+            return least_squares.solve_block(rows, numbers(sent["id"]), as_matrix(sent["vector"]), regularisation)
 
-        number = routed.schema["features"].dataType.elementType.simpleString()
         solved = self._by_block(self.rows).cogroup(self._by_block(routed)).applyInArrow(solve, _solved(number))
         return self._finish(solved, regularisation)
 
-    def _by_block(self, rows: DataFrame):
+    def _by_block(self, rows: DataFrame) -> GroupedData:
         return one_task_per(rows.toDF(*rows.columns), "block", self.blocks).groupBy("block")
 
     def _finish(self, solved: DataFrame, regularisation: float) -> DataFrame:
@@ -103,48 +110,28 @@ class FactorModel:
 def arrange(ratings: DataFrame, vector_bytes: int, kinds: tuple[str, ...] = ("user", "movie")) -> list[Side]:
     """Arrange the usable ratings in blocks whose partners' vectors fit one task; one :class:`Side` per kind."""
     spark = ratings.sparkSession
-    matrix = materialize(cells(ratings))
+    rated = materialize(cells(ratings))
     block_cells = pieces(TASK_BYTES.of(spark), vector_bytes)
-    parts = F.ceil(F.col("count") / pieces(block_cells, 2)).cast("int")
-    degrees = {kind: matrix.groupBy(f"{kind}_id").count().withColumn(f"{kind}_parts", parts) for kind in _PARTNER}
-    sizes = run_together(
-        spark, *(degrees[kind].agg(F.sum("count"), F.max(parts).alias("parts")).fillna(1).first for kind in kinds)
-    )
-    blocks = full_waves(spark, pieces(sizes[0][0], block_cells))
-    most_parts = {kind: size.parts for kind, size in zip(kinds, sizes)}
-
-    def block_of(kind: str) -> Column:
-        home = one_of(blocks, f"{kind}_id")
-        if most_parts.get(kind, 1) == 1:
-            return home
-        return (home + one_of(F.coalesce(f"{kind}_parts", F.lit(1)), f"{_PARTNER[kind]}_id")) % blocks
-
-    for kind in kinds:
-        if most_parts[kind] > 1:
-            shared = materialize(degrees[kind].where(F.col(f"{kind}_parts") > 1).drop("count"))
-            matrix = lookup_join(matrix, shared, f"{kind}_id", "left")
+    degrees = {kind: rated.groupBy(f"{kind}_id").agg(F.count("*").alias("degree")) for kind in kinds}
+    measures = F.sum("degree").alias("cells"), F.max("degree").alias("most")
+    sizes = run_together(spark, *(degrees[kind].agg(*measures).fillna(1).first for kind in kinds))
+    blocks = full_waves(spark, pieces(sizes[0].cells, block_cells))
+
+    # An id that would fill over half a block is cut into parts, which go to consecutive blocks.
+    part_cells = pieces(block_cells, 2)
+    most_parts = {kind: pieces(size.most, part_cells) for kind, size in zip(kinds, sizes, strict=True)}
+    placed = rated
+    for kind, partner in _PARTNER.items():
+        parts = F.lit(1)
+        if most_parts.get(kind, 1) > 1:
+            large = materialize(degrees[kind].where(F.col("degree") > part_cells))
+            placed = lookup_join(placed, large, f"{kind}_id", "left", keys_from=rated)
+            parts = F.coalesce(F.ceil(F.col("degree") / part_cells), parts)
+        block = (one_of(blocks, f"{kind}_id") + one_of(parts, f"{partner}_id")) % blocks
+        placed = placed.withColumns({f"{kind}_block": block, f"{kind}_is_shared": parts > 1}).drop("degree")
 
     def side(kind: str) -> Side:
-        placed = matrix.select(
-            block_of(kind).alias("block"),
-            F.col(f"{kind}_id").alias("id"),
-            (F.isnotnull(f"{kind}_parts") if most_parts[kind] > 1 else F.lit(False)).alias("is_shared"),
-            F.col(f"{_PARTNER[kind]}_id").alias("partner"),
-            block_of(_PARTNER[kind]).alias("reader"),
-            "count",
-            "mean",
-        )
-        rows = (
-            one_task_per(placed, "block", blocks)
-            .groupBy("block", "id", "is_shared")
-            .agg(
-                F.collect_list("partner").alias("partners"),
-                F.collect_list("count").alias("counts"),
-                F.collect_list("mean").alias("means"),
-                F.collect_set("reader").alias("readers"),
-            )
-        )
-        return Side(checkpoint(rows), blocks, min(blocks, most_parts[kind]))
+        return Side(checkpoint(_rows_by(kind, placed, blocks)), blocks, min(blocks, most_parts[kind]))
 
     return run_together(spark, *(partial(side, kind) for kind in kinds))
 
@@ -157,12 +144,15 @@ def train(
     regularisation: float = DEFAULT_REGULARISATION,
     seed: int = DEFAULT_SEED,
 ) -> FactorModel:
-    """Train single-precision factors on arranged ratings. Every iteration ends in a reliable checkpoint."""
+    """Train single-precision factors on arranged ratings."""
     if rank < 1 or iterations < 1 or regularisation <= 0:
         raise ValueError("rank, iterations and regularisation must all be positive")
     users = by_user.start(rank, regularisation, seed)
-    for _ in range(iterations - 1):
-        users = by_user.solve(checkpoint(by_movie.solve(users, regularisation)), regularisation)
+    for iteration in range(1, iterations):
+        movies = by_movie.solve(users, regularisation)
+        if iteration % CHECKPOINT_INTERVAL == 0:
+            movies = checkpoint(movies)
+        users = by_user.solve(movies, regularisation)
     users = checkpoint(users)
     movies = checkpoint(by_movie.solve(users, regularisation))
     return FactorModel(_published(users, "user_id"), _published(movies, "movie_id"))
@@ -196,8 +186,25 @@ def vector_bytes(vectors: DataFrame) -> int:
     return 8 * (first[0] if first else 1)
 
 
+def _rows_by(kind: str, placed: DataFrame, blocks: int) -> DataFrame:
+    partner = _PARTNER[kind]
+    own = placed.withColumnsRenamed({f"{kind}_{name}": name for name in ("block", "id", "is_shared")})
+    grouped = one_task_per(own, "block", blocks).groupBy("block", "id", "is_shared")
+    return grouped.agg(
+        F.collect_list(f"{partner}_id").alias("partners"),
+        F.collect_list("count").alias("counts"),
+        F.collect_list("mean").alias("means"),
+        F.collect_set(f"{partner}_block").alias("readers"),
+    )
+
+
+def _number_type(vectors: DataFrame) -> str:
+    return vectors.schema["features"].dataType.elementType.simpleString()
+
+
 def _solved(number: str) -> str:
-    return f"id bigint, count bigint, fit double, features array<{number}>, readers array<int>, equations binary"
+    vector = f"features array<{number}>, packed binary"
+    return f"id bigint, count bigint, fit double, {vector}, readers array<int>, equations binary"
 
 
 def _published(solved: DataFrame, id_column: str) -> DataFrame:

@@ -12,6 +12,7 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 
 def numbers(column: ArrowColumn) -> np.ndarray:
+    """A flat column as an array."""
     return column.to_numpy(zero_copy_only=False)
 
 
@@ -32,6 +33,19 @@ def list_column(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
 
 
+def packed_column(rows: np.ndarray) -> pa.FixedSizeBinaryArray:
+    """Each row of a matrix as its bytes, which Spark copies at once where it would convert a list number by number."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(rows))]
+    return pa.Array.from_buffers(pa.binary(rows[0].nbytes), len(rows), buffers)
+
+
+def unpacked(column: pa.ChunkedArray, number: type) -> np.ndarray:
+    """The reverse of :func:`packed_column`."""
+    rows = column.cast(pa.binary(len(column[0].as_py()))).combine_chunks()
+    data = rows.buffers()[1].slice(rows.offset * rows.type.byte_width, len(rows) * rows.type.byte_width)
+    return np.frombuffer(data, number).reshape(len(rows), -1)
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each entry of a ragged column, the row it belongs to."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -56,6 +70,14 @@ def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield labels[order[start]], order[start:end]
 
 
+def copy_numbers(rows: np.ndarray) -> np.ndarray:
+    """For each row of a matrix, how many rows before it are exactly equal to it."""
+    labels = numbers(packed_column(rows).dictionary_encode().indices)
+    sizes, earlier = np.bincount(labels), np.empty(len(rows), np.int64)
+    earlier[np.argsort(labels, kind="stable")] = ranges(np.zeros_like(sizes), sizes)
+    return earlier
+
+
 def chunks(rows: pa.Table, width: int) -> Iterator[pa.Table]:
     """Slices of a table that give a matrix of about ``CHUNK_CELLS`` at ``width`` numbers per row."""
     step = max(1, CHUNK_CELLS // max(1, width))

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import exceeds
-from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, one_task_per, pieces
+from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, pieces
 from reelrank.operators.arrays import groups, numbers, owners, ragged, ranges
 from reelrank.operators.joins import hot_keys, lookup_join, salted_join
 from reelrank.operators.matrix import cells
+from reelrank.operators.partitioning import one_of, one_task_per
 from reelrank.operators.ranking import best_first, top_k
-from reelrank.operators.scans import keys
-from reelrank.operators.search import one_of
+from reelrank.operators.search.shortlists import keys
 from reelrank.operators.vectors import LIST_LENGTH
 from reelrank.session import run_together
 from reelrank.sources.scratch import materialize

@@ -6,22 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import KEY_ROWS, pieces
+from reelrank.operators.partitioning import is_broadcast_by_spark
 
 # A key that is not among the thousand most frequent holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 2000
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` with a table that has few rows per ``key``. ``how`` is inner, left, semi or anti.
 
     If either side is within Spark's broadcast threshold this is a plain join. Otherwise the keys of
-    ``facts`` are counted and the frequent ones salted.
+    ``facts`` are counted, or those of a cheaper table ``keys_from``, and the frequent ones are salted.
+    Adaptive execution cannot be left to do that: it does not split a join whose other side is an aggregate.
     """
-    if _is_small(dimension) or _is_small(facts):
+    counted = facts if keys_from is None else keys_from
+    if is_broadcast_by_spark(dimension) or is_broadcast_by_spark(counted):
         return facts.join(dimension, key, how)
     limit = KEY_ROWS.of(facts.sparkSession)
-    hot = hot_keys(facts, key, limit)
+    hot = hot_keys(counted, key, limit)
     salts = pieces(max(hot.values(), default=0), limit)
     # A retried task sees the same partition, so this salt is repeatable, and it also parts identical rows.
     return salted_join(facts, dimension, key, list(hot), salts, F.spark_partition_id(), how)
@@ -44,8 +49,3 @@ def salted_join(
     salted = facts.withColumn("_salt", F.pmod(salt_by, copies).cast("int"))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
-
-
-def _is_small(rows: DataFrame) -> bool:
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

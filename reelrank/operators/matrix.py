@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_usable
-from reelrank.limits import KEY_ROWS, spread
+from reelrank.limits import KEY_ROWS
+from reelrank.operators.partitioning import spread
 from reelrank.operators.ranking import number_rows
 from reelrank.session import run_together
 from reelrank.sources.scratch import materialize

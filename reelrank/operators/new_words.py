@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import HAN
-from reelrank.limits import spread
+from reelrank.operators.partitioning import spread
 from reelrank.operators.segmentation import segment
 from reelrank.sources.scratch import materialize
 

@@ -52,8 +52,9 @@ def nest(rows: DataFrame, group: Sequence[str], movie: str, score: str, *details
 
 def unnest(lists: DataFrame, group: Sequence[str], movie: str, score: str = "score", *details: str) -> DataFrame:
     """The reverse of :func:`nest`: one row per entry, with ``pos`` from 1."""
-    entries = lists.select(*group, F.posexplode("recommendations").alias("index", "entry"))
-    return entries.select(
+    # For an inner explode the optimizer adds a filter on the array, which computes that array a second time.
+    entries = lists.select(*group, F.posexplode_outer("recommendations").alias("index", "entry"))
+    return entries.where(F.col("index").isNotNull()).select(
         *group,
         (F.col("index") + 1).alias("pos"),
         F.col("entry.movie_id").alias(movie),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import sentiment_label
 from reelrank.functions.text import bigram_terms, tidy_body
-from reelrank.limits import spread
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.partitioning import spread
 from reelrank.operators.quality import first_fault
 from reelrank.operators.ranking import most_first, top_k
 from reelrank.operators.segmentation import segment
@@ -50,6 +51,6 @@ def word_clouds(reviews: DataFrame, lexicon: DataFrame, k: int = CLOUD_WORDS) ->
     """The ``k`` most frequent words in each movie's reviews, without stop words."""
     texts = each_once(reviews.dropna(subset=["movie_id", "body"]), "movie_id", "body")
     words = segment(texts, lexicon).select("movie_id", F.explode("words").alias("word"))
-    shown = words.join(lexicon.where("is_stop").select("word"), "word", "left_anti")
+    shown = lookup_join(words, lexicon.where("is_stop").select("word"), "word", "left_anti")
     ranked = top_k(shown.groupBy("movie_id", "word").count(), ["movie_id"], most_first(tie="word"), k)
     return ranked.select("movie_id", "pos", "word", "count")

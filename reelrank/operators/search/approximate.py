@@ -10,6 +10,7 @@ only to the shards that hold one of its cells.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, pieces
-from reelrank.operators.arrays import CHUNK_CELLS, chunks, groups, list_column, matrix, numbers
+from reelrank.operators.arrays import CHUNK_CELLS, chunks, copy_numbers, groups, list_column, matrix, numbers
+from reelrank.operators.partitioning import one_of, replicate
 from reelrank.operators.ranking import unnest
-from reelrank.operators.scans import Cut, Hits, shortlist
-from reelrank.operators.search import measure, one_of, search, search_tiles
+from reelrank.operators.search.shortlists import Cut, Hits, last_place, shortlist, still_contending
+from reelrank.operators.search.tiles import measure, search, search_tiles
 from reelrank.session import run_together
 
 DEFAULT_RECALL = 0.96
@@ -40,6 +42,7 @@ class Cells:
 
     @classmethod
     def fit(cls, movies: np.ndarray, queries: np.ndarray, count: int) -> "Cells":
+        """Cluster a shuffled sample of movies into at most ``count`` cells."""
         cells = cls(np.unique(movies[:count], axis=0), queries.T @ queries, np.empty(0))
         for _ in range(KMEANS_PASSES):
             members = [rows for _, rows in groups(cells.home(movies))]
@@ -62,45 +65,58 @@ class Cells:
         return np.array_split(vectors, pieces(len(vectors) * len(self.centres), CHUNK_CELLS))
 
 
+@dataclass(frozen=True)
+class Shards:
+    """The cells laid end to end over ``count`` shards; each ``spans`` one or more, from its ``first``."""
+
+    count: int
+    first: np.ndarray
+    spans: np.ndarray
+
+    @classmethod
+    def of(cls, cells: Cells, count: int) -> "Shards":
+        """Give each cell as much room as its share of the movies asks for."""
+        ends = np.cumsum(cells.shares) * count
+        first = (ends - cells.shares * count).astype(int).clip(max=count - 1)
+        return cls(count, first, (np.ceil(ends).astype(int).clip(max=count) - first).clip(min=1))
+
+    def demand(self, probed: np.ndarray) -> np.ndarray:
+        """The share of queries that need each shard, given the cells that some queries probe."""
+        shard = np.arange(self.count)
+        holds = (shard >= self.first[:, None]) & (shard < (self.first + self.spans)[:, None])
+        return np.mean([holds[cells].any(axis=0) for cells in probed], axis=0)
+
+
 def approximate_search(queries: DataFrame, movies: DataFrame, cut: Cut, recall: float = DEFAULT_RECALL) -> DataFrame:
     """Like :func:`search` on dense ``features``, missing about ``1 - recall`` of the entries. Scores are exact."""
     spark = queries.sparkSession
-    (query_count, query_bytes), (movie_count, movie_bytes) = measure(queries, movies)
-    if not query_count or not movie_count:
+    asking, offered = measure(queries, movies)
+    if not asking.rows or not offered.rows:
         return search(queries, movies, cut)
     side_bytes = TASK_BYTES.of(spark) / 2
-    cell_count = min(MAX_CELLS, math.isqrt(movie_count))
-    sample_size = min(cell_count * SAMPLE_PER_CELL, pieces(side_bytes * movie_count, movie_bytes))
+    cell_count = min(MAX_CELLS, math.isqrt(offered.rows))
+    sample_size = min(cell_count * SAMPLE_PER_CELL, pieces(side_bytes * offered.rows, offered.bytes))
     trial, sample = run_together(spark, _sample(queries, TRIAL_QUERIES).toArrow, _sample(movies, sample_size).toArrow)
     cells = Cells.fit(matrix(sample["features"]), matrix(trial["features"]), cell_count)
     probes = _probes_needed(cells, trial.sort_by("id"), movies, cut, recall)
 
-    # The cells lie end to end over the shards, so a large one spans several. Busy shards get more blocks.
-    shards = pieces(movie_bytes, side_bytes)
-    ends = np.cumsum(cells.shares) * shards
-    first = (ends - cells.shares * shards).astype(int).clip(max=shards - 1)
-    spans = (np.ceil(ends).astype(int).clip(max=shards) - first).clip(min=1)
-    holds = (np.arange(shards) >= first[:, None]) & (np.arange(shards) < (first + spans)[:, None])
-    demand = np.mean([holds[best].any(axis=0) for best in cells.best(matrix(trial["features"]), probes)], axis=0)
-    load = max(query_bytes / side_bytes, query_count * movie_count / shards / TASK_SCORES.of(spark))
+    # Each shard's queries are cut into as many blocks as its share of the demand calls for.
+    shards = Shards.of(cells, pieces(offered.bytes, side_bytes))
+    demand = shards.demand(cells.best(matrix(trial["features"]), probes))
+    load = max(asking.bytes / side_bytes, asking.rows * offered.rows / shards.count / TASK_SCORES.of(spark))
     blocks = np.ceil(demand / demand.sum() * full_waves(spark, pieces(load * demand.sum(), 1))).astype(int).clip(min=1)
-
-    def scan(tile_queries: pa.Table, tile_movies: pa.Table, tile_cut: Cut) -> Iterator[Hits]:
-        return _scan_cells(tile_queries, tile_movies, tile_cut, cells, probes)
-
-    if shards == 1:
-        queries, movies = queries.withColumn("shard", F.lit(0)), movies.withColumn("shard", F.lit(0))
-    else:
-        queries, movies = _route(queries, movies, cells, probes, first, spans)
     first_tile, width = _table(np.cumsum(blocks) - blocks)[F.col("shard")], _table(blocks)[F.col("shard")]
+
+    queries, movies = _route(queries, movies, cells, probes, shards)
+    movies = replicate(movies, "block", int(blocks.max()), by="shard", copies=width)
     return search_tiles(
         queries.select("id", "features", (first_tile + one_of(width, "id")).alias("tile")),
-        movies.select("id", "features", F.explode(F.sequence(first_tile, first_tile + width - 1)).alias("tile")),
+        movies.select("id", "features", (first_tile + F.col("block")).alias("tile")),
         int(blocks.sum()),
         cut,
-        scan,
+        partial(_scan_cells, cells=cells, probes=probes),
         details=(),
-        merge=shards > 1,
+        merge=shards.count > 1,
     )
 
 
@@ -122,9 +138,11 @@ def _probes_needed(cells: Cells, trial: pa.Table, movies: DataFrame, cut: Cut, r
 
 
 def _route(
-    queries: DataFrame, movies: DataFrame, cells: Cells, probes: int, first: np.ndarray, spans: np.ndarray
+    queries: DataFrame, movies: DataFrame, cells: Cells, probes: int, shards: Shards
 ) -> tuple[DataFrame, DataFrame]:
     """Give each movie one ``shard`` of its cell, and repeat each query for the shards of its cells."""
+    if shards.count == 1:
+        return queries.withColumn("shard", F.lit(0)), movies.withColumn("shard", F.lit(0))
 
     @F.arrow_udf("int")
     def home(features: pa.Array) -> pa.Array:
@@ -134,30 +152,36 @@ def _route(
     def best(features: pa.Array) -> pa.Array:
         return list_column(cells.best(matrix(features), probes).astype(np.int32))
 
-    starts, widths = _table(first), _table(spans)
-    reached = F.transform("cells", lambda cell: F.sequence(starts[cell], starts[cell] + widths[cell] - 1))
+    starts, widths = _table(shards.first), _table(shards.spans)
+    reached = F.flatten(F.transform("cells", lambda cell: F.sequence(starts[cell], starts[cell] + widths[cell] - 1)))
     cell = F.col("cell")
     return (
-        queries.withColumn("cells", best("features")).withColumn("shard", F.explode(F.array_distinct(F.flatten(reached)))),
+        queries.withColumn("cells", best("features")).withColumn("shard", F.explode(F.array_distinct(reached))),
         movies.withColumn("cell", home("features")).withColumn("shard", starts[cell] + one_of(widths[cell], "id")),
     )
 
 
 def _scan_cells(queries: pa.Table, movies: pa.Table, cut: Cut, cells: Cells, probes: int) -> Iterator[Hits]:
+    """Each query scores its best cell first. The last place reached there thins out the hits from its other cells."""
+    movies = movies.filter(copy_numbers(matrix(movies["features"])) < cut.depth)
     ids, vectors = numbers(movies["id"]), matrix(movies["features"])
     members = {cell: (ids[rows], vectors[rows].T) for cell, rows in groups(cells.home(vectors))}
     widest = max(len(cell_ids) for cell_ids, _ in members.values())
     for chunk in chunks(queries, max(widest, probes * cut.depth)):
         query_ids, features = numbers(chunk["id"]), matrix(chunk["features"])
-        found = []
-        for cell, at in groups(cells.best(features, probes).ravel()):
-            if cell in members:
-                askers, (cell_ids, transposed) = at // probes, members[cell]
+        bound, found = np.full(len(chunk), -np.inf), []
+        for probed in np.hsplit(cells.best(features, probes), [1]):
+            for cell, at in groups(probed.ravel()):
+                if cell not in members:
+                    continue
+                askers, (cell_ids, transposed) = at // probed.shape[1], members[cell]
                 scores = features[askers] @ transposed
-                rows, columns = shortlist(scores, cut)
-                found.append((query_ids[askers[rows]], cell_ids[columns], scores[rows, columns]))
-        if found:
-            yield dict(zip(("id", "movie_id", "rating"), map(np.concatenate, zip(*found))))
+                improves = scores.max(axis=1) > cut.floor(bound[askers])
+                askers, scores = askers[improves], scores[improves]
+                bound[askers] = np.maximum(bound[askers], last_place(scores, cut.depth))
+                rows, columns = shortlist(scores, cut, bound=bound[askers])
+                found.append((askers[rows], cell_ids[columns], scores[rows, columns]))
+        yield from still_contending(found, query_ids, cut.floor(bound))
 
 
 def _table(values: np.ndarray) -> Column:

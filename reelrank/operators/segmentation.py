@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import text_runs
-from reelrank.limits import TASK_BYTES
+from reelrank.limits import BROADCAST_BYTES
 from reelrank.operators.joins import lookup_join
 
 # Cuts whose likelihoods differ by less than this ratio are equally good.
@@ -56,7 +56,7 @@ def segment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     total, size, longest = lexicon.agg(
         F.sum(F.col("freq").cast("double")), F.sum(F.octet_length("word") + ENTRY_BYTES), F.max(F.length("word"))
     ).first()
-    if size and size > TASK_BYTES.of(spark):
+    if size and size > BROADCAST_BYTES.of(spark):
         return _segment_by_join(texts, lexicon, total, longest)
     frequencies = spark.sparkContext.broadcast(dict(zip(*lexicon.select("word", "freq").toArrow().to_pydict().values())))
 
@@ -66,7 +66,8 @@ def segment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
         for runs in batches:
             yield pa.array([cutter.words(text) for text in runs.to_pylist()], pa.list_(pa.string()))
 
-    return texts.withColumn("words", words(text_runs("body")))
+    # Unless it is marked so, the optimizer copies the function into filters and cuts every text twice.
+    return texts.withColumn("words", words.asNondeterministic()(text_runs("body")))
 
 
 def _segment_by_join(texts: DataFrame, lexicon: DataFrame, total: float, longest: int) -> DataFrame:
@@ -86,4 +87,4 @@ def _segment_by_join(texts: DataFrame, lexicon: DataFrame, total: float, longest
         return pa.array(cuts, pa.list_(pa.string()))
 
     equipped = lookup_join(texts.withColumn("digest", F.sha2("body", 256)), entries, "digest", "left")
-    return equipped.select(*texts.columns, words(text_runs("body"), "entries").alias("words"))
+    return equipped.select(*texts.columns, words.asNondeterministic()(text_runs("body"), "entries").alias("words"))

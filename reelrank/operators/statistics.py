@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import utc_day, year_month
 from reelrank.functions.genres import CHART_GENRES, genre_names, genres_containing
-from reelrank.limits import spread
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.partitioning import spread
 from reelrank.operators.ranking import best_first, most_first, nest, number_rows, top_k
 
 CHART_LENGTH = 50

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.scores import rounded
-from reelrank.limits import TASK_BYTES, pieces, spread
+from reelrank.limits import BROADCAST_BYTES, TASK_BYTES, pieces
 from reelrank.operators.arrays import CHUNK_CELLS, groups, list_column, matrix, numbers, owners, ragged
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.matrix import DEFAULT_SEED, cells
+from reelrank.operators.partitioning import spread
 from reelrank.operators.ranking import unnest
 from reelrank.operators.vectors import LIST_LENGTH, best_for_users
 from reelrank.sources.scratch import checkpoint, materialize
@@ -70,7 +71,7 @@ def decompose(ratings: DataFrame, rank: int = DEFAULT_RANK, seed: int = DEFAULT_
     rated = materialize(cells(ratings).select("user_id", "movie_id", F.col("mean").alias("value")))
     width = rank + OVERSAMPLING
     budget = TASK_BYTES.of(ratings.sparkSession) // 8
-    most_movies = budget // (4 * width)
+    most_movies = min(budget // 4, BROADCAST_BYTES.of(ratings.sparkSession) // 8) // width
     ids = np.sort(numbers(rated.select("movie_id").distinct().limit(most_movies + 1).toArrow()["movie_id"]))
     if len(ids) <= most_movies:
         return _by_broadcasts(rated, ids, rank, width, budget // max(1, len(ids)), seed)

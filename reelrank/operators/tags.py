@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import exceeds, inverse_document_frequency
 from reelrank.functions.text import tag_term
-from reelrank.limits import spread
 from reelrank.operators.genres import CONTENT_THRESHOLD
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.partitioning import one_of, spread
 from reelrank.operators.ranking import nest
-from reelrank.operators.search import one_of
 from reelrank.sources.scratch import materialize
 
 # Terms whose numbers of movies differ by less than a factor of 2^(1/4) count as equally common.

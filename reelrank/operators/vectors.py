@@ -1,33 +1,46 @@
 """Predictions and lists from latent vectors, whoever trained them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import dot
-from reelrank.operators.approximate import approximate_search
+from reelrank.functions.scores import norm
+from reelrank.limits import BROADCAST_BYTES
+from reelrank.operators.arrays import matrix, numbers
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.partitioning import is_broadcast_by_spark
 from reelrank.operators.ranking import unnest
-from reelrank.operators.scans import Cut
-from reelrank.operators.search import search, unit_vectors
+from reelrank.operators.search.approximate import approximate_search
+from reelrank.operators.search.shortlists import Cut
+from reelrank.operators.search.tiles import measure, search
 
 LIST_LENGTH = 20
 VECTOR_THRESHOLD = 0.2
 
 
 def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
-    """Add the unclipped ``prediction`` to rows with a user and a movie, and whether there ``has_user`` vector.
+    """Add the unclipped ``prediction`` to rows with a user and a movie, and ``has_user``, whether the user is known.
 
-    Rows that lack a vector get a null prediction, or are left out if ``how`` is inner.
+    Rows that lack a vector get a null prediction, or are left out if ``how`` is inner. Movie vectors
+    that are measured to fit a broadcast spare the rows a second shuffle, with their user's vector in tow.
     """
     with_user = lookup_join(pairs, users.select("user_id", F.col("features").alias("taste")), "user_id", how)
-    both = lookup_join(with_user, movies.select("movie_id", F.col("features").alias("traits")), "movie_id", how)
-    return both.select(*pairs.columns, F.isnotnull("taste").alias("has_user"), dot("taste", "traits").alias("prediction"))
+    traits = movies.select("movie_id", F.col("features").alias("traits"))
+    if is_broadcast_by_spark(traits) or measure(movies)[0].bytes <= BROADCAST_BYTES.of(pairs.sparkSession):
+        both = with_user.join(F.broadcast(traits), "movie_id", how)
+    else:
+        both = lookup_join(with_user, traits, "movie_id", how, keys_from=pairs)
+    both = both.select(*pairs.columns, F.isnotnull("taste").alias("has_user"), "taste", "traits")
+    return both.mapInArrow(_with_dot_products, both.schema[:-2].add("prediction", "double"))
 
 
 def best_for_users(
     users: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, seen: DataFrame | None = None, above: float = 0.0
 ) -> DataFrame:
-    """Each user's ``k`` highest predictions above ``above``, leaving out the ``(user_id, movie_id)`` pairs ``seen``."""
+    """Each user's ``k`` highest predictions over ``above``, leaving out the ``(user_id, movie_id)`` pairs ``seen``."""
     pairs = None if seen is None else seen.select(F.col("user_id").alias("id"), "movie_id")
     lists = search(_by_id(users, "user_id"), _by_id(movies, "movie_id"), Cut(k, above), pairs)
     return lists.withColumnRenamed("id", "user_id")
@@ -41,13 +54,14 @@ def answer_requests(requests: DataFrame, users: DataFrame, movies: DataFrame, k:
     viewers = users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
     others = F.filter("recommendations", lambda entry: ~entry["movie_id"].eqNullSafe(F.col("movie_id")))
     answered = lookup_join(requests, best_for_users(viewers, movies, k + 1), "user_id")
-    return unnest(answered.withColumn("recommendations", F.slice(others, 1, k)), ["request_id", "user_id"], "recommended_id")
+    lists = answered.withColumn("recommendations", F.slice(others, 1, k))
+    return unnest(lists, ["request_id", "user_id"], "recommended_id")
 
 
 def nearest_movies(movies: DataFrame, k: int | None = None, threshold: float = VECTOR_THRESHOLD) -> DataFrame:
     """For each movie the others whose cosine with it is above ``threshold``: the first ``k``, or all."""
-    directions = unit_vectors(_by_id(movies, "movie_id"))
-    return search(directions, directions, Cut(k, threshold, skip_self=True)).withColumnRenamed("id", "movie_id")
+    units = directions(movies)
+    return search(units, units, Cut(k, threshold, skip_self=True)).withColumnRenamed("id", "movie_id")
 
 
 def approximately_best_for_users(users: DataFrame, movies: DataFrame, k: int, recall: float) -> DataFrame:
@@ -58,10 +72,28 @@ def approximately_best_for_users(users: DataFrame, movies: DataFrame, k: int, re
 
 def approximately_nearest_movies(movies: DataFrame, k: int, recall: float, threshold: float) -> DataFrame:
     """Like :func:`nearest_movies` with true cosines, but finding only about ``recall`` of the entries."""
-    directions = unit_vectors(_by_id(movies, "movie_id"))
-    lists = approximate_search(directions, directions, Cut(k, threshold, skip_self=True), recall)
+    units = directions(movies)
+    lists = approximate_search(units, units, Cut(k, threshold, skip_self=True), recall)
     return lists.withColumnRenamed("id", "movie_id")
 
 
+def directions(movies: DataFrame) -> DataFrame:
+    """``id`` and ``features`` scaled to length 1, so that dot products are cosines. All-zero vectors are left out."""
+    directed = _by_id(movies, "movie_id").where(F.exists("features", lambda value: value != 0))
+    lengths = F.array_repeat(norm("features"), F.size("features"))
+    return directed.withColumn("features", F.zip_with("features", lengths, F.try_divide))
+
+
 def _by_id(vectors: DataFrame, id_column: str) -> DataFrame:
     return vectors.select(F.col(id_column).alias("id"), "features")
+
+
+def _with_dot_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Swap both vectors for their product, or null. Spark's array functions run interpreted and take longer."""
+    for batch in batches:
+        known = numbers(batch["taste"].is_valid()) & numbers(batch["traits"].is_valid())
+        products = np.zeros(len(batch))
+        if known.any():
+            tastes, traits = (matrix(batch[name].filter(known)) for name in ("taste", "traits"))
+            products[known] = np.multiply(tastes, traits, dtype=np.float64).sum(axis=1)
+        yield batch.drop_columns(["taste", "traits"]).append_column("prediction", pa.array(products, mask=~known))

@@ -10,20 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import tables
-from reelrank.functions.calendar import utc_day, year_month
-from reelrank.operators import vectors
+from reelrank.functions.calendar import year_month
+from reelrank.operators import trending, vectors
 from reelrank.operators.merging import current_ratings
-from reelrank.operators.ranking import most_first, top_k
 from reelrank.operators.statistics import add_up, monthly_totals, movie_totals, titled_totals
 from reelrank.operators.vectors import LIST_LENGTH
+from reelrank.session import run_together
 from reelrank.sources import delivery
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import Batch, arriving, file_stream, first_arrivals, run_stream
 
-WINDOW_DAYS = 7
-TRENDING_LENGTH = 10
-
 
 def stream_ratings_ingest(
     spark: SparkSession, inbox: str, target: str | None = None, every: str | None = None
@@ -36,8 +33,11 @@ def stream_ratings_ingest(
     is_complete = F.expr(" AND ".join(f"typed.{name} IS NOT NULL" for name in kind.table.columns))
 
     def write(batch: Batch) -> None:
-        batch.append(tables.RATING, batch.rows.where(is_complete).select("typed.*"))
-        batch.append(tables.RECORD_QUARANTINE, batch.rows.where(~is_complete))
+        run_together(
+            spark,
+            lambda: batch.append(tables.RATING, batch.rows.where(is_complete).select("typed.*")),
+            lambda: batch.append(tables.RECORD_QUARANTINE, batch.rows.where(~is_complete)),
+        )
 
     run_stream(records, warehouse, "ratings_ingest", write, every)
     return warehouse.read_or_empty(tables.RATING)
@@ -82,20 +82,16 @@ def stream_trending_movies(
     """Keep the counts of every sliding week in WeekCount, and each week's most-rated movies in TrendingMovie."""
     warehouse = Warehouse(spark, target)
     ratings = first_arrivals(arriving(spark, inbox, tables.RATING).dropna(subset=["movie_id", "ts"]))
-    starts = F.array(*(F.date_sub(utc_day("ts"), back) for back in range(WINDOW_DAYS)))
-    counts = ratings.select(F.explode(starts).alias("window_start"), "movie_id").groupBy("window_start", "movie_id").count()
-
-    def leaders(rows: DataFrame) -> DataFrame:
-        return top_k(rows, ["window_start"], most_first(), TRENDING_LENGTH)
 
     def write(batch: Batch) -> None:
-        batch.upsert(tables.WEEK_COUNT, batch.rows)
-        # Counts only grow, so a week's new leaders are among its old ones and the best of those that changed.
-        contenders = warehouse.read_or_empty(tables.TRENDING_MOVIE).unionByName(leaders(batch.rows))
-        newest = contenders.groupBy("window_start", "movie_id").agg(F.max("count").alias("count"))
-        batch.replace(tables.TRENDING_MOVIE, leaders(newest))
+        changed, leaders = trending.window_counts(batch.rows), warehouse.read_or_empty(tables.TRENDING_MOVIE)
+        run_together(
+            spark,
+            lambda: batch.upsert(tables.WEEK_COUNT, changed),
+            lambda: batch.replace(tables.TRENDING_MOVIE, trending.next_leaders(leaders, changed)),
+        )
 
-    run_stream(counts, warehouse, "trending_movies", write, every)
+    run_stream(trending.packed_window_counts(ratings), warehouse, "trending_movies", write, every)
     return warehouse.read_or_empty(tables.TRENDING_MOVIE)
 
 

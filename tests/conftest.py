@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.comparison")
 TIGHT_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     limits.TASK_BYTES.name: 12_000,
+    limits.BROADCAST_BYTES.name: 3_000,
     limits.TASK_SCORES.name: 1 << 16,
     limits.KEY_ROWS.name: 24,
 }

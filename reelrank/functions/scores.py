@@ -22,6 +22,16 @@ def exceeds(score: Column | str, threshold: float) -> Column:
     return score_key(score) > round(threshold * SCORE_SCALE)
 
 
+def dot(left: str, right: str, usual_length: int) -> Column:
+    """The dot product of two arrays in double precision; null if either is.
+
+    For the usual length the sum is written out, which Spark compiles. Its array functions are interpreted.
+    """
+    written_out = " + ".join(f"double(get({left}, {n})) * get({right}, {n})" for n in range(usual_length))
+    any_length = f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
+    return F.expr(f"if(size({left}) = {usual_length}, {written_out}, {any_length})")
+
+
 def norm(vector: Column | str) -> Column:
     """The Euclidean length of an array."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))

@@ -24,6 +24,7 @@ from reelrank.operators.arrays import matrix, numbers, unpacked
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.matrix import DEFAULT_SEED, cells
 from reelrank.operators.partitioning import one_of, one_task_per
+from reelrank.operators.vectors import vector_length
 from reelrank.session import run_together
 from reelrank.sources.scratch import checkpoint, materialize
 
@@ -182,19 +183,23 @@ def ratings_of(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def vector_bytes(vectors: DataFrame) -> int:
     """The size of one of a table's double-precision vectors."""
-    first = vectors.select(F.size("features")).first()
-    return 8 * (first[0] if first else 1)
+    return 8 * vector_length(vectors)
 
 
 def _rows_by(kind: str, placed: DataFrame, blocks: int) -> DataFrame:
+    """One row per id and block. Its lists are bounded, since larger ids have been cut into parts."""
     partner = _PARTNER[kind]
     own = placed.withColumnsRenamed({f"{kind}_{name}": name for name in ("block", "id", "is_shared")})
     grouped = one_task_per(own, "block", blocks).groupBy("block", "id", "is_shared")
-    return grouped.agg(
-        F.collect_list(f"{partner}_id").alias("partners"),
-        F.collect_list("count").alias("counts"),
-        F.collect_list("mean").alias("means"),
-        F.collect_set(f"{partner}_block").alias("readers"),
+    rows = grouped.agg(F.collect_list(F.struct(f"{partner}_id", f"{partner}_block", "count", "mean")).alias("cells"))
+    return rows.selectExpr(
+        "block",
+        "id",
+        "is_shared",
+        f"cells.{partner}_id AS partners",
+        "cells.count AS counts",
+        "cells.mean AS means",
+        f"array_distinct(cells.{partner}_block) AS readers",
     )
 
 

@@ -9,9 +9,11 @@ basket is cut into shards of the catalogue.
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,55 +24,64 @@ from reelrank.operators.joins import hot_keys, lookup_join, salted_join
 from reelrank.operators.matrix import cells
 from reelrank.operators.partitioning import one_of, one_task_per
 from reelrank.operators.ranking import best_first, top_k
-from reelrank.operators.search.shortlists import keys
+from reelrank.operators.search.shortlists import Cut, shortlist
 from reelrank.operators.vectors import LIST_LENGTH
 from reelrank.session import run_together
 from reelrank.sources.scratch import materialize
 
 ENTRY_BYTES = 16
+# A movie with fewer products than this share of the tile's partners sorts them instead of filling a dense row.
+SPARSE_SHARE = 1 / 16
+
 _SUMS = "movie_id bigint, similar_id bigint, common_users bigint, score double"
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """How the work is cut: the movies' owners into ``blocks``, and their partners into ``shards``.
+
+    A movie gets one more owner for every ``raters_per_part`` raters. The baskets of ``heavy_users``
+    are so long that no single task could copy them to all blocks.
+    """
+
+    shards: int
+    blocks: int
+    raters_per_part: int
+    has_shared_movies: bool
+    heavy_users: list[int]
+
+    @classmethod
+    def of(cls, matrix: DataFrame) -> "Tiling":
+        spark = matrix.sparkSession
+        raters, baskets = (matrix.groupBy(key).count() for key in ("movie_id", "user_id"))
+        (movies, entries, most_raters), (products, longest_basket) = run_together(
+            spark,
+            raters.agg(F.count("*"), F.sum("count"), F.max("count")).fillna(0).first,
+            baskets.agg(F.sum(F.pow("count", 2)).alias("products"), F.max("count")).fillna(0).first,
+        )
+        capacity = TASK_BYTES.of(spark) / ENTRY_BYTES
+        shards = pieces(movies, 2 * math.sqrt(TASK_SCORES.of(spark)))
+        needed = pieces(products / shards, capacity) if entries / shards > capacity else 1
+        blocks = pieces(full_waves(spark, needed * shards), shards)
+        # A rater brings products / entries basket entries on average; no movie may fill over a quarter of a task.
+        raters_per_part = pieces(capacity / 4 * shards * entries, max(products, 1))
+        heavy_basket = int(capacity / blocks)
+        heavy_users = list(hot_keys(matrix, "user_id", heavy_basket)) if longest_basket > heavy_basket else []
+        return cls(shards, blocks, raters_per_part, most_raters > raters_per_part, heavy_users)
+
+
 def corated_movies(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each movie's ``k`` partners with the highest positive cosine, and the number of their common users."""
-    spark = ratings.sparkSession
+    cut = Cut(k, 0.0, skip_self=True)
     matrix = materialize(cells(ratings).drop("count"))
-    columns = matrix.groupBy("movie_id").agg(F.sqrt(F.sum(F.pow("mean", 2))).alias("length"), F.count("*").alias("raters"))
-    (movies, entries, most_raters), (products, longest_basket) = run_together(
-        spark,
-        columns.agg(F.count("*"), F.sum("raters"), F.max("raters")).fillna(0).first,
-        matrix.groupBy("user_id").count().agg(F.sum(F.pow("count", 2)).alias("products"), F.max("count")).fillna(0).first,
-    )
-    capacity = TASK_BYTES.of(spark) / ENTRY_BYTES
-    shards = pieces(movies, 2 * math.sqrt(TASK_SCORES.of(spark)))
-    needed = pieces(products / shards, capacity) if entries / shards > capacity else 1
-    blocks = pieces(full_waves(spark, needed * shards), shards)
-    # A rater brings products / entries basket entries on average; no movie may fill over a quarter of a task.
-    raters_per_part = pieces(capacity / 4 * shards * entries, max(products, 1))
-
-    parts = columns.where("length > 0").withColumn("parts", F.ceil(F.col("raters") / raters_per_part))
-    placed = lookup_join(matrix, parts, "movie_id").select(
-        "user_id",
-        "movie_id",
-        (F.col("mean") / F.col("length")).alias("unit"),
-        (F.col("parts") > 1).alias("is_shared"),
-        ((one_of(blocks, "movie_id") + one_of(F.col("parts"), "user_id")) % blocks).alias("block"),
-    )
-    owned = placed.groupBy("user_id", "block").agg(F.collect_list(F.struct("movie_id", "unit", "is_shared")).alias("owned"))
-    baskets = placed.groupBy("user_id", one_of(shards, "movie_id").alias("shard")).agg(
-        F.collect_list("movie_id").alias("partners"), F.collect_list("unit").alias("units")
-    )
-    heavy_basket = int(capacity / blocks)
-    heavy_users = list(hot_keys(matrix, "user_id", heavy_basket)) if longest_basket > heavy_basket else []
-    visits = salted_join(owned, baskets, "user_id", heavy_users, blocks, F.col("block")).select(
-        (F.col("shard") * blocks + F.col("block")).alias("tile"), "owned", "partners", "units"
-    )
+    tiling = Tiling.of(matrix)
 
     def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _partner_sums(pa.Table.from_batches(list(batches)), k)
+        yield _partner_sums(pa.Table.from_batches(list(batches)), cut)
 
-    sums = one_task_per(visits, "tile", shards * blocks).groupBy("tile").applyInArrow(add_products, _SUMS)
-    if most_raters > raters_per_part:
+    tiles = one_task_per(_visits(matrix, tiling), "tile", tiling.shards * tiling.blocks).groupBy("tile")
+    sums = tiles.applyInArrow(add_products, _SUMS)
+    if tiling.has_shared_movies:
         sums = sums.groupBy("movie_id", "similar_id").agg(
             F.sum("common_users").alias("common_users"), F.sum("score").alias("score")
         )
@@ -78,26 +89,49 @@ def corated_movies(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return ranked.select("movie_id", "pos", "similar_id", "common_users", "score")
 
 
-def _partner_sums(visits: pa.Table, k: int) -> pa.RecordBatch:
-    """The best ``k`` partners of each movie that the tile holds whole, and all partial sums of the others."""
+def _visits(matrix: DataFrame, tiling: Tiling) -> DataFrame:
+    """Per user and ``tile``, their ratings of the movies ``owned`` there and their ``basket`` within its shard.
+
+    Each rating is a ``unit`` of its movie's vector, which is scaled to length 1.
+    """
+    columns = matrix.groupBy("movie_id").agg(
+        F.sqrt(F.sum(F.pow("mean", 2))).alias("length"), F.ceil(F.count("*") / tiling.raters_per_part).alias("parts")
+    )
+    block = (one_of(tiling.blocks, "movie_id") + one_of(F.col("parts"), "user_id")) % tiling.blocks
+    placed = lookup_join(matrix, columns.where("length > 0"), "movie_id").withColumns(
+        {"unit": F.col("mean") / F.col("length"), "is_shared": F.col("parts") > 1, "block": block}
+    )
+    owned = placed.groupBy("user_id", "block").agg(
+        F.collect_list(F.struct("movie_id", "unit", "is_shared")).alias("owned")
+    )
+    baskets = placed.groupBy("user_id", one_of(tiling.shards, "movie_id").alias("shard")).agg(
+        F.collect_list(F.struct("movie_id", "unit")).alias("cells")
+    )
+    baskets = baskets.selectExpr("user_id", "shard", "struct(cells.movie_id, cells.unit) AS basket")
+    visits = salted_join(owned, baskets, "user_id", tiling.heavy_users, tiling.blocks, F.col("block"))
+    return visits.select((F.col("shard") * tiling.blocks + F.col("block")).alias("tile"), "owned", "basket")
+
+
+def _partner_sums(visits: pa.Table, cut: Cut) -> pa.RecordBatch:
+    """The leading partners of each movie that the tile holds whole, and all partial sums of the others."""
     owned_offsets, owned = ragged(visits["owned"])
     visit = owners(owned_offsets)
     movie, unit, is_shared = (numbers(owned.field(name)) for name in ("movie_id", "unit", "is_shared"))
-    offsets, partners = ragged(visits["partners"])
-    partners, units, lengths = numbers(partners), numbers(ragged(visits["units"])[1]), np.diff(offsets)
+    (offsets, partners), (_, units) = map(ragged, visits["basket"].flatten())
+    partner_ids = np.sort(numbers(pc.unique(partners)))
+    slots, units, lengths = numbers(pc.index_in(partners, pa.array(partner_ids))), numbers(units), np.diff(offsets)
 
     found = []
     for movie_id, at in groups(movie):
         sizes = lengths[visit[at]]
         entries = ranges(offsets[visit[at]], sizes)
-        coded = pa.array(partners[entries]).dictionary_encode()
-        slots, similar = numbers(coded.indices), numbers(coded.dictionary)
-        common, scores = np.bincount(slots), np.bincount(slots, units[entries] * np.repeat(unit[at], sizes))
-        kept = np.flatnonzero(similar != movie_id)
-        if not is_shared[at[0]] and len(kept) > k:
-            score_keys = keys(scores[kept])
-            kept = kept[score_keys >= np.partition(score_keys, -k)[-k]]
-            kept = kept[np.lexsort((similar[kept], -keys(scores[kept])))[:k]]
+        similar, met = partner_ids, slots[entries]
+        if len(entries) < SPARSE_SHARE * len(partner_ids):
+            used, met = np.unique(met, return_inverse=True)
+            similar = partner_ids[used]
+        common, scores = np.bincount(met), np.bincount(met, units[entries] * np.repeat(unit[at], sizes))
+        kept = np.flatnonzero(common) if is_shared[at[0]] else shortlist(scores[None], cut)[1]
+        kept = kept[similar[kept] != movie_id]
         found.append((np.full(len(kept), movie_id), similar[kept], common[kept], scores[kept]))
     names = ["movie_id", "similar_id", "common_users", "score"]
-    return pa.record_batch([np.concatenate(column) for column in zip(*found)], names=names)
+    return pa.record_batch([np.concatenate(column) for column in zip(*found, strict=True)], names=names)

@@ -11,6 +11,8 @@ from reelrank.operators.partitioning import is_broadcast_by_spark
 # A key that is not among the thousand most frequent holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 2000
+# Hot keys are spotted in a sample that holds about this many rows of the coolest one.
+SAMPLED_ROWS = 200
 
 
 def lookup_join(
@@ -19,7 +21,7 @@ def lookup_join(
     """Join ``facts`` with a table that has few rows per ``key``. ``how`` is inner, left, semi or anti.
 
     If either side is within Spark's broadcast threshold this is a plain join. Otherwise the keys of
-    ``facts`` are counted, or those of a cheaper table ``keys_from``, and the frequent ones are salted.
+    ``facts`` are sampled, or those of a cheaper table ``keys_from``, and the frequent ones are salted.
     Adaptive execution cannot be left to do that: it does not split a join whose other side is an aggregate.
     """
     counted = facts if keys_from is None else keys_from
@@ -33,9 +35,10 @@ def lookup_join(
 
 
 def hot_keys(rows: DataFrame, key: str, limit: int) -> dict:
-    """The most frequent keys with more than ``limit`` rows, and their numbers of rows."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("rows")).where(F.col("rows") > limit)
-    return dict(counts.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect())
+    """The most frequent keys with over ``limit`` rows, and about how many each has. No result depends on them."""
+    share = min(1.0, SAMPLED_ROWS / max(1, limit))
+    counts = rows.select(key).sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("rows"))
+    return dict(counts.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect())
 
 
 def salted_join(

@@ -1,0 +1,79 @@
+"""Subspace iteration by joins, for any size. Only square matrices of the block's width leave the cluster."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.operators.arrays import list_column, matrix, numbers
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.svd.decomposition import (
+    MAX_PASSES,
+    Decomposition,
+    NoConvergence,
+    eigenpairs,
+    has_converged,
+    user_moments,
+    with_width,
+)
+from reelrank.sources.scratch import materialize
+
+# Vectors multiplied per pass beyond the wanted rank; more of them mean fewer passes.
+OVERSAMPLING = 30
+
+
+def decompose(rated: DataFrame, rank: int, seed: int) -> Decomposition:
+    """Decompose ``(user_id, movie_id, value)`` cells."""
+    width = rank + OVERSAMPLING
+    moments = materialize(rated.groupBy("user_id").agg(*user_moments()))
+    centred = lookup_join(rated, moments, "user_id").selectExpr("user_id", "movie_id", "value - mean AS value")
+    centred = materialize(centred)
+
+    def times(vectors: DataFrame, by: str, to: str) -> DataFrame:
+        sums = ", ".join(f"sum(value * features[{n}])" for n in range(width))
+        return materialize(lookup_join(centred, vectors, by).groupBy(to).agg(F.expr(f"array({sums}) AS features")))
+
+    noise = ", ".join(f"xxhash64(movie_id, {seed}L, {n}) / 1e19" for n in range(width))
+    image = materialize(rated.select("movie_id").distinct().selectExpr("movie_id", f"array({noise}) AS features"))
+    overlap, scaling = _gram(image, width), np.eye(width)
+    for _ in range(MAX_PASSES):
+        lengths, axes = eigenpairs(scaling.T @ overlap @ scaling)
+        movies = _rotated(image, with_width(scaling @ axes / np.sqrt(lengths), width))
+        users = times(movies, "movie_id", "user_id")
+        image = times(users, "user_id", "movie_id")
+
+        (values, rotation), overlap = eigenpairs(_gram(users, width)), _gram(image, width)
+        errors = np.sqrt(np.abs(np.diag(rotation.T @ overlap @ rotation) - values**2))
+        if has_converged(values, errors, rank, floor=1e-6):
+            leading = with_width(rotation, rank)
+            return Decomposition(
+                values=np.sqrt(values[:rank]),
+                total=moments.agg(F.sum("squares")).first()[0],
+                users=_rotated(users, leading).join(moments.drop("squares"), "user_id"),
+                movies=_rotated(movies, leading),
+            )
+        scaling = rotation / values
+    raise NoConvergence(f"residuals of {errors[:rank]} are left")
+
+
+def _gram(vectors: DataFrame, width: int) -> np.ndarray:
+    """The dot products between the columns of the matrix whose rows are the ``features``."""
+
+    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = matrix(batch["features"])
+            yield pa.record_batch({"cell": np.arange(width * width), "part": (block.T @ block).ravel()})
+
+    parts = vectors.select("features").mapInArrow(partial_grams, "cell bigint, part double")
+    totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
+    return numbers(totals["total"]).reshape(width, width)
+
+
+def _rotated(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def rotate(features: pa.Array) -> pa.Array:
+        return list_column(matrix(features) @ rotation)
+
+    return vectors.withColumn("features", rotate("features"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import norm
+from reelrank.functions.scores import dot, norm
 from reelrank.limits import BROADCAST_BYTES
 from reelrank.operators.arrays import matrix, numbers
 from reelrank.operators.joins import lookup_join
@@ -19,6 +19,8 @@ from reelrank.operators.search.tiles import measure, search
 
 LIST_LENGTH = 20
 VECTOR_THRESHOLD = 0.2
+# Longer vectors are multiplied by NumPy: their written-out product would take Spark seconds to compile.
+MAX_COMPILED_LENGTH = 64
 
 
 def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
@@ -34,6 +36,8 @@ def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "l
     else:
         both = lookup_join(with_user, traits, "movie_id", how, keys_from=pairs)
     both = both.select(*pairs.columns, F.isnotnull("taste").alias("has_user"), "taste", "traits")
+    if (length := vector_length(movies)) <= MAX_COMPILED_LENGTH:
+        return both.withColumn("prediction", dot("taste", "traits", length)).drop("taste", "traits")
     return both.mapInArrow(_with_dot_products, both.schema[:-2].add("prediction", "double"))
 
 
@@ -84,12 +88,18 @@ def directions(movies: DataFrame) -> DataFrame:
     return directed.withColumn("features", F.zip_with("features", lengths, F.try_divide))
 
 
+def vector_length(vectors: DataFrame) -> int:
+    """The number of ``features`` in a table's vectors; 1 if it has none."""
+    first = vectors.select(F.size("features")).first()
+    return first[0] if first else 1
+
+
 def _by_id(vectors: DataFrame, id_column: str) -> DataFrame:
     return vectors.select(F.col(id_column).alias("id"), "features")
 
 
 def _with_dot_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Swap both vectors for their product, or null. Spark's array functions run interpreted and take longer."""
+    """Swap both vectors for their product, or null."""
     for batch in batches:
         known = numbers(batch["taste"].is_valid()) & numbers(batch["traits"].is_valid())
         products = np.zeros(len(batch))

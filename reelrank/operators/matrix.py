@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import is_usable
+from reelrank.functions.ratings import LIKED_STARS, is_usable
 from reelrank.limits import KEY_ROWS
 from reelrank.operators.partitioning import spread
 from reelrank.operators.ranking import number_rows
@@ -20,6 +20,11 @@ def cells(ratings: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("count"), F.avg("rating").alias("mean"))
 
 
+def liked_pairs(ratings: DataFrame) -> DataFrame:
+    """Each ``(user_id, movie_id)`` that was ever rated highly, once."""
+    return ratings.where(is_usable() & (F.col("rating") >= LIKED_STARS)).select("user_id", "movie_id").distinct()
+
+
 def axes(ratings: DataFrame) -> DataFrame:
     """The users and the movies, each ``kind`` numbered from 0 by id, with their ratings and different partners."""
     matrix = materialize(cells(ratings).drop("mean"))

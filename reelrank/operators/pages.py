@@ -36,7 +36,7 @@ def user_history(users: DataFrame, ratings: DataFrame, tags: DataFrame, movies:
         tags.withColumn("kind", F.lit("tag")), allowMissingColumns=True
     )
     theirs = lookup_join(actions, users.select("user_id").distinct(), "user_id", "left_semi")
-    titled = lookup_join(theirs, movies.select("movie_id", "title"), "movie_id", "left")
+    titled = lookup_join(theirs, movies.select("movie_id", "title"), "movie_id", "left", keys_from=actions)
     return titled.select("user_id", "kind", "movie_id", "title", "rating", "tag", "ts")
 
 
@@ -45,7 +45,7 @@ def genre_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     # A null genre stands for "all movies", so one aggregation gives the genres' means and the user's own.
     catalogue = movie_genres(movies).withColumn("names", F.array_append("names", F.lit(None).cast("string")))
     means = (
-        lookup_join(current_ratings(ratings), catalogue, "movie_id")
+        lookup_join(current_ratings(ratings), catalogue, "movie_id", keys_from=ratings)
         .select("user_id", "rating", F.explode("names").alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("movie_count"), F.avg("rating").alias("avg"))
@@ -74,8 +74,7 @@ def lists_for_everyone(
         lambda: popular.chart(ratings, among=titles),
     )
     known = ratings.select("user_id").union(user_vectors.select("user_id")).dropna().distinct()
-    others = popular.first_unseen_places(known.join(personal, "user_id", "left_anti"), ratings, places, k)
-    fallback = lookup_join(others.select("user_id", F.explode("places").alias("place")), places, "place")
+    fallback = popular.first_unseen_movies(known.join(personal, "user_id", "left_anti"), ratings, places, k)
     entries = unnest(personal, ["user_id"], "movie_id").selectExpr("user_id", "'model' AS origin", "movie_id", "score")
     entries = entries.union(fallback.selectExpr("user_id", "'popular'", "movie_id", "double(count)"))
     return nest(lookup_join(entries, titles, "movie_id"), ["user_id", "origin"], "movie_id", "score", "title")

@@ -58,7 +58,8 @@ def segment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).first()
     if size and size > BROADCAST_BYTES.of(spark):
         return _segment_by_join(texts, lexicon, total, longest)
-    frequencies = spark.sparkContext.broadcast(dict(zip(*lexicon.select("word", "freq").toArrow().to_pydict().values())))
+    entries = lexicon.select("word", "freq").toArrow().to_pydict()
+    frequencies = spark.sparkContext.broadcast(dict(zip(entries["word"], entries["freq"], strict=True)))
 
     @F.arrow_udf("array<string>")
     def words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

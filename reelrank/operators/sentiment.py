@@ -33,7 +33,8 @@ def score_reviews(reviews: DataFrame, may_train: Column | None = None) -> DataFr
 
     columns = [name for name in documents.columns if name != "terms"]
     terms = documents.select(*columns, F.explode_outer("terms").alias("term"))
-    evidence = lookup_join(terms, _term_weights(training), "term", "left").groupBy(*columns).agg(F.sum("weight").alias("sum"))
+    weighted = lookup_join(terms, _term_weights(training), "term", "left")
+    evidence = weighted.groupBy(*columns).agg(F.sum("weight").alias("sum"))
     log_odds = prior.scalar() + F.coalesce(F.col("sum").cast("double"), F.lit(0.0))
     return evidence.select(*columns, (1 / (1 + F.exp(-log_odds))).alias("sentiment"))
 
@@ -61,4 +62,5 @@ def _term_weights(training: DataFrame) -> DataFrame:
         .agg((F.sum("label") + 1).alias("positive"), (F.sum(1 - F.col("label")) + 1).alias("negative"))
     )
     balance = counts.select(F.sum("negative") / F.sum("positive")).scalar()
-    return counts.select("term", F.ln(F.col("positive") / F.col("negative") * balance).cast(_WEIGHT_TYPE).alias("weight"))
+    weight = F.ln(F.col("positive") / F.col("negative") * balance)
+    return counts.select("term", weight.cast(_WEIGHT_TYPE).alias("weight"))

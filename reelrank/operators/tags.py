@@ -69,8 +69,8 @@ def similar_pairs(weights: DataFrame, threshold: float = CONTENT_THRESHOLD) -> D
 
 def as_lists(pairs: DataFrame) -> DataFrame:
     """One ordered list per movie, in which each pair appears for both of its movies."""
-    both_ways = pairs.selectExpr("stack(2, movie_id, similar_id, similar_id, movie_id) AS (movie_id, similar_id)", "score")
-    return nest(both_ways, ["movie_id"], "similar_id", "score")
+    both_ways = "stack(2, movie_id, similar_id, similar_id, movie_id) AS (movie_id, similar_id)"
+    return nest(pairs.selectExpr(both_ways, "score"), ["movie_id"], "similar_id", "score")
 
 
 def _unit_entries(weights: DataFrame) -> DataFrame:
@@ -79,7 +79,9 @@ def _unit_entries(weights: DataFrame) -> DataFrame:
     # Sums per band bound a movie's summary to a few hundred numbers, however many terms it has.
     bands = banded.groupBy("movie_id", "band").agg(F.sum(F.pow("weight", 2)).alias("mass"), F.count("*").alias("terms"))
     summaries = bands.groupBy("movie_id").agg(
-        F.collect_list(F.struct("band", "mass")).alias("bands"), F.sum("mass").alias("mass"), F.sum("terms").alias("terms")
+        F.collect_list(F.struct("band", "mass")).alias("bands"),
+        F.sum("mass").alias("mass"),
+        F.sum("terms").alias("terms"),
     )
     common_mass = F.aggregate(
         "bands", F.lit(0.0), lambda total, other: total + F.when(other.band >= F.col("band"), other.mass).otherwise(0.0)

@@ -4,7 +4,8 @@ from reelrank.plans.common_sql import USABLE, place
 
 CORATING_MOVIE_RECS = f"""
 WITH cells AS (
-    SELECT user_id, movie_id, avg(rating) AS value, sqrt(sum(pow(avg(rating), 2)) OVER (PARTITION BY movie_id)) AS length
+    SELECT user_id, movie_id, avg(rating) AS value,
+           sqrt(sum(pow(avg(rating), 2)) OVER (PARTITION BY movie_id)) AS length
     FROM {USABLE} GROUP BY user_id, movie_id QUALIFY length > 0
 ), pairs AS (
     SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS common_users,

@@ -115,7 +115,9 @@ SELECT movie_id, title AS name, term AS bucket, tf::INT AS tf, idf, tf * idf AS
 FROM counts JOIN idfs USING (term) JOIN movies USING (movie_id)
 """
 
-TAG_TFIDF_WEIGHTS = f"WITH {_TAGGED} SELECT movie_id, term, tf, idf, tf * idf AS weight FROM counts JOIN idfs USING (term)"
+TAG_TFIDF_WEIGHTS = f"""
+WITH {_TAGGED} SELECT movie_id, term, tf, idf, tf * idf AS weight FROM counts JOIN idfs USING (term)
+"""
 
 TAG_RECS = f"WITH {_TAGGED} {_LISTS}"
 

@@ -11,7 +11,9 @@ FROM movies
 LEFT JOIN (
     SELECT movie_id, count(*) AS count, avg(rating) AS avg, median(rating) AS median FROM ratings GROUP BY ALL
 ) USING (movie_id)
-LEFT JOIN (SELECT movie_id, list(term ORDER BY tf DESC, term)[:5] AS top_tags FROM {TAG_COUNTS} GROUP BY ALL) USING (movie_id)
+LEFT JOIN (
+    SELECT movie_id, list(term ORDER BY tf DESC, term)[:5] AS top_tags FROM {TAG_COUNTS} GROUP BY ALL
+) USING (movie_id)
 LEFT JOIN (SELECT movie_id, count(DISTINCT review_id) AS review_count FROM reviews GROUP BY ALL) USING (movie_id)
 """
 
@@ -26,7 +28,8 @@ WITH newest AS (
     SELECT user_id, movie_id, first(rating ORDER BY {NEWEST_FIRST}) AS rating
     FROM {USABLE} SEMI JOIN movies USING (movie_id) GROUP BY ALL
 ), by_genre AS (
-    SELECT user_id, genre, count(*) AS movie_count, avg(rating) AS avg FROM newest JOIN {GENRES} USING (movie_id) GROUP BY ALL
+    SELECT user_id, genre, count(*) AS movie_count, avg(rating) AS avg
+    FROM newest JOIN {GENRES} USING (movie_id) GROUP BY ALL
 )
 SELECT user_id, genre, {place("user_id", "movie_count", "genre")}, movie_count, avg, user_avg
 FROM by_genre JOIN (SELECT user_id, avg(rating) AS user_avg FROM newest GROUP BY ALL) USING (user_id)

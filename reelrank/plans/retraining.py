@@ -15,7 +15,9 @@ from reelrank.sources.inputs import Inputs
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.warehouse import Warehouse
 
-_REPORT = pa.schema({"iteration": pa.int32(), "rating_count": pa.int64(), "rmse": pa.float64(), "objective": pa.float64()})
+_REPORT = pa.schema(
+    {"iteration": pa.int32(), "rating_count": pa.int64(), "rmse": pa.float64(), "objective": pa.float64()}
+)
 
 
 def als_warm_start(

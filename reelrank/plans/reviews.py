@@ -22,7 +22,7 @@ def load_reviews(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def review_segmentation(spark: SparkSession, source: str, learn_words: bool = False) -> DataFrame:
-    """The words of each review. With ``learn_words``, those that the dictionary lacks are found first and kept whole."""
+    """The words of each review. With ``learn_words``, those the dictionary lacks are found and kept whole."""
     inputs = Inputs(spark, source)
     lexicon = inputs.lexicon
     if learn_words:

@@ -28,7 +28,9 @@ WITH {_TERMS}, marked AS (SELECT *, label IS NOT NULL AND {may_train} AS is_trai
         SELECT ln((count(*) FILTER (label = 1) + 1) / (count(*) FILTER (label = 0) + 1)) FROM marked WHERE is_train
     ) AS log_odds
     FROM marked
-    LEFT JOIN (SELECT review_id, sum(weight) AS evidence FROM terms JOIN weights USING (term) GROUP BY ALL) USING (review_id)
+    LEFT JOIN (
+        SELECT review_id, sum(weight) AS evidence FROM terms JOIN weights USING (term) GROUP BY ALL
+    ) USING (review_id)
 )
 SELECT *, 1 / (1 + exp(-log_odds)) AS sentiment FROM odds
 """

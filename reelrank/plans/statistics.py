@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import tables
+from reelrank.functions.calendar import in_year
+from reelrank.functions.genres import CHART_GENRES
 from reelrank.operators import statistics
 from reelrank.operators.ranking import unnest
 from reelrank.operators.statistics import CHART_LENGTH, CHART_MIN_COUNT, monthly_totals, movie_totals
@@ -60,18 +62,22 @@ def hot_movies_month(spark: SparkSession, source: str, target: str | None = None
     return _store_and_preview(Warehouse(spark, target), tables.HOT_MOVIE_MONTH, monthly)
 
 
-def top_movies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the mean rating of each movie as TopMovie."""
+def top_movies(spark: SparkSession, source: str, target: str | None = None, min_ratings: int = 0) -> DataFrame:
+    """Store the mean rating of each movie as TopMovie; ``min_ratings`` leaves out means that rest on fewer."""
     means = statistics.with_mean(movie_totals(Inputs(spark, source).ratings))
-    return Warehouse(spark, target).replace(tables.TOP_MOVIE, means)
+    return Warehouse(spark, target).replace(tables.TOP_MOVIE, means.where(F.col("rated") >= min_ratings))
 
 
 def top_movies_by_genre(
-    spark: SparkSession, source: str, target: str | None = None, k: int = CHART_LENGTH
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    k: int = CHART_LENGTH,
+    genres: Sequence[str] = CHART_GENRES,
 ) -> DataFrame:
-    """Store the best-rated movies of each of the site's chart genres as TopMovieGenres."""
+    """Store the best-rated movies of each of ``genres``, by default the site's own, as TopMovieGenres."""
     inputs = Inputs(spark, source)
-    lists = statistics.best_per_chart_genre(movie_totals(inputs.ratings), inputs.movies, k=k)
+    lists = statistics.best_per_chart_genre(movie_totals(inputs.ratings), inputs.movies, genres, k)
     return unnest(Warehouse(spark, target).replace(tables.TOP_MOVIE_GENRES, lists), ["genre"], "movie_id", "avg")
 
 
@@ -117,9 +123,12 @@ def top_movies_by_month_genre(spark: SparkSession, source: str, k: int = CHART_L
     return statistics.best_per_month_and_genre(monthly_totals(inputs.ratings), inputs.movies, k)
 
 
-def movie_daily_heat(spark: SparkSession, source: str) -> DataFrame:
-    """The cells of a calendar heat map: each movie's ratings per day through its busiest year."""
-    return statistics.busiest_year_calendar(Inputs(spark, source).ratings)
+def movie_daily_heat(spark: SparkSession, source: str, year: int | None = None) -> DataFrame:
+    """The cells of a calendar heat map: each movie's ratings per day through ``year``, by default its busiest."""
+    ratings = Inputs(spark, source).ratings
+    if year is not None:
+        ratings = ratings.where(in_year("ts", year))
+    return statistics.busiest_year_calendar(ratings)
 
 
 def rating_distribution(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,8 @@ SELECT movie_id, count(*) AS count, avg(rating) AS avg, title FROM ratings JOIN
 TOP_MOVIES_BY_GENRE = f"""
 SELECT genre, {place("genre", "avg")}, movie_id, avg
 FROM ({TOP_MOVIES}) JOIN movies USING (movie_id)
-JOIN (VALUES {", ".join(f"($${name}$$)" for name in CHART_GENRES)}) chart(genre) ON contains(lower(genres), lower(genre))
+JOIN (VALUES {", ".join(f"($${name}$$)" for name in CHART_GENRES)}) chart(genre)
+  ON contains(lower(genres), lower(genre))
 WHERE avg IS NOT NULL QUALIFY pos <= 50
 """
 
@@ -72,7 +73,8 @@ WITH daily AS (
     SELECT movie_id, first(year ORDER BY total DESC, year) AS year
     FROM (SELECT movie_id, year(day) AS year, sum(count) AS total FROM daily GROUP BY ALL) GROUP BY movie_id
 ), calendar AS (
-    SELECT movie_id, unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY))::DATE AS day
+    SELECT movie_id,
+           unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY))::DATE AS day
     FROM busiest
 )
 SELECT movie_id, day, coalesce(count, 0) AS count FROM calendar LEFT JOIN daily USING (movie_id, day)

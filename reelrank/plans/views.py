@@ -57,9 +57,11 @@ def register_views(spark: SparkSession, source: str, results: str | None = None)
     """
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, results or source)
     views = {table.name: warehouse.read(table) for table in tables.ALL if warehouse.exists(table)}
-    views |= {table.name: inputs.read(table) for table in (tables.MOVIE, tables.RATING, tables.TAG) if inputs.has(table)}
+    views |= {table.name: inputs.read(table) for table in tables.CORE if inputs.has(table)}
     if inputs.has(tables.MOVIE):
-        views["MovieGenre"] = movie_genres(inputs.movies).select("movie_id", F.explode("names").alias("genre"))
+        # Adaptive execution splits a hot movie's join only if this side does not come straight from an aggregate.
+        catalogue = movie_genres(inputs.movies).hint("rebalance")
+        views["MovieGenre"] = catalogue.select("movie_id", F.explode("names").alias("genre"))
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     for definition in FUNCTIONS:

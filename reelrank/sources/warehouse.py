@@ -22,8 +22,8 @@ from reelrank.sources.files import Folder
 from reelrank.sources.scratch import new_folder
 from reelrank.tables import Table
 
-# Upserts that may pile up before they are folded into one folder.
-MAX_CHANGE_FOLDERS = 8
+# Appends, or upserts, that may pile up before the newest are merged into one folder.
+MAX_FOLDERS = 8
 
 Marks = Mapping[str, Any]
 
@@ -74,6 +74,7 @@ class Warehouse:
         return self._rows(table, version, by)
 
     def read_or_empty(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but a table that was never written has no rows."""
         if self.exists(table):
             return self.read(table)
         return self.spark.createDataFrame([], table.schema).limit(0)
@@ -94,8 +95,10 @@ class Warehouse:
         return dict(zip(contents, run_together(self.spark, *writes), strict=True))
 
     def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Add ``rows`` to whatever the table holds."""
         version = self.version(table)
         version.base.append(self._write(table, rows))
+        self._compact(table, version)
         self._publish(table, version, marks)
 
     def upsert(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -104,8 +107,7 @@ class Warehouse:
             raise ValueError(f"table {table.name} has no key to upsert by")
         version = self.version(table)
         (version.changes if version.base else version.base).append(self._write(table, rows))
-        if len(version.changes) > MAX_CHANGE_FOLDERS:
-            self._fold_changes(table, version)
+        self._compact(table, version)
         self._publish(table, version, marks)
 
     def replace_where(
@@ -117,6 +119,7 @@ class Warehouse:
             replaced = version.replaced.setdefault(name, {})
             replaced[column] = sorted({*replaced.get(column, ()), *values})
         version.base.append(self._write(table, rows))
+        self._compact(table, version)
         self._publish(table, version, marks)
 
     def mark(self, table: Table, marks: Marks) -> None:
@@ -143,31 +146,40 @@ class Warehouse:
             rows = self.spark.read.schema(table.schema).parquet(path)
         return name
 
-    def _fold_changes(self, table: Table, version: Version) -> None:
-        """Merge the changes with each other, and with the base only once they have grown to half its size."""
-        base, changes = (
-            sum(self.folder.size(f"{table.name}/data/{name}") for name in names)
-            for names in (version.base, version.changes)
-        )
-        if 2 * changes < base:
-            version.changes = [self._write(table, self._changed_rows(table, version))]
-        else:
-            version.base = [self._write(table, self._rows(table, version))]
-            version.changes, version.replaced = [], {}
+    def _compact(self, table: Table, version: Version) -> None:
+        """Keep the folders few. Changes are merged into the base only once they have grown to half its size."""
+        if len(version.changes) > MAX_FOLDERS:
+            sizes = self._sizes(table, version.changes)
+            if 2 * sum(sizes) < sum(self._sizes(table, version.base)):
+                tail = _small_tail(sizes)
+                version.changes[tail] = [self._write(table, self._changed_rows(table, version, version.changes[tail]))]
+            else:
+                version.base, version.changes = [self._write(table, self._rows(table, version))], []
+        if len(version.base) > MAX_FOLDERS:
+            tail = _small_tail(self._sizes(table, version.base))
+            version.base[tail] = [self._write(table, self._base_rows(table, version, version.base[tail]))]
+        used = {*version.base, *version.changes}
+        version.replaced = {name: values for name, values in version.replaced.items() if name in used}
+
+    def _sizes(self, table: Table, names: list[str]) -> list[int]:
+        return [self.folder.size(f"{table.name}/data/{name}") for name in names]
 
     def _rows(self, table: Table, version: Version, by: str | None = None) -> DataFrame:
-        intact = [name for name in version.base if name not in version.replaced]
-        groups = [intact, *([name] for name in version.base if name in version.replaced)]
-        base = reduce(DataFrame.union, (self._scan(table, version, names, by) for names in groups if names))
+        base = self._base_rows(table, version, version.base, by)
         if not version.changes:
             return base
-        changed = self._changed_rows(table, version, by)
+        changed = self._changed_rows(table, version, version.changes, by)
         keys = changed.select(*(F.col(name).alias(f"changed_{name}") for name in table.key))
         overridden = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in table.key]
         return base.join(keys, overridden, "left_anti").union(changed)
 
-    def _changed_rows(self, table: Table, version: Version, by: str | None = None) -> DataFrame:
-        scans = [self._scan(table, version, [name], by) for name in version.changes]
+    def _base_rows(self, table: Table, version: Version, names: list[str], by: str | None = None) -> DataFrame:
+        intact = [name for name in names if name not in version.replaced]
+        groups = [intact, *([name] for name in names if name in version.replaced)]
+        return reduce(DataFrame.union, (self._scan(table, version, group, by) for group in groups if group))
+
+    def _changed_rows(self, table: Table, version: Version, names: list[str], by: str | None = None) -> DataFrame:
+        scans = [self._scan(table, version, [name], by) for name in names]
         if len(scans) == 1:
             return scans[0]
         numbered = reduce(DataFrame.union, (scan.withColumn("change", F.lit(n)) for n, scan in enumerate(scans)))
@@ -192,6 +204,14 @@ def sort_columns(order: Sequence[str]) -> list[Column]:
     return [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order]
 
 
+def _small_tail(sizes: list[int]) -> slice:
+    """The newest folders, two at least, back to the first that outweighs them all. So few rows are rewritten often."""
+    first = len(sizes) - 2
+    while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+        first -= 1
+    return slice(first, None)
+
+
 def _copies(table: Table) -> dict[str, Sequence[str]]:
     return {order[0].lstrip("-"): order for order in table.layouts} or {"rows": ()}
 

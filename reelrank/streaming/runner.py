@@ -16,8 +16,10 @@ from reelrank.limits import BATCH_FILES, MAX_PARTITIONS
 from reelrank.sources.warehouse import Marks, Warehouse
 from reelrank.tables import Table
 
-# No row is ever too late, so no state expires. It is kept on disk rather than on the heap.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # A stream runs in a session of its own, which if isolated would compile all code and start all workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # No row is ever too late, so no state expires. It is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -97,7 +99,7 @@ def run_stream(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(spark, STATE_SETTINGS):
+    with _unless_set(spark, STREAM_SETTINGS):
         query = writer.option("checkpointLocation", warehouse.folder.child("streams", name)).start()
     try:
         query.awaitTermination()

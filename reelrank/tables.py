@@ -144,4 +144,5 @@ REQUEST_ANSWER = Table(
     "RequestAnswer", "request_id bigint, user_id bigint, pos int, recommended_id bigint, score double"
 )
 
+CORE = (MOVIE, RATING, TAG)
 ALL = tuple(value for value in list(globals().values()) if isinstance(value, Table))

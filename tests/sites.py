@@ -183,11 +183,14 @@ def odd_rows() -> dict[str, list[tuple]]:
     tags = ["fun", " FUN ", "so\t bad", "so bad", "ÉTÉ", "été", "", " ", None, "好", "😀", *(f"t{n}" for n in range(30))]
     words = ["好看", "好", "看", "电影", "电", "影院", "难看", "的", "不好看", "院", "新", "good", "BAD", "a1", "\u0130\u212aé"]
     gaps = ["", "", "", "", " ", "，", "\r\n", "\u3000", "😀"]
-    texts = ["".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randint(1, 12))) for _ in range(60)]
+    texts = [
+        "".join(chance.choice(words) + chance.choice(gaps) for _ in range(chance.randint(1, 12))) for _ in range(60)
+    ]
     bodies = [*texts, None, "", " \u3000\n", "!!!", "好看" * 3000]
+    bodies += [skewed(bodies) for _ in range(90)]
     reviews = [
         (review_id, skewed(rated[:12] + [900, None]), skewed(raters), skewed([5, 1, 2, 3, 4, 0, 9, None]), NOON, body)
-        for review_id, body in zip([LOWEST_ID, HIGHEST_ID, *range(-5, 200)], bodies + [skewed(bodies) for _ in range(90)])
+        for review_id, body in zip([LOWEST_ID, HIGHEST_ID, *range(-5, 200)], bodies)
     ]
     requests = [(request_id, skewed(raters[::2] + [None, 777]), skewed(rated), NOON) for request_id in range(90)]
     return {

@@ -93,7 +93,9 @@ def test_held_out_error_is_no_worse_than_mllibs(spark, site):
     narrow_id = F.dense_rank().over(Window.orderBy("user_id")).cast("long")
     training, test = holdout(Inputs(spark, site).ratings.dropna().withColumn("user_id", narrow_id))
     model = als.fit(training, rank=10)
-    theirs = ALS(rank=10, maxIter=5, regParam=0.1, userCol="user_id", itemCol="movie_id", coldStartStrategy="drop", seed=1)
+    theirs = ALS(
+        rank=10, maxIter=5, regParam=0.1, userCol="user_id", itemCol="movie_id", coldStartStrategy="drop", seed=1
+    )
     their_error = theirs.fit(training).transform(test).agg(rmse("rating", "prediction")).first()[0]
     assert prediction_error(test, model.users, model.movies).first().rmse <= their_error * 1.01
 
@@ -121,6 +123,27 @@ def test_exported_factors_fit_the_ratings_and_give_the_stored_lists(spark, small
     assert Warehouse(spark, target).read(tables.MOVIE_RECS).count() == len(movies)
 
 
+def test_stored_vectors_report_their_error_and_equal_imported_ones(spark, odd_site, tmp_path):
+    trained, imported = (Warehouse(spark, str(tmp_path / name)) for name in ("trained", "imported"))
+    report = rows_of(collaborative.als_store_vectors(spark, odd_site, trained.root, rank=4, iterations=1))
+    users, movies = (vectors_of(trained.read(table).collect()) for table in (tables.USER_VECTOR, tables.MOVIE_VECTOR))
+    errors = [rating - users[user] @ movies[movie] for user, movie, rating in usable_ratings(odd_site)]
+    assert_same_rows(report, [(len(errors), len(errors), float(np.sqrt(np.mean(np.square(errors)))))])
+
+    collaborative.als_factors_export(spark, odd_site, trained.root, rank=4, iterations=1)
+    (export,) = Path(trained.root).glob("FactorExport/*")
+    counts = dict(collaborative.als_factors_import(spark, str(export), imported.root).collect())
+    assert counts == {"UserVector": len(users), "MovieVector": len(movies)}
+    for table in (tables.USER_VECTOR, tables.MOVIE_VECTOR):
+        assert_same_rows(rows_of(imported.read(table)), rows_of(trained.read(table)), 1e-6)
+
+
+def test_unseen_lists_are_filled_from_the_unrated_movies(spark, odd_site):
+    listed = rows_of(collaborative.als_user_recs(spark, odd_site, k=3, unseen=True, rank=4, iterations=1))
+    assert {(user, movie) for user, _, movie, _ in listed}.isdisjoint(row[:2] for row in read_rows(odd_site, "ratings"))
+    assert sum(pos == 3 for _, pos, _, _ in listed) >= 0.9 * len({row[0] for row in usable_ratings(odd_site)})
+
+
 def test_similar_factors_mean_similar_ratings(spark, site):
     ratings = pd.DataFrame(usable_ratings(site), columns=["user_id", "movie_id", "rating"])
     agreement = ratings.pivot_table("rating", "user_id", "movie_id").corr(min_periods=50)

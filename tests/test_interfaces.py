@@ -28,7 +28,8 @@ def test_previews_are_short_and_keep_the_order(spark, small_site):
     previews = views.sql_interface(spark, small_site, preview_rows=3).collect()
     assert sorted(row[:2] for row in previews) == sorted((sql, no) for sql in views.OVERVIEW for no in (1, 2, 3))
     leaders = [json.loads(row.answer)["count"] for row in sorted(previews) if row.statement == views.OVERVIEW[0]]
-    assert leaders == sorted((row["count"] for row in statistics.top_hot_movies(spark, small_site).collect()), reverse=True)[:3]
+    counts = [row["count"] for row in statistics.top_hot_movies(spark, small_site).collect()]
+    assert leaders == sorted(counts, reverse=True)[:3]
 
 
 def test_every_job_has_a_command_with_help(capsys):

@@ -92,5 +92,6 @@ def test_sentiment_judges_held_out_reviews_by_their_text_alone(spark, site):
 def test_every_review_is_either_clean_or_set_aside(spark, odd_site, target):
     clean = {row.review_id for row in reviews.load_reviews(spark, odd_site, target).collect()}
     aside = Warehouse(spark, target).read(tables.REVIEW_QUARANTINE).collect()
-    assert sorted([*clean, *(row.review_id for row in aside)]) == sorted({row[0] for row in read_rows(odd_site, "reviews")})
+    all_ids = {row[0] for row in read_rows(odd_site, "reviews")}
+    assert sorted([*clean, *(row.review_id for row in aside)]) == sorted(all_ids)
     assert {row.reason for row in aside} == {"no_movie", "no_body", "blank_body"}

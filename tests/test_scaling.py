@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import lookup_join
+from reelrank.operators.joins import hot_keys, lookup_join
 from reelrank.operators.ranking import number_rows
 from reelrank.plans import content, evaluation, pages, scoring, statistics
 from tests.comparison import rows_of
@@ -38,6 +38,11 @@ def test_a_hot_key_and_the_nulls_are_spread_over_the_tasks(spark, tight_limits):
         assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
 
 
+def test_hot_keys_are_found_and_sized_in_a_sample(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 7, id % 5000) AS key")
+    assert hot_keys(rows, "key", limit=20_000) == {7: pytest.approx(200_000, rel=0.1)}
+
+
 def test_numbering_runs_through_many_partitions(spark):
     with settings(spark, UNMERGED):
         numbered = number_rows(spark.range(1000, numPartitions=5), [F.desc("id")], "place", start=1)
@@ -51,6 +56,10 @@ def test_charts_read_few_columns_and_cut_their_groups_before_the_shuffle(spark,
     assert "row_number(), 50, Partial" in plan
 
 
+def test_a_chosen_year_is_filtered_in_the_scan(spark, small_site, plan_of):
+    assert "GreaterThanOrEqual(ts,946684800)" in plan_of(statistics.movie_daily_heat(spark, small_site, year=2000))
+
+
 @pytest.mark.parametrize(
     "job",
     [

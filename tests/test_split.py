@@ -11,7 +11,8 @@ from tests.sites import read_rows
 
 
 def assert_whole_and_fair(split: list[tuple], site: str) -> None:
-    assert Counter(row[:4] for row in split) == Counter(row for row in read_rows(site, "ratings") if None not in row[:3])
+    usable = [row for row in read_rows(site, "ratings") if None not in row[:3]]
+    assert Counter(row[:4] for row in split) == Counter(usable)
     for group_of in (lambda row: (), lambda row: row[1], lambda row: row[2], lambda row: row[:4]):
         training = Counter(group_of(row) for row in split if row[4] == "train")
         for group, size in Counter(map(group_of, split)).items():

@@ -1,5 +1,7 @@
 """Statistics on rows small enough to check by hand, and what the jobs store."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,6 +28,16 @@ def test_months_are_utc_and_rows_without_a_movie_count_zero(spark, tmp_path):
     assert set(counts) == {(1, 1, 196912), (1, 1, 200912), (1, 1, None), (None, 0, 197001)}
 
 
+def test_chosen_genres_minimum_and_year(spark, tmp_path):
+    new_year = 946_684_800
+    ratings = [(1, 1, 4.0, new_year - 1), (2, 1, 3.0, new_year - 1), (3, 1, None, new_year), (1, 2, 5.0, 0)]
+    site = write_site(tmp_path, movies=[(1, "", "Children"), (2, "", "Drama")], ratings=ratings)
+    assert rows_of(statistics.top_movies_by_genre(spark, site, genres=["Children"])) == [("Children", 1, 1, 3.5)]
+    assert rows_of(statistics.top_movies(spark, site, min_ratings=2)) == [(1, 3.5)]
+    days = rows_of(statistics.movie_daily_heat(spark, site, year=2000))
+    assert len(days) == 366 and [row for row in days if row[2]] == [(1, date(2000, 1, 1), 1)]
+
+
 def test_popularity_is_stored_in_order_and_previewed(spark, small_site, capsys):
     stored = statistics.hot_movies(spark, small_site)
     counts = [count for name in sorted(stored.inputFiles()) for count in pq.read_table(name)["count"].to_pylist()]

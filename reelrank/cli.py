@@ -67,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
         command.add_argument("--show", type=int, default=statistics.PREVIEW_ROWS, help="rows of the result to print")
     return parser
 
@@ -76,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
-    spark = build_session(f"reelrank {name}")
+    spark = build_session(f"reelrank {name}", dict(options.pop("conf")))
     result = jobs()[name](spark, **options)
     if output:
         result.write.parquet(output)
@@ -85,6 +86,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=80)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     required = parameter.default is inspect.Parameter.empty
     option = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}

@@ -31,6 +31,8 @@ from reelrank.sources.scratch import checkpoint, materialize
 DEFAULT_RANK = 200
 DEFAULT_ITERATIONS = 5
 DEFAULT_REGULARISATION = 0.1
+# Factors are trained in single precision.
+FACTOR_BYTES = 4
 # Partial normal equations that one task adds up.
 FAN_IN = 256
 # Iterations between reliable checkpoints. Within them the shuffled ratings are reused.
@@ -167,7 +169,7 @@ def fit(
     seed: int = DEFAULT_SEED,
 ) -> FactorModel:
     """Train on all usable ratings, repeats included."""
-    return train(*arrange(ratings, 4 * rank), rank, iterations, regularisation, seed)
+    return train(*arrange(ratings, FACTOR_BYTES * rank), rank, iterations, regularisation, seed)
 
 
 def fold_in_users(ratings: DataFrame, movies: DataFrame, regularisation: float = DEFAULT_REGULARISATION) -> DataFrame:

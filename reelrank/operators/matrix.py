@@ -48,7 +48,7 @@ def random_split(ratings: DataFrame, seed: int = DEFAULT_SEED, share: float = TR
     """
     columns = ratings.columns
     limit = KEY_ROWS.of(ratings.sparkSession)
-    counted = ratings.where(is_usable()).groupBy(*columns).agg(F.count("*").alias("copies"))
+    counted = materialize(ratings.where(is_usable()).groupBy(*columns).agg(F.count("*").alias("copies")))
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(limit))))
     # The runs of a row with very many copies are spread out before they are expanded.
     runs = runs.where(F.col("copies") <= limit).union(spread(runs.where(F.col("copies") > limit), *columns, "first"))

@@ -50,6 +50,14 @@ def nest(rows: DataFrame, group: Sequence[str], movie: str, score: str, *details
     return rows.groupBy(*group).agg(F.sort_array(F.collect_list(keyed))["entry"].alias("recommendations"))
 
 
+def list_without(movie: str) -> Column:
+    """A row's ``recommendations`` less the entry of ``movie``, if any. Unlike a filter, slices are compiled."""
+    entries = F.col("recommendations")
+    pos = F.array_position(entries["movie_id"], F.col(movie)).cast("int")
+    others = F.concat(F.slice(entries, 1, pos - 1), F.slice(entries, pos + 1, F.size(entries)))
+    return F.when(pos > 0, others).otherwise(entries)
+
+
 def unnest(lists: DataFrame, group: Sequence[str], movie: str, score: str = "score", *details: str) -> DataFrame:
     """The reverse of :func:`nest`: one row per entry, with ``pos`` from 1."""
     # For an inner explode the optimizer adds a filter on the array, which computes that array a second time.

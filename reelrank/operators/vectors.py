@@ -12,7 +12,7 @@ from reelrank.limits import BROADCAST_BYTES
 from reelrank.operators.arrays import matrix, numbers
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import is_broadcast_by_spark
-from reelrank.operators.ranking import unnest
+from reelrank.operators.ranking import list_without, unnest
 from reelrank.operators.search.approximate import approximate_search
 from reelrank.operators.search.shortlists import Cut
 from reelrank.operators.search.tiles import measure, search
@@ -56,9 +56,8 @@ def answer_requests(requests: DataFrame, users: DataFrame, movies: DataFrame, k:
     A viewer is scored once however often they ask, with one place to spare for that movie.
     """
     viewers = users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-    others = F.filter("recommendations", lambda entry: ~entry["movie_id"].eqNullSafe(F.col("movie_id")))
     answered = lookup_join(requests, best_for_users(viewers, movies, k + 1), "user_id")
-    lists = answered.withColumn("recommendations", F.slice(others, 1, k))
+    lists = answered.withColumn("recommendations", F.slice(list_without("movie_id"), 1, k))
     return unnest(lists, ["request_id", "user_id"], "recommended_id")
 
 

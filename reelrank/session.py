@@ -17,6 +17,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs add no per-session jars; isolation only makes every generated class slower to compile.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Iterations and streams plan the same short queries again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

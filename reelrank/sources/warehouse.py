@@ -24,6 +24,8 @@ from reelrank.tables import Table
 
 # Appends, or upserts, that may pile up before the newest are merged into one folder.
 MAX_FOLDERS = 8
+# A reader decodes thousands of rows at once, or a whole row group if that is less. Long rows need small groups.
+LONG_ROW_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 Marks = Mapping[str, Any]
 
@@ -139,10 +141,10 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        rows = table.conform(rows)
+        rows, options = table.conform(rows), LONG_ROW_OPTIONS if table.long_rows else {}
         for by, order in _copies(table).items():
             path = self._data_path(table, name, by)
-            _sorted(rows, order).write.parquet(path)
+            _sorted(rows, order).write.options(**options).parquet(path)
             rows = self.spark.read.schema(table.schema).parquet(path)
         return name
 

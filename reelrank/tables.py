@@ -17,12 +17,14 @@ class Table:
 
     ``key`` identifies a row for upserts. Each entry of ``layouts`` is a sort order (``-name`` for
     descending) in which one copy is stored, so that a filter on its first column skips most files.
+    ``long_rows`` marks a table whose lists have no length limit.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     layouts: tuple[tuple[str, ...], ...] = ()
+    long_rows: bool = False
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -115,9 +117,9 @@ WEEK_COUNT = Table("WeekCount", "window_start date, movie_id bigint, count bigin
 TRENDING_MOVIE = Table("TrendingMovie", "window_start date, pos int, movie_id bigint, count bigint")
 
 # Recommendations and models
-MOVIE_CONTENT_RECS = Table("MovieContentRecs", f"movie_id bigint, {_LIST}")
-MOVIE_TAG_RECS = Table("MovieTagRecs", f"movie_id bigint, {_LIST}")
-MOVIE_RECS = Table("MovieRecs", f"movie_id bigint, {_LIST}")
+MOVIE_CONTENT_RECS = Table("MovieContentRecs", f"movie_id bigint, {_LIST}", long_rows=True)
+MOVIE_TAG_RECS = Table("MovieTagRecs", f"movie_id bigint, {_LIST}", long_rows=True)
+MOVIE_RECS = Table("MovieRecs", f"movie_id bigint, {_LIST}", long_rows=True)
 USER_RECS = Table("UserRecs", f"user_id bigint, {_LIST}")
 GENRE_VECTOR = Table("GenreVector", "movie_id bigint, name string, features array<double>")
 GENRE_IDF = Table("GenreIdf", "bucket int, idf double")

@@ -47,6 +47,7 @@ def test_options_are_typed_by_the_jobs_parameters():
     assert (grid.ranks, grid.seed, grid.regularisations) == ([8, 16], 1, (0.01, 0.1))
     assert parse(["als_movie_recs", "--source", "in", "--k", "5"]).k == 5
     assert parse(["review_segmentation", "--source", "in", "--learn-words"]).learn_words is True
+    assert parse(["top_movies", "--source", "in", "--conf", "a=b=c"]).conf == [("a", "b=c")]
 
 
 def test_a_command_writes_and_shows_its_result(spark, small_site, tmp_path, capsys):

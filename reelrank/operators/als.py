@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelrank.functions.scores import norm
 from reelrank.limits import TASK_BYTES, full_waves, pieces
 from reelrank.operators import least_squares
 from reelrank.operators.arrays import matrix, numbers, unpacked
@@ -28,11 +29,14 @@ from reelrank.operators.vectors import vector_length
 from reelrank.session import run_together
 from reelrank.sources.scratch import checkpoint, materialize
 
+# The settings of the model behind the stored lists.
 DEFAULT_RANK = 200
 DEFAULT_ITERATIONS = 5
 DEFAULT_REGULARISATION = 0.1
 # Factors are trained in single precision.
 FACTOR_BYTES = 4
+# What a task spends on one rated pair.
+CELL_BYTES = 96
 # Partial normal equations that one task adds up.
 FAN_IN = 256
 # Iterations between reliable checkpoints. Within them the shuffled ratings are reused.
@@ -46,9 +50,13 @@ _NUMPY_TYPES = {"float": np.float32, "double": np.float64}
 class Side:
     """The ratings arranged for solving the users or the movies, one row per id and block.
 
-    Its methods return one row per ``id`` with its ``count`` of ratings, its ``features``, the same
-    ``packed`` into bytes for the way to its ``readers`` (the blocks of the other side that need them),
-    and ``fit``, the sum over its ratings of rating times prediction, which gives errors without another pass.
+    Its methods return one row per ``id``:
+
+    ``count``: its number of ratings.
+    ``features``: its vector; ``packed`` holds the same as bytes, which are cheaper to shuffle.
+    ``readers``: the blocks of the other side that need the vector.
+    ``fit``, ``partner_squares``: the sums, over its ratings, of rating times prediction and of the
+    partner's squared length. They give :func:`training_loss` without another pass over the ratings.
     """
 
     rows: DataFrame
@@ -110,33 +118,46 @@ class FactorModel:
     movies: DataFrame
 
 
+@dataclass(frozen=True)
+class Axis:
+    """The size of the users or of the movies: their ``ids``, their ``cells``, and the ``most`` cells of one id."""
+
+    ids: int
+    cells: int
+    most: int
+
+
 def arrange(ratings: DataFrame, vector_bytes: int, kinds: tuple[str, ...] = ("user", "movie")) -> list[Side]:
-    """Arrange the usable ratings in blocks whose partners' vectors fit one task; one :class:`Side` per kind."""
+    """Arrange the usable ratings in blocks that fit one task with their partners' vectors; one side per kind."""
     spark = ratings.sparkSession
     rated = materialize(cells(ratings))
-    block_cells = pieces(TASK_BYTES.of(spark), vector_bytes)
-    degrees = {kind: rated.groupBy(f"{kind}_id").agg(F.count("*").alias("degree")) for kind in kinds}
-    measures = F.sum("degree").alias("cells"), F.max("degree").alias("most")
-    sizes = run_together(spark, *(degrees[kind].agg(*measures).fillna(1).first for kind in kinds))
-    blocks = full_waves(spark, pieces(sizes[0].cells, block_cells))
-
-    # An id that would fill over half a block is cut into parts, which go to consecutive blocks.
-    part_cells = pieces(block_cells, 2)
-    most_parts = {kind: pieces(size.most, part_cells) for kind, size in zip(kinds, sizes, strict=True)}
-    placed = rated
+    degrees = {kind: rated.groupBy(f"{kind}_id").agg(F.count("*").alias("degree")) for kind in _PARTNER}
+    measures = [rows.selectExpr("count(*)", "sum(degree)", "max(degree)").fillna(1).first for rows in degrees.values()]
+    axes = {kind: Axis(*row) for kind, row in zip(degrees, run_together(spark, *measures), strict=True)}
+
+    # Unless all partners fit a task, each cell may bring another. Larger blocks mean fewer copies of each vector.
+    task_vectors, task_cells = (pieces(TASK_BYTES.of(spark), size) for size in (vector_bytes, CELL_BYTES))
+    part_cells = pieces(min(task_vectors, task_cells), 2)
+    placed, shapes = rated, {}
     for kind, partner in _PARTNER.items():
+        block_cells = task_cells if axes[partner].ids <= task_vectors else 2 * part_cells
+        blocks = full_waves(spark, pieces(axes[kind].cells, block_cells))
+        most_parts = pieces(axes[kind].most, part_cells) if kind in kinds else 1
+        shapes[kind] = blocks, min(blocks, most_parts)
+
+        # An id with too many cells is cut into parts, which go to consecutive blocks.
         parts = F.lit(1)
-        if most_parts.get(kind, 1) > 1:
+        if most_parts > 1:
             large = materialize(degrees[kind].where(F.col("degree") > part_cells))
             placed = lookup_join(placed, large, f"{kind}_id", "left", keys_from=rated)
             parts = F.coalesce(F.ceil(F.col("degree") / part_cells), parts)
         block = (one_of(blocks, f"{kind}_id") + one_of(parts, f"{partner}_id")) % blocks
         placed = placed.withColumns({f"{kind}_block": block, f"{kind}_is_shared": parts > 1}).drop("degree")
 
-    def side(kind: str) -> Side:
-        return Side(checkpoint(_rows_by(kind, placed, blocks)), blocks, min(blocks, most_parts[kind]))
+    def side(kind: str, blocks: int, most_parts: int) -> Side:
+        return Side(checkpoint(_rows_by(kind, placed, blocks)), blocks, most_parts)
 
-    return run_together(spark, *(partial(side, kind) for kind in kinds))
+    return run_together(spark, *(partial(side, kind, *shapes[kind]) for kind in kinds))
 
 
 def train(
@@ -172,6 +193,16 @@ def fit(
     return train(*arrange(ratings, FACTOR_BYTES * rank), rank, iterations, regularisation, seed)
 
 
+def training_loss(solved: DataFrame, rating_squares: float, regularisation: float) -> tuple[float, float]:
+    """The sum of the squared errors, and that plus both sides' penalties, from the side that was solved last.
+
+    At an id's optimum, its squared errors and its own penalty add up to its squared ratings minus its ``fit``.
+    """
+    own_squares = F.col("count") * F.pow(norm("features"), 2)
+    fit, own, partners = solved.agg(F.sum("fit"), F.sum(own_squares), F.sum("partner_squares")).first()
+    return max(0.0, rating_squares - fit - regularisation * own), rating_squares - fit + regularisation * partners
+
+
 def fold_in_users(ratings: DataFrame, movies: DataFrame, regularisation: float = DEFAULT_REGULARISATION) -> DataFrame:
     """The best vector for each user in ``ratings`` given fixed movie vectors; other movies' ratings are ignored."""
     (by_user,) = arrange(ratings_of(ratings, movies), vector_bytes(movies), ("user",))
@@ -210,8 +241,10 @@ def _number_type(vectors: DataFrame) -> str:
 
 
 def _solved(number: str) -> str:
-    vector = f"features array<{number}>, packed binary"
-    return f"id bigint, count bigint, fit double, {vector}, readers array<int>, equations binary"
+    return (
+        "id bigint, count bigint, fit double, partner_squares double, "
+        f"features array<{number}>, packed binary, readers array<int>, equations binary"
+    )
 
 
 def _published(solved: DataFrame, id_column: str) -> DataFrame:

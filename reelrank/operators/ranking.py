@@ -20,13 +20,13 @@ def most_first(count: str = "count", tie: str = "movie_id") -> list[Column]:
     return [F.desc(count), F.asc(tie)]
 
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int | None) -> DataFrame:
-    """Add ``pos``, from 1 within each group, and keep the first ``k`` rows, or all for None.
+def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """Add ``pos``, from 1 within each group, and keep the first ``k`` rows.
 
     Spark applies the limit in every task before the shuffle, so a large group arrives already cut down.
     """
     ranked = rows.withColumn("pos", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked if k is None else ranked.where(F.col("pos") <= k)
+    return ranked.where(F.col("pos") <= k)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
@@ -43,8 +43,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     return placed.withColumn(name, F.expr(f"_serial + array({by_part})[_part]")).drop("_part", "_serial")
 
 
-def nest(rows: DataFrame, group: Sequence[str], movie: str, score: str, *details: str) -> DataFrame:
-    """One row per group with ``recommendations``, its ``(movie_id, rating, *details)`` entries, best first."""
+def nest(
+    rows: DataFrame, group: Sequence[str], movie: str, score: str, *details: str, k: int | None = None
+) -> DataFrame:
+    """One row per group with ``recommendations``, its ``(movie_id, rating, *details)`` entries, best first.
+
+    With ``k``, a group is cut to its first entries before it is brought together.
+    """
+    if k is not None:
+        rows = top_k(rows, group, best_first(score, movie), k)
     entry = F.struct(F.col(movie).alias("movie_id"), F.col(score).alias("rating"), *details)
     keyed = F.struct((-score_key(score)).alias("key"), entry.alias("entry"))
     return rows.groupBy(*group).agg(F.sort_array(F.collect_list(keyed))["entry"].alias("recommendations"))

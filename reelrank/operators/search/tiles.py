@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, pieces
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import one_of, one_task_per, replicate
-from reelrank.operators.ranking import best_first, nest, top_k, unnest
+from reelrank.operators.ranking import nest, unnest
 from reelrank.operators.search.dense import scan_vectors
 from reelrank.operators.search.shortlists import Cut, Scan, ordered_lists
 
@@ -90,9 +90,7 @@ def search_tiles(
     if not merge:
         return lists
     entries = unnest(lists, ["id"], "movie_id", "score", *details)
-    if cut.k is not None:
-        entries = top_k(entries, ["id"], best_first("score"), cut.k)
-    return nest(entries, ["id"], "movie_id", "score", *details)
+    return nest(entries, ["id"], "movie_id", "score", *details, k=cut.k)
 
 
 def measure(*sides: DataFrame) -> list[Size]:

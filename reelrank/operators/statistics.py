@@ -16,6 +16,7 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import spread
 from reelrank.operators.ranking import best_first, most_first, nest, number_rows, top_k
 
+# The places in a chart, and the number of ratings that a movie must exceed to enter the overall one.
 CHART_LENGTH = 50
 CHART_MIN_COUNT = 100
 
@@ -62,13 +63,13 @@ def best_per_chart_genre(
 ) -> DataFrame:
     """One list of the ``k`` best-rated movies for each of ``genres``, matched as substrings."""
     members = _by_genre(with_mean(totals).where("rated > 0"), movies, genres_containing("genres", genres))
-    return nest(top_k(members, ["genre"], best_first("avg"), k), ["genre"], "movie_id", "avg")
+    return nest(members, ["genre"], "movie_id", "avg", k=k)
 
 
 def best_per_genre(totals: DataFrame, movies: DataFrame, k: int = CHART_LENGTH) -> DataFrame:
     """One list of the ``k`` best-rated movies for each genre the catalogue names, and its number of rated movies."""
     members = _by_genre(with_mean(totals).where(F.col("avg").isNotNull()), movies)
-    lists = nest(top_k(members, ["genre"], best_first("avg"), k), ["genre"], "movie_id", "avg")
+    lists = nest(members, ["genre"], "movie_id", "avg", k=k)
     return members.groupBy("genre").agg(F.count("*").alias("movie_count")).join(lists, "genre")
 
 

@@ -67,10 +67,10 @@ def similar_pairs(weights: DataFrame, threshold: float = CONTENT_THRESHOLD) -> D
     )
 
 
-def as_lists(pairs: DataFrame) -> DataFrame:
-    """One ordered list per movie, in which each pair appears for both of its movies."""
+def as_lists(pairs: DataFrame, k: int | None = None) -> DataFrame:
+    """One ordered list per movie, of all its pairs or of the first ``k``; each pair counts for both its movies."""
     both_ways = "stack(2, movie_id, similar_id, similar_id, movie_id) AS (movie_id, similar_id)"
-    return nest(pairs.selectExpr(both_ways, "score"), ["movie_id"], "similar_id", "score")
+    return nest(pairs.selectExpr(both_ways, "score"), ["movie_id"], "similar_id", "score", k=k)
 
 
 def _unit_entries(weights: DataFrame) -> DataFrame:

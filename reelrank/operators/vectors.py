@@ -17,7 +17,9 @@ from reelrank.operators.search.approximate import approximate_search
 from reelrank.operators.search.shortlists import Cut
 from reelrank.operators.search.tiles import measure, search
 
+# The places in a list of recommendations.
 LIST_LENGTH = 20
+# The cosine that two latent vectors must exceed to count as alike.
 VECTOR_THRESHOLD = 0.2
 # Longer vectors are multiplied by NumPy: their written-out product would take Spark seconds to compile.
 MAX_COMPILED_LENGTH = 64

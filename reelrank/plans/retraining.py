@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reelrank import tables
 from reelrank.functions.ratings import is_usable
-from reelrank.functions.scores import norm
 from reelrank.operators import als
 from reelrank.operators.als import DEFAULT_ITERATIONS, DEFAULT_REGULARISATION
 from reelrank.sources.inputs import Inputs
@@ -29,27 +28,31 @@ def als_warm_start(
 ) -> DataFrame:
     """Improve the stored movie vectors on the ratings, store UserVector and MovieVector, and report each iteration.
 
-    After every iteration its vectors and the report so far are published together as TrainingVector.
-    A later run on the same ratings goes on from there; other ratings start afresh.
+    After every iteration the movie vectors and the report so far are published together as
+    TrainingVector. A later run with the same ratings and settings goes on from there; any other starts afresh.
     """
+    if iterations < 1 or regularisation <= 0:
+        raise ValueError("iterations and regularisation must both be positive")
     inputs, warehouse = Inputs(spark, source), Warehouse(spark, target)
     ratings = als.ratings_of(inputs.ratings.where(is_usable()), inputs.movie_vectors)
     digest = F.sum(F.hash("user_id", "movie_id", "rating").cast("decimal(10,0)"))
     count, squares, ratings_digest = ratings.agg(F.count("*"), F.sum(F.pow("rating", 2)), digest).first()
-    training = f"{count}:{ratings_digest}:{regularisation}"
+    training = f"{count}:{ratings_digest}:{iterations}:{regularisation}"
     marks = warehouse.version(tables.TRAINING_VECTOR).marks
     report = marks["report"] if marks.get("training") == training else []
 
-    if len(report) < iterations:
+    if remaining := range(len(report) + 1, iterations + 1):
         by_user, by_movie = als.arrange(ratings, als.vector_bytes(inputs.movie_vectors))
         start = _stored(warehouse, "movie") if report else inputs.movie_vectors
         users = by_user.solve_given(start.withColumnRenamed("movie_id", "id"), regularisation)
-        while len(report) < iterations:
-            users = checkpoint(users)
+        for iteration in remaining:
+            # The users follow from the movies, so only the last iteration has to keep them.
+            is_last = iteration == iterations
+            users = checkpoint(users) if is_last else users
             movies = checkpoint(by_movie.solve(users, regularisation))
-            solved = users.withColumn("kind", F.lit("user")).union(movies.withColumn("kind", F.lit("movie")))
-            report.append({"iteration": len(report) + 1, **_errors(solved, count, squares, regularisation)})
-            warehouse.replace(tables.TRAINING_VECTOR, solved, {"training": training, "report": report})
+            kept = _labelled(movies, "movie").union(_labelled(users, "user")) if is_last else _labelled(movies, "movie")
+            report.append({"iteration": iteration, **_errors(movies, count, squares, regularisation)})
+            warehouse.replace(tables.TRAINING_VECTOR, kept, {"training": training, "report": report})
             users = by_user.solve(movies, regularisation)
 
     trained = _stored(warehouse, "movie")
@@ -58,19 +61,17 @@ def als_warm_start(
     return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
 
 
+def _labelled(solved: DataFrame, kind: str) -> DataFrame:
+    return solved.withColumn("kind", F.lit(kind))
+
+
 def _stored(warehouse: Warehouse, kind: str) -> DataFrame:
     vectors = warehouse.read(tables.TRAINING_VECTOR).where(F.col("kind") == kind)
     return vectors.select(F.col("id").alias(f"{kind}_id"), "features")
 
 
-def _errors(solved: DataFrame, count: int, squares: float, regularisation: float) -> dict:
-    """At a movie's optimum its squared errors plus its penalty equal its squared ratings minus its ``fit``."""
+def _errors(movies: DataFrame, count: int, squares: float, regularisation: float) -> dict:
     if not count:
         return {"rating_count": 0}
-    penalty = regularisation * F.col("count") * F.pow(norm("features"), 2)
-    is_movie = F.col("kind") == "movie"
-    fit, movie_penalty, user_penalty = solved.agg(
-        F.sum(F.when(is_movie, F.col("fit"))), F.sum(F.when(is_movie, penalty)), F.sum(F.when(~is_movie, penalty))
-    ).first()
-    rmse = math.sqrt(max(0.0, squares - fit - movie_penalty) / count)
-    return {"rating_count": count, "rmse": rmse, "objective": squares - fit + user_penalty}
+    squared_error, objective = als.training_loss(movies, squares, regularisation)
+    return {"rating_count": count, "rmse": math.sqrt(squared_error / count), "objective": objective}

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MAX_ACTIONS_AT_ONCE = 8
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -32,6 +34,6 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that one fills the executors the others leave idle."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

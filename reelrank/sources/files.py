@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+import uuid
+
 from pyspark import SparkContext
 
 
@@ -21,6 +24,10 @@ class Folder:
         """The last path parts of the entries that match a glob."""
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or ())
 
+    def paths(self, pattern: str) -> list[str]:
+        """The folder's own entries that match a glob, escaped since Spark's readers take paths for globs too."""
+        return [self.child(re.sub(r"[][{}*?]", r"\\\g<0>", name)) for name in self.names(pattern)]
+
     def size(self, name: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path(name)).getLength()
@@ -34,7 +41,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and never over an existing one."""
-        draft = self._path(f"{name}.draft")
+        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft)
         try:
             stream.write(text.encode())

@@ -21,9 +21,10 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Same column names, types and rows. Returns the number of rows."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type.id == theirs.type.id, (ours, theirs)

@@ -3,22 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from reelrank import limits
 from reelrank.session import build_session
 from tests import sites
-from tests.sites import settings
+from tests.sites import TIGHT_LIMITS, settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# No broadcast joins, and tasks so small that even a few hundred rows are sharded, split and salted.
-TIGHT_LIMITS = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    limits.TASK_BYTES.name: 12_000,
-    limits.BROADCAST_BYTES.name: 3_000,
-    limits.TASK_SCORES.name: 1 << 16,
-    limits.KEY_ROWS.name: 24,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Numbers in one intermediate matrix: enough for BLAS to be efficient, few enough to stay in cache.
 CHUNK_CELLS = 1 << 21
@@ -23,6 +24,13 @@ def ragged(column: ArrowColumn) -> tuple[np.ndarray, pa.Array]:
     return offsets - offsets[0], lists.values[offsets[0] : offsets[-1]]
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A column of strings as row offsets and the UTF-8 bytes they point into."""
+    offsets = np.append(0, np.cumsum(numbers(pc.binary_length(texts))))
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary())), b"")
+    return offsets, np.frombuffer(joined[0].as_py(), np.uint8)
+
+
 def matrix(column: ArrowColumn) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
     return numbers(ragged(column)[1]).reshape(len(column), -1)

@@ -32,8 +32,10 @@ def _scan_everything(queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, cu
     for chunk in chunks(queries, len(ids)):
         scores = _features(chunk) @ vectors.T
         scores[seen_cells(chunk, ids)] = -np.inf
-        rows, columns = shortlist(scores, cut)
-        yield {"id": numbers(chunk["id"])[rows], "movie_id": ids[columns], "rating": scores[rows, columns]}
+        # Such lists are long, and sorting them one by one is far quicker than sorting the chunk's all together.
+        for query_id, row in zip(numbers(chunk["id"]), scores, strict=True):
+            columns = np.flatnonzero(row > cut.above)
+            yield {"id": np.full(len(columns), query_id), "movie_id": ids[columns], "rating": row[columns]}
 
 
 def _scan_promising(queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, cut: Cut) -> Iterator[Hits]:

@@ -1,49 +1,82 @@
 """Cutting text written without spaces into the likeliest sequence of dictionary words."""
 
-import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import text_runs
+from reelrank.functions.text import HAN, text_runs
 from reelrank.limits import BROADCAST_BYTES
+from reelrank.operators.arrays import groups, numbers, packed_column, ragged, ranges, text_bytes
 from reelrank.operators.joins import lookup_join
 
 # Cuts whose likelihoods differ by less than this ratio are equally good.
 TIE = 1e-9
-# What a Python dictionary spends on an entry beside its text.
-ENTRY_BYTES = 200
+# What a task spends on a dictionary entry beside its text.
+ENTRY_BYTES = 64
+# The length of every Han character in UTF-8.
+CHAR_BYTES = 3
 
 
 class Cutter:
-    """Finds the cut with the greatest product of word frequencies; an unlisted character has frequency 1."""
-
-    def __init__(self, frequencies: Mapping[str, int], total: float):
-        self._unlisted = -math.log(total)
-        self._weights = {word: math.log(frequency / total) for word, frequency in frequencies.items()}
-        self._longest = {word[:2]: len(word) for word in sorted(frequencies, key=len)}
-
-    def words(self, runs: list[str]) -> list[str]:
-        return [word for run in runs for word in ((run,) if run.isascii() else self._cut(run))]
-
-    def _cut(self, run: str) -> Iterator[str]:
-        """Work back from the end, letting the longer piece win a tie, then read the pieces off from the start."""
-        size, weights = len(run), self._weights
-        best, ends = [0.0] * (size + 1), list(range(1, size + 1))
-        for start in range(size - 1, -1, -1):
-            top = weights.get(run[start], self._unlisted) + best[start + 1]
-            if longest := self._longest.get(run[start : start + 2]):
-                for end in range(start + 2, min(size, start + longest) + 1):
-                    weight = weights.get(run[start:end])
-                    if weight is not None and weight + best[end] >= top - TIE:
-                        top, ends[start] = max(top, weight + best[end]), end
-            best[start] = top
-        start = 0
-        while start < size:
-            yield run[start : ends[start]]
-            start = ends[start]
+    """Finds the cuts with the greatest product of word frequencies, for a whole batch of texts at once.
+
+    A character that the dictionary lacks has frequency 1. Runs of ASCII stay whole.
+    """
+
+    def __init__(self, words: pa.Array, frequencies: pa.Array, total: float):
+        is_han = pc.match_substring_regex(words, f"^{HAN}+$")
+        self._words = words.filter(is_han).cast(pa.binary())
+        self._weights = pa.array(np.log(numbers(frequencies.filter(is_han)) / total))
+        self._unlisted = -np.log(total)
+        self._sizes = np.union1d([1], numbers(pc.binary_length(self._words)) // CHAR_BYTES)[::-1]
+
+    def words(self, texts: pa.Array) -> pa.Array:
+        """The list of words for each list of runs. The words are the same bytes with more boundaries."""
+        text_offsets, runs = ragged(texts)
+        run_offsets, data = text_bytes(runs)
+        is_han = ~numbers(pc.string_is_ascii(runs))
+        han_sizes = np.diff(run_offsets)[is_han]
+        han_bytes = ranges(run_offsets[:-1][is_han], han_sizes)
+        starts = self._word_starts(data[han_bytes], han_sizes // CHAR_BYTES)
+        offsets = np.sort(np.concatenate((run_offsets, han_bytes[starts * CHAR_BYTES]))).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return pa.ListArray.from_arrays(np.searchsorted(offsets, run_offsets[text_offsets]).astype(np.int32), words)
+
+    def _word_starts(self, data: np.ndarray, run_lengths: np.ndarray) -> np.ndarray:
+        """The characters at which a word starts, other than the first of each run."""
+        sizes, ends = self._best_sizes(data, run_lengths), np.cumsum(run_lengths)
+        at, starts = ends - run_lengths, [np.empty(0, np.int64)]
+        while len(at):
+            at = at + sizes[at]
+            at, ends = at[at < ends], ends[at < ends]
+            starts.append(at)
+        return np.concatenate(starts)
+
+    def _best_sizes(self, data: np.ndarray, run_lengths: np.ndarray) -> np.ndarray:
+        """For each character, the length of the first word in the best cut of the rest of its run.
+
+        All runs are worked through together, back from their ends. The longer word wins a tie.
+        """
+        count = run_lengths.sum()
+        weights = np.column_stack([self._weights_of(data, size) for size in self._sizes])
+        best, sizes = np.zeros(count), np.empty(count, np.int64)
+        for left, at in groups(np.repeat(np.cumsum(run_lengths), run_lengths) - np.arange(count)):
+            after = np.where(self._sizes < left, best.take(at[:, None] + self._sizes, mode="clip"), 0.0)
+            totals = np.where(self._sizes <= left, weights[at] + after, -np.inf)
+            best[at] = totals.max(axis=1)
+            sizes[at] = self._sizes[(totals >= best[at, None] - TIE).argmax(axis=1)]
+        return sizes
+
+    def _weights_of(self, data: np.ndarray, size: int) -> np.ndarray:
+        """The log-likelihood of the ``size`` characters that start at each character."""
+        windows = sliding_window_view(np.pad(data, (0, size * CHAR_BYTES)), size * CHAR_BYTES)[::CHAR_BYTES]
+        listed = self._weights.take(pc.index_in(packed_column(windows).cast(pa.binary()), self._words))
+        return numbers(listed.fill_null(self._unlisted if size == 1 else -np.inf))[:-1]
 
 
 def segment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -58,14 +91,11 @@ def segment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     ).first()
     if size and size > BROADCAST_BYTES.of(spark):
         return _segment_by_join(texts, lexicon, total, longest)
-    entries = lexicon.select("word", "freq").toArrow().to_pydict()
-    frequencies = spark.sparkContext.broadcast(dict(zip(entries["word"], entries["freq"], strict=True)))
+    entries = spark.sparkContext.broadcast([part.combine_chunks() for part in lexicon.select("word", "freq").toArrow()])
 
     @F.arrow_udf("array<string>")
     def words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cutter = Cutter(frequencies.value, total or 1.0)
-        for runs in batches:
-            yield pa.array([cutter.words(text) for text in runs.to_pylist()], pa.list_(pa.string()))
+        yield from map(Cutter(*entries.value, total or 1.0).words, batches)
 
     # Unless it is marked so, the optimizer copies the function into filters and cuts every text twice.
     return texts.withColumn("words", words.asNondeterministic()(text_runs("body")))
@@ -80,12 +110,11 @@ def _segment_by_join(texts: DataFrame, lexicon: DataFrame, total: float, longest
         .select("digest", F.left("ahead", "length").alias("word"))
     )
     entries = lookup_join(substrings, lexicon.select("word", "freq"), "word").groupBy("digest")
-    entries = entries.agg(F.map_from_entries(F.collect_set(F.struct("word", "freq"))).alias("entries"))
+    entries = entries.agg(F.collect_set(F.struct("word", "freq")).alias("entries"))
 
     @F.arrow_udf("array<string>")
     def words(runs: pa.Array, known: pa.Array) -> pa.Array:
-        cuts = [Cutter(dict(own or ()), total).words(text) for text, own in zip(runs.to_pylist(), known.to_pylist())]
-        return pa.array(cuts, pa.list_(pa.string()))
+        return Cutter(*ragged(known)[1].flatten(), total).words(runs)
 
     equipped = lookup_join(texts.withColumn("digest", F.sha2("body", 256)), entries, "digest", "left")
     return equipped.select(*texts.columns, words.asNondeterministic()(text_runs("body"), "entries").alias("words"))

@@ -3,6 +3,8 @@
 The matrix stays distributed and is only ever multiplied with thin blocks of movie vectors. While
 those blocks fit a broadcast, :mod:`.lanczos` finds the result in about a dozen passes that shuffle
 no rating. For a larger catalogue the blocks are DataFrames too, and :mod:`.subspace` works by joins.
+
+MLlib's ``RowMatrix.computeSVD`` needs a pass for every single vector, and always holds the movie side in one process.
 """
 
 import numpy as np

@@ -32,6 +32,11 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that one fills the executors the others leave idle."""
     with ThreadPoolExecutor(max_workers=MAX_ACTIONS_AT_ONCE) as pool:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.limits import BATCH_FILES, MAX_PARTITIONS
+from reelrank.session import runs_on_one_machine
 from reelrank.sources.warehouse import Marks, Warehouse
 from reelrank.tables import Table
 
@@ -99,7 +100,7 @@ def run_stream(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_set(spark, STREAM_SETTINGS):
+    with _unless_set(spark, _default_settings(spark)):
         query = writer.option("checkpointLocation", warehouse.folder.child("streams", name)).start()
     try:
         query.awaitTermination()
@@ -107,6 +108,13 @@ def run_stream(
         query.stop()
 
 
+def _default_settings(spark: SparkSession) -> dict[str, str]:
+    """Partitions that hold state are never merged, so a single machine gets no more of them than it has cores."""
+    if runs_on_one_machine(spark):
+        return {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STREAM_SETTINGS
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only that long."""

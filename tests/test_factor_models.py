@@ -15,6 +15,7 @@ from reelrank import limits, tables
 from reelrank.functions.scores import rmse
 from reelrank.operators import als
 from reelrank.operators.evaluation import holdout, prediction_error
+from reelrank.operators.matrix import random_split
 from reelrank.plans import collaborative, evaluation, retraining, scoring
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.warehouse import Warehouse
@@ -100,27 +101,38 @@ def test_held_out_error_is_no_worse_than_mllibs(spark, site):
     assert prediction_error(test, model.users, model.movies).first().rmse <= their_error * 1.01
 
 
-def test_exported_factors_fit_the_ratings_and_give_the_stored_lists(spark, small_site, target):
+def exported_vectors(exported: list) -> list[brute_force.Vectors]:
+    return [vectors_of(row[1:] for row in exported if row.kind == kind) for kind in ("user", "movie")]
+
+
+def test_exported_factors_fit_the_ratings(spark, small_site, target):
     exported = collaborative.als_factors_export(spark, small_site, target).collect()
     assert next(Path(target).glob("FactorExport/*/part-*.json")).read_text().startswith('{"kind"')
-    users, movies = (vectors_of(row[1:] for row in exported if row.kind == kind) for kind in ("user", "movie"))
-    rows = usable_ratings(small_site)
-    counts = Counter(key for user, movie, _ in rows for key in (("user", user), ("movie", movie)))
-    assert {(row.kind, row.id): row.rating_count for row in exported} == counts
     assert {len(row.features) for row in exported} == {200}
+    (users, movies), rows = exported_vectors(exported), usable_ratings(small_site)
     errors = [rating - users[user] @ movies[movie] for user, movie, rating in rows]
     assert np.sqrt(np.mean(np.square(errors))) < 0.7 * np.std([row[2] for row in rows])
 
+
+@pytest.mark.parametrize(("folder", "model"), [("small_site", {}), ("odd_site", {"rank": 6, "iterations": 1})])
+def test_the_stored_lists_follow_from_the_exported_factors(spark, request, target, folder, model):
+    folder = request.getfixturevalue(folder)
+    exported = collaborative.als_factors_export(spark, folder, target, **model).collect()
+    counts = Counter(key for user, movie, _ in usable_ratings(folder) for key in (("user", user), ("movie", movie)))
+    assert {(row.kind, row.id): row.rating_count for row in exported} == counts
+
+    users, movies = exported_vectors(exported)
     users, movies = ({own: v.astype("f").astype("d") for own, v in side.items()} for side in (users, movies))
     predictions = {user: {movie: u @ m for movie, m in movies.items()} for user, u in users.items()}
-    user_recs = collaborative.als_user_recs(spark, small_site, target)
+    user_recs = collaborative.als_user_recs(spark, folder, target, **model)
     assert_same_rows(rows_of(user_recs), brute_force.best_lists(predictions, 20, 0.0), 1e-6)
-    units = {movie: vector / np.linalg.norm(vector) for movie, vector in movies.items()}
+    units = {movie: vector / np.linalg.norm(vector) for movie, vector in movies.items() if vector.any()}
     cosines = {a: {b: u @ v for b, v in units.items() if a != b} for a, u in units.items()}
-    movie_recs = collaborative.als_movie_recs(spark, small_site, target)
+    movie_recs = collaborative.als_movie_recs(spark, folder, target, **model)
     assert_same_rows(rows_of(movie_recs), brute_force.best_lists(cosines, None, 0.2), 1e-6)
-    assert Warehouse(spark, target).read(tables.USER_RECS).count() == len(users)
-    assert Warehouse(spark, target).read(tables.MOVIE_RECS).count() == len(movies)
+    # Ratings of nothing but 0 give an all-zero vector, which has no list.
+    assert Warehouse(spark, target).read(tables.USER_RECS).count() == sum(vector.any() for vector in users.values())
+    assert Warehouse(spark, target).read(tables.MOVIE_RECS).count() == len(units)
 
 
 def test_stored_vectors_report_their_error_and_equal_imported_ones(spark, odd_site, tmp_path):
@@ -164,6 +176,30 @@ def test_held_out_predictions_beat_the_mean(spark, site):
     assert np.corrcoef(actual, guessed)[0, 1] > 0.6
 
 
+def test_held_out_ratings_never_reach_the_model(spark, odd_site, tmp_path):
+    def predictions(site: str) -> list[tuple]:
+        return rows_of(evaluation.als_holdout_predictions(spark, site, rank=4, iterations=1).drop("rating"))
+
+    spoiled = [
+        (user, movie, rating if (user + movie) % 10 < 7 else 99.0, None)
+        for user, movie, rating in usable_ratings(odd_site)
+    ]
+    honest = predictions(odd_site)
+    assert len(honest) > len(set(honest)) == len({row[:2] for row in honest})
+    assert_same_rows(predictions(write_site(tmp_path, ratings=spoiled)), honest, 1e-4)
+
+
+def test_a_trials_error_has_one_term_per_scorable_test_row(spark, odd_site):
+    (trial,) = evaluation.als_grid_search(spark, odd_site, [4], [1], [0.05]).collect()
+    split = random_split(Inputs(spark, odd_site).ratings)
+    model = als.fit(split.where("is_training"), 4, 1, 0.05)
+    users, movies = vectors_of(model.users.collect()), vectors_of(model.movies.collect())
+    test = [row[:3] for row in split.where("NOT is_training").collect()]
+    errors = [rating - users[user] @ movies[movie] for user, movie, rating in test if user in users and movie in movies]
+    assert (trial.test_rows, trial.scored_rows) == (len(test), len(errors))
+    assert trial.rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))), rel=1e-5)
+
+
 def test_grid_search_marks_the_lowest_error(spark, small_site):
     trials = evaluation.als_grid_search(spark, small_site).collect()
     ratings = [row[2] for row in usable_ratings(small_site)]

@@ -24,11 +24,13 @@ def test_sql_refuses_anything_but_one_query(spark, small_site, statement):
         views.run_sql(spark, small_site, statement)
 
 
-def test_previews_are_short_and_keep_the_order(spark, small_site):
-    previews = views.sql_interface(spark, small_site, preview_rows=3).collect()
+@pytest.mark.parametrize("folder", ["small_site", "odd_site"])
+def test_previews_are_short_and_keep_the_order(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    previews = views.sql_interface(spark, folder, preview_rows=3).collect()
     assert sorted(row[:2] for row in previews) == sorted((sql, no) for sql in views.OVERVIEW for no in (1, 2, 3))
     leaders = [json.loads(row.answer)["count"] for row in sorted(previews) if row.statement == views.OVERVIEW[0]]
-    counts = [row["count"] for row in statistics.top_hot_movies(spark, small_site).collect()]
+    counts = [row["count"] for row in statistics.top_hot_movies(spark, folder).collect()]
     assert leaders == sorted(counts, reverse=True)[:3]
 
 

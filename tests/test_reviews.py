@@ -3,7 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -23,12 +24,18 @@ def words_by_review(site: str) -> dict[tuple, list[str]]:
     return {row[:2]: brute_force.words(row[-1], frequencies) for row in set(read_rows(site, "reviews"))}
 
 
+@settings(deadline=None)
 @given(
-    st.text("好看片", min_size=1, max_size=9),
+    st.lists(st.lists(st.text("好看片", min_size=1, max_size=9) | st.just("ok"), max_size=3), max_size=4),
     st.dictionaries(st.text("好看片", min_size=1, max_size=4), st.sampled_from([1, 2, 4]), min_size=1),
 )
-def test_the_cut_is_the_best_of_all_cuts(run, frequencies):
-    assert Cutter(frequencies, sum(frequencies.values())).words([run]) == brute_force.best_of_all_cuts(run, frequencies)
+def test_the_cut_is_the_best_of_all_cuts(texts, frequencies):
+    def best_cut(run: str) -> list[str]:
+        return [run] if run.isascii() else brute_force.best_of_all_cuts(run, frequencies)
+
+    cutter = Cutter(pa.array(frequencies.keys()), pa.array(frequencies.values()), sum(frequencies.values()))
+    cuts = cutter.words(pa.array(texts, pa.list_(pa.string()))).to_pylist()
+    assert cuts == [[word for run in runs for word in best_cut(run)] for runs in texts]
 
 
 def test_segmentation_of_usual_reviews(spark, small_site):

@@ -69,7 +69,7 @@ def register_views(spark: SparkSession, source: str, results: str | None = None)
 
 
 def run_sql(spark: SparkSession, source: str, statement: str, results: str | None = None) -> DataFrame:
-    """Answer one query over the views of :func:`register_views`."""
+    """Answer one SQL query over the base tables and the stored results, each a view under its own name."""
     register_views(spark, source, results)
     return _answer(spark, statement)
 

@@ -64,10 +64,21 @@ def test_ids_spread_over_blocks_get_the_same_vectors(spark, odd_site, tight_limi
     report, _, _ = brute_force.alternate(*stored_start(odd_site), iterations=2)
     by_user, by_movie = als.arrange(Inputs(spark, odd_site).ratings, 8 * 32)
     assert by_user.most_parts > 2 and by_movie.most_parts > 1
-    with mock.patch.object(als, "FAN_IN", 2):
+    with mock.patch("reelrank.operators.als.side.FAN_IN", 2):
         assert_same_rows(rows_of(retraining.als_warm_start(spark, odd_site, iterations=2)), report)
 
 
+@pytest.mark.parametrize("movies", [5, 2000], ids=["few movies", "many movies"])
+def test_no_block_holds_far_more_vectors_than_a_task_may(spark, movies):
+    ratings = spark.range(3000).selectExpr("id AS user_id", f"if(id % 3 = 0, 7, id % {movies}) movie_id", "3D rating")
+    with settings(spark, {limits.TASK_BYTES.name: 100 * 800}):
+        sides = als.arrange(ratings, vector_bytes=800)
+    for side in sides:
+        pairs = side.rows.select("block", "id", F.explode("partners").alias("partner"))
+        sizes = pairs.groupBy("block").agg(F.count_distinct("id"), F.count_distinct("partner")).collect()
+        assert max(max(own, partners) for _, own, partners in sizes) <= 300
+
+
 @pytest.mark.parametrize("rank", [3, 50])
 def test_trained_movies_are_optimal_for_the_trained_users(spark, odd_site, rank):
     model = als.fit(Inputs(spark, odd_site).ratings, rank, iterations=2)

@@ -1,6 +1,7 @@
 """SQL views and the command line."""
 
 import json
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -43,6 +44,11 @@ def test_every_job_has_a_command_with_help(capsys):
     assert "--regularisations" in capsys.readouterr().out
 
 
+def test_the_readme_describes_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    assert [name for name in cli.jobs() if f"- `{name}`: " not in readme] == []
+
+
 def test_options_are_typed_by_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     grid = parse(["als_grid_search", "--source", "in", "--ranks", "8", "16", "--seed", "1"])

@@ -1,0 +1,54 @@
+"""Adding up arrays, within a task and over all tasks."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from reelrank.operators.arrays import run_offsets
+
+# Numbers in a row of the shuffle. The rows of one array go to different tasks.
+STRIP = 2048
+STRIPS = "start long, numbers binary"
+
+
+def sum_over_tasks(
+    rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the arrays of ``shape`` that ``partial`` computes from each partition of ``rows``.
+
+    The executors add them strip by strip, so only one array is fetched however many partitions there are.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = partial(batches).astype(np.float64).ravel()
+        strips = {start: flat[start : start + STRIP] for start in range(0, len(flat), STRIP)}
+        yield _batch({start: strip for start, strip in strips.items() if strip.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for start, strip in zip(batch["start"].to_pylist(), batch["numbers"]):
+                totals[start] = totals.get(start, 0) + np.frombuffer(strip.as_py())
+        yield _batch(totals)
+
+    total = np.zeros(shape).ravel()
+    for start, strip in rows.mapInArrow(cut, STRIPS).repartition("start").mapInArrow(add, STRIPS).collect():
+        total[start : start + STRIP] = np.frombuffer(strip)
+    return total.reshape(shape)
+
+
+def sum_by_label(rows: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
+    """For each label below ``count``, the sum of the rows of a matrix that carry it."""
+    order = np.argsort(labels.astype(np.min_scalar_type(count)), kind="stable")
+    labels = labels[order]
+    firsts = run_offsets(labels)[:-1]
+    sums = np.zeros((count, rows.shape[1]), rows.dtype)
+    sums[labels[firsts]] = np.add.reduceat(rows.take(order, axis=0), firsts)
+    return sums
+
+
+def _batch(strips: dict[int, np.ndarray]) -> pa.RecordBatch:
+    packed = pa.array([strip.tobytes() for strip in strips.values()], pa.binary())
+    return pa.record_batch({"start": pa.array(list(strips), pa.int64()), "numbers": packed})

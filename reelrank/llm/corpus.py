@@ -32,11 +32,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def fold(folds: int) -> Column:
-    """The document's fold: the CRC-32 of its id in decimal, modulo ``folds``. Null without an id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
-
-
 def sample_texts(docs: DataFrame, rows: int, seed: int) -> DataFrame:
     """Column ``text`` of about ``rows`` random documents, or of all if there are no more."""
     share = min(1.0, rows / max(1, docs.count()))

@@ -1,11 +1,17 @@
 """Each operator with its production settings, applied to the whole tables in the folder ``source``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import quality
+from reelrank.llm import quality, toxicity
 from reelrank.llm.corpus import across_cores, read_table, text_or_empty
+from reelrank.llm.decontamination import find_leaks
+from reelrank.llm.language_model import score_texts, train_language_model
+from reelrank.llm.licenses import scan_licenses
+from reelrank.llm.packing import plan_batches
 from reelrank.llm.sharding import write_shards
+from reelrank.llm.simhash import near_duplicates
+from reelrank.llm.tokenizer import Tokenizer
 from reelrank.llm.urls import ALLOW, BLOCK, judge_urls
 from reelrank.llm.warc.normalising import normalise_archives
 from reelrank.llm.warc.reading import payload_digests, read_index, read_records
@@ -31,6 +37,21 @@ def archive_pages(spark: SparkSession, source: str, target: str | None = None) -
     return payload_digests(read_records(read_index(spark, target)))
 
 
+def simhash_components(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id in its group of near copies."""
+    found = near_duplicates(_documents(spark, source))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability under a model, and a unigram baseline, that learnt from nine folds in ten."""
+    docs, held_out = _documents(spark, source), _in_fold(0, 10)
+    model = train_language_model(docs.where(~held_out))
+    scores = score_texts(docs, model)
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Allow or block every page by the site rules and, where none fits, by the URLs in ``blocklist``."""
     names = ("host", "path", "verdict")
@@ -40,6 +61,11 @@ def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
+def license_notices(spark: SparkSession, source: str) -> DataFrame:
+    """The license notices in each document, and where they stand."""
+    return scan_licenses(_documents(spark, source))
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
     docs = _documents(spark, source)
@@ -64,5 +90,29 @@ def shuffled_shards(spark: SparkSession, source: str, target: str | None = None,
     )
 
 
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it gives away."""
+    return find_leaks(_documents(spark, source), read_table(spark, source, "benchmark"))
+
+
+def length_bucket_batches(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
+    """Every sequence of every document with its length bucket and its place in a batch."""
+    return plan_batches(_documents(spark, source), Tokenizer.load(spark, vocabulary))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity by a network that learnt from the labels of three folds in four."""
+    docs, held_out = _documents(spark, source), _in_fold(2, 4)
+    model = toxicity.train_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "first_word", "n_words")
+
+
+def _in_fold(number: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id in decimal leaves this remainder. Null without an id, so nothing learns from it."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == number
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return across_cores(read_table(spark, source, "documents")).select("doc_id", "text")

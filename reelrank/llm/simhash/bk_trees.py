@@ -34,14 +34,16 @@ class Forest:
         """A tree for each run of fingerprints. Runs are not empty and have no value twice."""
         trees, edges, levels = owners(offsets), np.zeros(len(fingerprints), np.uint64), [offsets[:-1]]
         sinking = np.delete(np.arange(len(fingerprints)), offsets[:-1])
-        parents = offsets[trees[sinking]]
+        below = trees[sinking]
         while len(sinking):
+            # Each sinking fingerprint is ``below`` a node of the last level, by that node's place in the level.
+            parents = levels[-1][below]
             distances = _bits(fingerprints[sinking] ^ fingerprints[parents])
-            # The first to reach a free edge becomes the child there, and the others sink below it.
-            _, firsts, edge_taken = np.unique(parents * 65 + distances, return_index=True, return_inverse=True)
+            # The first to reach a free edge becomes the child there, and the others sink on.
+            _, firsts, below = np.unique(below * 65 + distances, return_index=True, return_inverse=True)
             np.bitwise_or.at(edges, parents[firsts], np.uint64(1) << (distances[firsts] - 1).astype(np.uint64))
             levels.append(sinking[firsts])
-            sinking, parents = np.delete(sinking, firsts), np.delete(levels[-1][edge_taken], firsts)
+            sinking, below = np.delete(sinking, firsts), np.delete(below, firsts)
         order = np.concatenate(levels)
         order = order[np.argsort(trees[order], kind="stable")]
         return cls(offsets, fingerprints[order], edges[order])

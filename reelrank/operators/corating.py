@@ -108,7 +108,7 @@ def _visits(matrix: DataFrame, tiling: Tiling) -> DataFrame:
         F.collect_list(F.struct("movie_id", "unit")).alias("cells")
     )
     baskets = baskets.selectExpr("user_id", "shard", "struct(cells.movie_id, cells.unit) AS basket")
-    visits = salted_join(owned, baskets, "user_id", tiling.heavy_users, tiling.blocks, F.col("block"))
+    visits = salted_join(owned, baskets, "user_id", dict.fromkeys(tiling.heavy_users, tiling.blocks), F.col("block"))
     return visits.select((F.col("shard") * tiling.blocks + F.col("block")).alias("tile"), "owned", "basket")
 
 

@@ -1,16 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelrank.limits import KEY_ROWS, pieces
+from reelrank.limits import KEY_ROWS, MAX_PARTITIONS, pieces
 from reelrank.operators.partitioning import is_broadcast_by_spark
 
-# A key that is not among the thousand most frequent holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 2000
 # Hot keys are spotted in a sample that holds about this many rows of the coolest one.
 SAMPLED_ROWS = 200
 
@@ -28,27 +27,43 @@ def lookup_join(
     if is_broadcast_by_spark(dimension) or is_broadcast_by_spark(counted):
         return facts.join(dimension, key, how)
     limit = KEY_ROWS.of(facts.sparkSession)
-    hot = hot_keys(counted, key, limit)
-    salts = pieces(max(hot.values(), default=0), limit)
-    # A retried task sees the same partition, so this salt is repeatable, and it also parts identical rows.
-    return salted_join(facts, dimension, key, list(hot), salts, F.spark_partition_id(), how)
+    salts = {value: pieces(rows, limit) for value, rows in hot_keys(counted, key, limit).items()}
+    # The partition parts identical rows, and the values part the rows of one partition. A retry repeats both.
+    exact = [facts[index] for index, field in enumerate(facts.schema) if _is_exact(field.dataType)]
+    return salted_join(facts, dimension, key, salts, F.xxhash64(F.spark_partition_id(), *exact), how)
 
 
 def hot_keys(rows: DataFrame, key: str, limit: int) -> dict:
-    """The most frequent keys with over ``limit`` rows, and about how many each has. No result depends on them."""
+    """The keys with over ``limit`` rows, and about how many each has. No result depends on them.
+
+    There are no more than there can be partitions: any further key holds less than an average task does.
+    """
     share = min(1.0, SAMPLED_ROWS / max(1, limit))
     counts = rows.select(key).sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("rows"))
-    return dict(counts.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect())
+    return dict(counts.where(F.col("rows") > limit).orderBy(F.desc("rows")).limit(MAX_PARTITIONS).collect())
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, salts: int, salt_by: Column, how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, key: str, salts: Mapping[object, int], salt_by: Column, how: str = "inner"
 ) -> DataFrame:
-    """Spread the facts of each ``hot`` key over ``salts`` tasks, each with a copy of that key's dimension rows."""
-    if not hot:
+    """Spread each key in ``salts`` over at least that many tasks, each with a copy of the key's dimension rows."""
+    if not salts:
         return facts.join(dimension, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    copies = F.when(is_hot, min(salts, MAX_SALTS)).otherwise(1)
+    # Rounding up to powers of two leaves a few sets to look a key up in, however many keys are hot.
+    levels = defaultdict(list)
+    for value, count in salts.items():
+        levels[1 << (count - 1).bit_length()].append(value)
+    copies = F.when(F.isnull(key), salts.get(None, 1))
+    for count, values in levels.items():
+        copies = copies.when(F.col(key).isin(values), count)
+    copies = copies.otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(salt_by, copies).cast("int"))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _is_exact(data_type: T.DataType) -> bool:
+    """Whether a recomputed value is the same to the last bit, which a floating-point sum or a list need not be."""
+    if isinstance(data_type, T.StructType):
+        return all(_is_exact(field.dataType) for field in data_type)
+    return isinstance(data_type, (T.IntegralType, T.StringType, T.BooleanType))

@@ -38,6 +38,16 @@ def test_a_hot_key_and_the_nulls_are_spread_over_the_tasks(spark, tight_limits):
         assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
 
 
+def test_a_hot_key_is_spread_even_if_the_facts_are_partitioned_by_it(spark, tight_limits):
+    with settings(spark, UNMERGED):
+        joined = lookup_join(hot_facts(spark).repartition(5, "key"), spark.range(300).toDF("key"), "key", "left")
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 1600
+
+
+def test_thousands_of_keys_can_be_hot(spark):
+    assert len(hot_keys(spark.range(9000).selectExpr("id % 3000 AS key"), "key", limit=2)) == 3000
+
+
 def test_hot_keys_are_found_and_sized_in_a_sample(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 7, id % 5000) AS key")
     assert hot_keys(rows, "key", limit=20_000) == {7: pytest.approx(200_000, rel=0.1)}

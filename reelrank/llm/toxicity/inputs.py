@@ -15,7 +15,7 @@ WINDOW_STRIDE = 192
 GRAM_LENGTHS = (3, 4, 5, 6, 7)
 FEATURES_PER_WORD = 1 + 2 * len(GRAM_LENGTHS)
 # Occurrences of no leaning that are added to every feature's, so that a rare one is weak evidence.
-PRIOR_OCCURRENCES = 20
+PRIOR_OCCURRENCES = 100
 
 
 @dataclass(frozen=True)

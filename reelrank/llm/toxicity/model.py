@@ -14,7 +14,7 @@ from reelrank.llm.words import Words, offsets_of, plain_words, portions
 FEATURES = 4096
 WINDOWS_AT_ONCE = 256
 BATCH = 32
-STEPS = 240
+STEPS = 200
 LEARNING_RATE = 0.03
 EMBEDDING_RATE = 1.0
 WORD_DROPOUT = 0.2

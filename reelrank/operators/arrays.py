@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 # Numbers in one intermediate matrix: enough for BLAS to be efficient, few enough to stay in cache.
 CHUNK_CELLS = 1 << 21
 
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
@@ -91,3 +93,16 @@ def chunks(rows: pa.Table, width: int) -> Iterator[pa.Table]:
     step = max(1, CHUNK_CELLS // max(1, width))
     for start in range(0, len(rows), step):
         yield rows.slice(start, step)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a one-to-one mix of unsigned 64-bit numbers."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
+def seeded_uniform(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """For each id, ``width`` random numbers from 0 to 1 that depend on nothing but all its bits and the seed."""
+    states = scramble(ids.astype(np.uint64)) ^ scramble(np.array([seed % 2**64], np.uint64))
+    return scramble(states[:, None] + GOLDEN_RATIO * np.arange(1, width + 1, dtype=np.uint64)) / 2.0**64

@@ -1,21 +1,19 @@
 """Truncated singular value decomposition of the rating matrix, centred by user.
 
-The matrix stays distributed and is only ever multiplied with thin blocks of movie vectors. While
-those blocks fit a broadcast, :mod:`.lanczos` finds the result in about a dozen passes that shuffle
-no rating. For a larger catalogue the blocks are DataFrames too, and :mod:`.subspace` works by joins.
+The ratings are arranged once in *strips* of users, and the movies' vectors stay in *slices* of movies. A pass
+of block Lanczos sends each movie's thin vector to the strips that have the movie and adds up what comes back.
+No rating changes its strip, and only square matrices of the basis's width leave the cluster, at any size.
 
 MLlib's ``RowMatrix.computeSVD`` needs a pass for every single vector, and always holds the movie side in one process.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelrank.operators.arrays import numbers
-from reelrank.operators.matrix import DEFAULT_SEED, cells
-from reelrank.operators.svd import lanczos, subspace
+from reelrank.operators.matrix import DEFAULT_SEED
+from reelrank.operators.svd.blocked import BlockedMatrix
 from reelrank.operators.svd.decomposition import Decomposition
-from reelrank.sources.scratch import materialize
+from reelrank.operators.svd.lanczos import MAX_PASSES, OVERSAMPLING, NoConvergence, Projection
 
 DEFAULT_RANK = 10
 
@@ -24,9 +22,14 @@ def decompose(ratings: DataFrame, rank: int = DEFAULT_RANK, seed: int = DEFAULT_
     """Decompose the matrix whose cell is a pair's mean rating minus the user's mean, and 0 where unrated."""
     if rank < 1:
         raise ValueError(f"the rank must be positive, not {rank}")
-    rated = materialize(cells(ratings).select("user_id", "movie_id", F.col("mean").alias("value")))
-    most_movies = lanczos.most_movies(ratings.sparkSession, rank)
-    movie_ids = rated.select("movie_id").distinct().limit(most_movies + 1).toArrow()["movie_id"]
-    if len(movie_ids) > most_movies:
-        return subspace.decompose(rated, rank, seed)
-    return lanczos.decompose(rated, np.sort(numbers(movie_ids)), rank, seed)
+    width = rank + OVERSAMPLING
+    matrix = BlockedMatrix.of(ratings, width)
+    movies, block, kept = matrix.random_vectors(width, seed), np.eye(width), np.zeros((width, 0))
+    for _ in range(MAX_PASSES):
+        movies, gram = matrix.extend(movies, block, kept)
+        projection = Projection.of(gram)
+        if projection.has_converged(rank):
+            users, movies = matrix.factors(movies, projection.leading(rank))
+            return Decomposition(np.sqrt(projection.values[:rank]), matrix.total, users, movies)
+        block, kept = projection.next_block(width), projection.kept(width)
+    raise NoConvergence(f"residuals of {projection.errors[:rank]} are left")

@@ -1,13 +1,10 @@
 """Approximate lists from an inverted file: movies are clustered into cells, and a query scores only its best cells.
 
-The cells come from k-means on a bounded sample, with distance measured in the directions that the
-queries point in (Guo et al., "Quantization based Fast Inner Product Search", 2016). How many cells
-a query probes is not fixed: a few queries are answered exactly first, and the number is raised until
-it would have found the wanted share of their lists. Cells are packed into shards, and a query goes
-only to the shards that hold one of its cells.
+How many cells a query probes is not fixed: a share of the queries is answered exactly first, and the number is
+raised until it would have found the wanted share of their lists. Cells that are near each other are packed
+into one shard, and a query goes only to the shards that hold one of its cells.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,51 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, pieces
-from reelrank.operators.arrays import CHUNK_CELLS, chunks, copy_numbers, groups, list_column, matrix, numbers
+from reelrank.operators.arrays import chunks, copy_numbers, groups, list_column, matrix, numbers
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import one_of, replicate
 from reelrank.operators.ranking import unnest
+from reelrank.operators.search.cells import Cells
 from reelrank.operators.search.shortlists import Cut, Hits, last_place, shortlist, still_contending
 from reelrank.operators.search.tiles import measure, search, search_tiles
 from reelrank.session import run_together
+from reelrank.sources.scratch import materialize
 
 DEFAULT_RECALL = 0.96
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 32
-TRIAL_QUERIES = 512
-KMEANS_PASSES = 8
-
-
-@dataclass(frozen=True)
-class Cells:
-    """Cluster centres, the ``metric`` under which movies are assigned to them, and each one's share of the movies."""
-
-    centres: np.ndarray
-    metric: np.ndarray
-    shares: np.ndarray
-
-    @classmethod
-    def fit(cls, movies: np.ndarray, queries: np.ndarray, count: int) -> "Cells":
-        """Cluster a shuffled sample of movies into at most ``count`` cells."""
-        cells = cls(np.unique(movies[:count], axis=0), queries.T @ queries, np.empty(0))
-        for _ in range(KMEANS_PASSES):
-            members = [rows for _, rows in groups(cells.home(movies))]
-            centres = np.array([movies[rows].mean(axis=0) for rows in members])
-            cells = cls(centres, cells.metric, np.array([len(rows) for rows in members]) / len(movies))
-        return cells
-
-    def home(self, movies: np.ndarray) -> np.ndarray:
-        """The cell of each movie."""
-        pull = self.centres @ self.metric
-        offset = (pull * self.centres).sum(axis=1) / 2
-        return np.concatenate([(part @ pull.T - offset).argmax(axis=1) for part in self._parts(movies)])
-
-    def best(self, queries: np.ndarray, probes: int) -> np.ndarray:
-        """For each query the ``probes`` cells whose centres score highest, best first."""
-        ranked = (np.argsort(-(part @ self.centres.T), axis=1, kind="stable") for part in self._parts(queries))
-        return np.concatenate([order[:, :probes] for order in ranked])
-
-    def _parts(self, vectors: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(vectors, pieces(len(vectors) * len(self.centres), CHUNK_CELLS))
+# One query in this many is answered exactly, but never fewer than ``FEWEST_TRIALS`` of them.
+QUERIES_PER_TRIAL = 200
+FEWEST_TRIALS = 512
 
 
 @dataclass(frozen=True)
@@ -80,12 +46,6 @@ class Shards:
         first = (ends - cells.shares * count).astype(int).clip(max=count - 1)
         return cls(count, first, (np.ceil(ends).astype(int).clip(max=count) - first).clip(min=1))
 
-    def demand(self, probed: np.ndarray) -> np.ndarray:
-        """The share of queries that need each shard, given the cells that some queries probe."""
-        shard = np.arange(self.count)
-        holds = (shard >= self.first[:, None]) & (shard < (self.first + self.spans)[:, None])
-        return np.mean([holds[cells].any(axis=0) for cells in probed], axis=0)
-
 
 def approximate_search(queries: DataFrame, movies: DataFrame, cut: Cut, recall: float = DEFAULT_RECALL) -> DataFrame:
     """Like :func:`search` on dense ``features``, missing about ``1 - recall`` of the entries. Scores are exact."""
@@ -93,21 +53,21 @@ def approximate_search(queries: DataFrame, movies: DataFrame, cut: Cut, recall:
     asking, offered = measure(queries, movies)
     if not asking.rows or not offered.rows:
         return search(queries, movies, cut)
+    cells, exact = run_together(
+        spark, lambda: Cells.fit(movies, queries, offered.rows), lambda: _trial_pairs(queries, movies, cut, asking.rows)
+    )
+    probes = _probes_needed(cells, exact, recall)
     side_bytes = TASK_BYTES.of(spark) / 2
-    cell_count = min(MAX_CELLS, math.isqrt(offered.rows))
-    sample_size = min(cell_count * SAMPLE_PER_CELL, pieces(side_bytes * offered.rows, offered.bytes))
-    trial, sample = run_together(spark, _sample(queries, TRIAL_QUERIES).toArrow, _sample(movies, sample_size).toArrow)
-    cells = Cells.fit(matrix(sample["features"]), matrix(trial["features"]), cell_count)
-    probes = _probes_needed(cells, trial.sort_by("id"), movies, cut, recall)
+    shards = Shards.of(cells, pieces(offered.bytes, side_bytes))
+    queries, movies = _route(queries, movies, cells, probes, shards)
 
     # Each shard's queries are cut into as many blocks as its share of the demand calls for.
-    shards = Shards.of(cells, pieces(offered.bytes, side_bytes))
-    demand = shards.demand(cells.best(matrix(trial["features"]), probes))
+    visits = dict(queries.groupBy("shard").count().collect())
+    demand = np.array([visits.get(shard, 0) for shard in range(shards.count)]) / asking.rows
     load = max(asking.bytes / side_bytes, asking.rows * offered.rows / shards.count / TASK_SCORES.of(spark))
     blocks = np.ceil(demand / demand.sum() * full_waves(spark, pieces(load * demand.sum(), 1))).astype(int).clip(min=1)
     first_tile, width = _table(np.cumsum(blocks) - blocks)[F.col("shard")], _table(blocks)[F.col("shard")]
 
-    queries, movies = _route(queries, movies, cells, probes, shards)
     movies = replicate(movies, "block", int(blocks.max()), by="shard", copies=width)
     return search_tiles(
         queries.select("id", "features", (first_tile + one_of(width, "id")).alias("tile")),
@@ -120,21 +80,25 @@ def approximate_search(queries: DataFrame, movies: DataFrame, cut: Cut, recall:
     )
 
 
-def _sample(vectors: DataFrame, size: int) -> DataFrame:
-    """A repeatable sample in random order; every task keeps only its own first ``size`` rows."""
-    return vectors.orderBy(F.xxhash64("id", F.lit("sample")), "id").limit(size)
+def _trial_pairs(queries: DataFrame, movies: DataFrame, cut: Cut, query_count: int) -> DataFrame:
+    """The vectors ``query`` and ``movie`` of each entry in the exact lists of a random share of the queries."""
+    every = min(QUERIES_PER_TRIAL, max(1, query_count // FEWEST_TRIALS))
+    trial = queries.where(F.xxhash64("id", F.lit("trial")) % every == 0)
+    entries = materialize(unnest(search(trial, movies, cut), ["id"], "movie_id").select("id", "movie_id"))
+    pairs = lookup_join(entries, movies.selectExpr("id AS movie_id", "features AS movie"), "movie_id")
+    return pairs.join(trial.selectExpr("id", "features AS query"), "id")
+
+
+def _probes_needed(cells: Cells, exact: DataFrame, recall: float) -> int:
+    """The fewest probes that reach ``recall`` of the ``exact`` pairs; all cells if there is none to go by."""
 
+    @F.arrow_udf("long")
+    def ahead(queries: pa.Array, movies: pa.Array) -> pa.Array:
+        return pa.array(cells.ahead_of_home(matrix(queries), matrix(movies)))
 
-def _probes_needed(cells: Cells, trial: pa.Table, movies: DataFrame, cut: Cut, recall: float) -> int:
-    """The fewest probes that reach ``recall`` of the exact lists of the ``trial`` queries."""
-    exact = unnest(search(movies.sparkSession.createDataFrame(trial), movies, cut), ["id"], "movie_id")
-    # At most TRIAL_QUERIES lists of k entries are broadcast and collected.
-    found = movies.withColumnRenamed("id", "movie_id").join(F.broadcast(exact), "movie_id").toArrow()
-    if not len(found):
-        return len(cells.centres)
-    turn = np.argsort(cells.best(matrix(trial["features"]), len(cells.centres)), axis=1)
-    needed = turn[np.searchsorted(numbers(trial["id"]), numbers(found["id"])), cells.home(matrix(found["features"]))]
-    return int(np.quantile(needed, recall, method="higher")) + 1
+    counts = dict(exact.groupBy(ahead("query", "movie")).count().collect())
+    found = np.cumsum([counts.get(turn, 0) for turn in range(len(cells.centres))])
+    return int(np.searchsorted(found, recall * found[-1])) + 1 if counts else len(cells.centres)
 
 
 def _route(

@@ -57,6 +57,16 @@ def nest(
     return rows.groupBy(*group).agg(F.sort_array(F.collect_list(keyed))["entry"].alias("recommendations"))
 
 
+def merge_lists(lists: DataFrame, key: str, k: int | None = None) -> DataFrame:
+    """Join the ``recommendations`` of each ``key`` into one list, cut to ``k``. Entries are never rows of their own."""
+
+    def keyed(entry: Column) -> Column:
+        return F.struct((-score_key(entry["rating"])).alias("key"), entry.alias("entry"))
+
+    merged = F.sort_array(F.transform(F.flatten(F.collect_list("recommendations")), keyed))["entry"]
+    return lists.groupBy(key).agg((merged if k is None else F.slice(merged, 1, k)).alias("recommendations"))
+
+
 def list_without(movie: str) -> Column:
     """A row's ``recommendations`` less the entry of ``movie``, if any. Unlike a filter, slices are compiled."""
     entries = F.col("recommendations")

@@ -2,7 +2,7 @@
 
 The movies are hashed into *shards* and the queries into *blocks*, both of bounded size. One block
 and one shard make a *tile*, which one task scores by matrix products and reduces to short lists.
-Only those lists leave the task; if there are several shards, Spark merges them. Nothing is
+Only those lists leave the task; if there are several shards, Spark merges them whole. Nothing is
 collected or broadcast, and hashing by id keeps tiles even however many vectors are equal.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, pieces
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import one_of, one_task_per, replicate
-from reelrank.operators.ranking import nest, unnest
+from reelrank.operators.ranking import merge_lists
 from reelrank.operators.search.dense import scan_vectors
 from reelrank.operators.search.shortlists import Cut, Scan, ordered_lists
 
@@ -87,10 +87,7 @@ def search_tiles(
     entry = ", ".join(["movie_id: bigint", *(f"{name}: double" for name in ("rating", *details))])
     schema = f"id bigint, recommendations array<struct<{entry}>>"
     lists = one_task_per(both, "tile", tiles).groupBy("tile").applyInArrow(search_tile, schema)
-    if not merge:
-        return lists
-    entries = unnest(lists, ["id"], "movie_id", "score", *details)
-    return nest(entries, ["id"], "movie_id", "score", *details, k=cut.k)
+    return merge_lists(lists, "id", cut.k) if merge else lists
 
 
 def measure(*sides: DataFrame) -> list[Size]:

@@ -85,8 +85,11 @@ def approximately_nearest_movies(movies: DataFrame, k: int, recall: float, thres
 def directions(movies: DataFrame) -> DataFrame:
     """``id`` and ``features`` scaled to length 1, so that dot products are cosines. All-zero vectors are left out."""
     directed = _by_id(movies, "movie_id").where(F.exists("features", lambda value: value != 0))
-    lengths = F.array_repeat(norm("features"), F.size("features"))
-    return directed.withColumn("features", F.zip_with("features", lengths, F.try_divide))
+    # Dividing by the largest entry first keeps the squares in the norm from overflowing or vanishing.
+    for divisor in F.greatest(F.array_max("features"), -F.array_min("features")), norm("features"):
+        divisors = F.array_repeat(divisor, F.size("features"))
+        directed = directed.withColumn("features", F.zip_with("features", divisors, F.try_divide))
+    return directed
 
 
 def vector_length(vectors: DataFrame) -> int:

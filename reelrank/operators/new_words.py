@@ -3,17 +3,22 @@
 Segmentation breaks such a word into the same pieces every time. A sequence of pieces is taken for
 a word if it is *cohesive*, far more frequent than its parts would make it by chance, and *free*,
 met beside many different neighbours on both sides, which rules out fragments of longer words.
+Words have no greatest length: sequences grow for as long as any of them could still become one.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import HAN
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import spread
 from reelrank.operators.segmentation import segment
 from reelrank.sources.scratch import materialize
 
-LONGEST_WORD = 5
+# Sequences of up to this many pieces are counted in the first pass. Each further pass doubles the length.
+FIRST_PASS_PIECES = 4
 MIN_OCCURRENCES = 4
 MIN_COHESION = 0.5
 MIN_FREEDOM = 1.0
@@ -32,21 +37,27 @@ def discover(
     ``freedom`` is the lower of the entropies of its left and right neighbours. ``freq`` scales its
     occurrences to the dictionary's corpus. A text pasted under many ids counts once.
     """
+    if min_freedom <= 0:
+        raise ValueError(f"the least freedom must be positive, not {min_freedom}")
     texts = spread(reviews.select("body").distinct(), "body")
     runs = texts.select(F.explode(F.regexp_extract_all("body", F.lit(f"({HAN}+)"), 1)).alias("body"))
-    sequences = materialize(_sequence_counts(segment(runs, lexicon)).where(F.col("occurrences") >= min_occurrences))
-    all_pieces = sequences.where(F.size("pieces") == 1).select(F.sum("occurrences")).scalar()
+    runs = materialize(segment(runs, lexicon).select(F.monotonically_increasing_id().alias("run"), "words"))
+    sequences = _frequent_sequences(runs, min_occurrences)
 
     candidates = sequences.where((F.size("pieces") > 1) & (F.col("freedom") >= min_freedom))
     joints = candidates.withColumn("joint", F.explode(F.sequence(F.lit(1), F.size("pieces") - 1))).withColumns(
-        {"head": F.slice("pieces", 1, F.col("joint")), "tail": F.slice("pieces", F.col("joint") + 1, LONGEST_WORD)}
+        {"head": F.slice("pieces", 1, F.col("joint")), "tail": F.slice("pieces", F.col("joint") + 1, F.size("pieces"))}
     )
     for part in ("head", "tail"):
-        joints = joints.join(sequences.selectExpr(f"pieces AS {part}", f"double(occurrences) AS {part}_count"), part)
+        counts = sequences.selectExpr(f"pieces AS {part}", f"double(occurrences) AS {part}_count")
+        joints = joints.join(counts, part, "left")
+    # A tail that was never counted always follows the same piece, so it is as frequent as the next longer one.
+    longer_tails = F.max("tail_count").over(Window.partitionBy("pieces").orderBy("joint"))
+    joints = joints.withColumn("tail_count", F.greatest(longer_tails, "occurrences"))
     information = F.ln(F.col("occurrences") / F.col("head_count") * F.col("all_pieces") / F.col("tail_count"))
     cohesion = F.try_divide(information, F.ln(F.col("all_pieces") / F.col("occurrences")))
     scored = (
-        joints.withColumn("all_pieces", all_pieces)
+        joints.withColumn("all_pieces", runs.select(F.sum(F.size("words"))).scalar())
         .groupBy(F.array_join("pieces", "").alias("word"), "occurrences", "freedom", "all_pieces")
         .agg(F.min(cohesion).alias("cohesion"))
     )
@@ -61,20 +72,54 @@ def extend(lexicon: DataFrame, proposed: DataFrame) -> DataFrame:
     return lexicon.unionByName(proposed.select("word", "freq", F.lit(False).alias("is_stop")))
 
 
-def _sequence_counts(runs: DataFrame) -> DataFrame:
-    """Every sequence of adjacent ``pieces`` short enough for a word, with its ``occurrences`` and ``freedom``."""
-    placed = runs.select("words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("start"))
-    counts = F.sequence(F.lit(1), F.least(F.size("words") - F.col("start"), F.lit(LONGEST_WORD)))
-    sequences = placed.withColumn("count", F.explode(counts)).select(
-        F.slice("words", F.col("start") + 1, F.col("count")).alias("pieces"),
-        F.array(F.get("words", F.col("start") - 1), F.get("words", F.col("start") + F.col("count"))).alias("around"),
+def _frequent_sequences(runs: DataFrame, min_occurrences: int) -> DataFrame:
+    """The frequent short sequences, and the longer ones that start with a frequent one which is open to the left."""
+    growing = runs.withColumn("starts", F.sequence(F.lit(0), F.size("words") - 1))
+    shortest, longest, levels = 1, FIRST_PASS_PIECES, []
+    while not levels or not growing.isEmpty():
+        counts = _sequence_counts(growing, shortest, longest)
+        levels.append(materialize(counts.where(F.col("occurrences") >= min_occurrences)))
+        stems = levels[-1].where((F.size("pieces") == longest) & F.col("is_open"))
+        growing = materialize(runs.join(_starts_of(stems, growing, longest), "run"))
+        shortest, longest = longest + 1, 2 * longest
+    return reduce(DataFrame.union, levels)
+
+
+def _sequence_counts(runs: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The ``pieces`` of these lengths at the runs' ``starts``, with their ``occurrences`` and ``freedom``.
+
+    A sequence ``is_open`` unless it always follows the same piece, as then all that start with it do too.
+    """
+    placed = runs.select("words", F.explode("starts").alias("start"))
+    room = F.size("words") - F.col("start")
+    counts = F.sequence(F.lit(shortest), F.least(room, F.lit(longest)))
+    around = F.array(F.get("words", F.col("start") - 1), F.get("words", F.col("start") + F.col("count")))
+    sequences = placed.where(room >= shortest).withColumn("count", F.explode(counts)).select(
+        F.slice("words", F.col("start") + 1, F.col("count")).alias("pieces"), around.alias("around")
     )
-    short = sequences.where(F.length(F.array_join("pieces", "")) <= LONGEST_WORD)
-    contexts = short.select("pieces", F.posexplode("around").alias("side", "neighbour"))
+    contexts = sequences.select("pieces", F.posexplode("around").alias("side", "neighbour"))
     met = contexts.groupBy("pieces", "side", "neighbour").count()
     # The edge of a run counts as a different neighbour every time, so it adds nothing here.
     sameness = F.when(F.isnotnull("neighbour"), F.col("count") * F.ln("count")).otherwise(0.0)
     left, right = (F.sum(F.when(F.col("side") == side, sameness)) for side in (0, 1))
     occurrences = F.sum(F.when(F.col("side") == 0, F.col("count")))
-    freedom = F.ln(occurrences) - F.greatest(left, right) / occurrences
-    return met.groupBy("pieces").agg(occurrences.alias("occurrences"), freedom.alias("freedom"))
+    usual_left = F.max(F.when((F.col("side") == 0) & F.isnotnull("neighbour"), F.col("count")).otherwise(0))
+    return met.groupBy("pieces").agg(
+        occurrences.alias("occurrences"),
+        (F.ln(occurrences) - F.greatest(left, right) / occurrences).alias("freedom"),
+        (usual_left < occurrences).alias("is_open"),
+    )
+
+
+def _starts_of(stems: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Per ``run``, those of its ``starts`` at which one of the ``stems`` stands.
+
+    One that overlaps its own last occurrence is left out, or a character typed a thousand times would grow
+    into half a million sequences.
+    """
+    stem = F.array_join(F.slice("words", F.col("start") + 1, length), " ").alias("stem")
+    placed = runs.withColumn("start", F.explode("starts")).select("run", "start", stem)
+    found = lookup_join(placed, stems.select(F.array_join("pieces", " ").alias("stem")), "stem", "left_semi")
+    gap = F.col("start") - F.lag("start", default=-length).over(Window.partitionBy("run", "stem").orderBy("start"))
+    apart = found.withColumn("gap", gap).where(F.col("gap") >= length)
+    return apart.groupBy("run").agg(F.collect_list("start").alias("starts"))

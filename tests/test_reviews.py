@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank import tables
@@ -87,6 +88,24 @@ def test_a_learned_word_is_kept_whole_but_a_pasted_text_teaches_nothing(spark, t
     assert "阿凡达" in reviews.review_segmentation(spark, site, learn_words=True).where("review_id = 0").first().words
 
 
+def test_long_names_are_found_and_their_frequency_does_not_depend_on_the_threshold(spark, tmp_path):
+    chance = random.Random(3)
+    known = [chr(0x5000 + n) * 2 for n in range(60)]
+    names = ["阿诺德施瓦辛格", "".join(chr(0x6000 + n) for n in range(19))]
+    framed = [known[n] + name + known[n + 30] for name in names for n in range(30)]
+    bodies = ["".join([*chance.sample(known, 3), middle, *chance.sample(known, 3)]) for middle in framed]
+    site = write_site(
+        tmp_path,
+        reviews=[(n, 1, 1, 5, NOON, body) for n, body in enumerate([*bodies, "哈" * 3000])],
+        lexicon=[(word, 100, False) for word in known],
+    )
+    # Each name is 30 of 30 * (8 + 7) + 30 * (8 + 19) + 3000 pieces, in a dictionary of 6,000 occurrences.
+    for min_occurrences in (4, 20):
+        found = reviews.review_new_words(spark, site, min_occurrences).collect()
+        assert sorted(row[:3] for row in found) == sorted((name, 43, 30) for name in names)
+        assert [row.cohesion for row in found] == pytest.approx([1, 1])
+
+
 def test_sentiment_judges_held_out_reviews_by_their_text_alone(spark, site):
     scored = reviews.review_sentiment(spark, site).collect()
     held_out = [row for row in scored if row.label is not None and not row.is_train]

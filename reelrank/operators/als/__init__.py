@@ -51,14 +51,14 @@ def train(
     """Train single-precision factors on arranged ratings."""
     if rank < 1 or iterations < 1 or regularisation <= 0:
         raise ValueError("rank, iterations and regularisation must all be positive")
-    users = by_user.start(rank, regularisation, seed)
+    users = by_user.start(rank, regularisation, seed, with_features=iterations == 1)
     for iteration in range(1, iterations):
         movies = by_movie.solve(users, regularisation)
         if iteration % CHECKPOINT_INTERVAL == 0:
             movies = checkpoint(movies)
-        users = by_user.solve(movies, regularisation)
+        users = by_user.solve(movies, regularisation, with_features=iteration == iterations - 1)
     users = checkpoint(users)
-    movies = checkpoint(by_movie.solve(users, regularisation))
+    movies = checkpoint(by_movie.solve(users, regularisation, with_features=True))
     return FactorModel(_published(users, "user_id"), _published(movies, "movie_id"))
 
 

@@ -11,6 +11,7 @@ from reelrank.functions.ratings import is_usable
 from reelrank.operators import als
 from reelrank.operators.als import DEFAULT_ITERATIONS, DEFAULT_REGULARISATION
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.models import store_vectors
 from reelrank.sources.scratch import checkpoint
 from reelrank.sources.warehouse import Warehouse
 
@@ -29,7 +30,8 @@ def als_warm_start(
     """Improve the stored movie vectors on the ratings, store UserVector and MovieVector, and report each iteration.
 
     After every iteration the movie vectors and the report so far are published together as
-    TrainingVector. A later run with the same ratings and settings goes on from there; any other starts afresh.
+    TrainingVector. A later run with the same ratings, starting vectors and settings goes on from there; any
+    other starts afresh. The stored movie vectors are replaced last, so that holds in a single warehouse too.
     """
     if iterations < 1 or regularisation <= 0:
         raise ValueError("iterations and regularisation must both be positive")
@@ -37,7 +39,8 @@ def als_warm_start(
     ratings = als.ratings_of(inputs.ratings.where(is_usable()), inputs.movie_vectors)
     digest = F.sum(F.hash("user_id", "movie_id", "rating").cast("decimal(10,0)"))
     count, squares, ratings_digest = ratings.agg(F.count("*"), F.sum(F.pow("rating", 2)), digest).first()
-    training = f"{count}:{ratings_digest}:{iterations}:{regularisation}"
+    (start_digest,) = inputs.movie_vectors.agg(F.bit_xor(F.xxhash64("movie_id", "features"))).first()
+    training = f"{count}:{ratings_digest}:{start_digest}:{iterations}:{regularisation}"
     marks = warehouse.version(tables.TRAINING_VECTOR).marks
     report = marks["report"] if marks.get("training") == training else []
 
@@ -49,15 +52,15 @@ def als_warm_start(
             # The users follow from the movies, so only the last iteration has to keep them.
             is_last = iteration == iterations
             users = checkpoint(users) if is_last else users
-            movies = checkpoint(by_movie.solve(users, regularisation))
+            movies = checkpoint(by_movie.solve(users, regularisation, "double", with_features=True))
             kept = _labelled(movies, "movie").union(_labelled(users, "user")) if is_last else _labelled(movies, "movie")
             report.append({"iteration": iteration, **_errors(movies, count, squares, regularisation)})
             warehouse.replace(tables.TRAINING_VECTOR, kept, {"training": training, "report": report})
-            users = by_user.solve(movies, regularisation)
+            users = by_user.solve(movies, regularisation, "double", with_features=iteration == iterations - 1)
 
     trained = _stored(warehouse, "movie")
     all_movies = trained.union(inputs.movie_vectors.join(trained, "movie_id", "left_anti"))
-    warehouse.replace_all({tables.USER_VECTOR: _stored(warehouse, "user"), tables.MOVIE_VECTOR: all_movies})
+    store_vectors(warehouse, _stored(warehouse, "user"), all_movies)
     return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
 
 

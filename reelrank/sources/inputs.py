@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import tables
+from reelrank.sources.models import require_one_model
 from reelrank.sources.warehouse import Warehouse
 from reelrank.tables import Table
 
@@ -67,6 +68,8 @@ class Inputs:
 
     @cached_property
     def user_vectors(self) -> DataFrame:
+        """The users' vectors, which are refused unless they are of the same model as the movies'."""
+        require_one_model(self._stored)
         return self.read(tables.USER_VECTOR)
 
     @cached_property

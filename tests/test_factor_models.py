@@ -6,6 +6,7 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Window
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from reelrank import limits, tables
 from reelrank.functions.scores import rmse
 from reelrank.operators import als
+from reelrank.operators.als import least_squares
 from reelrank.operators.evaluation import holdout, prediction_error
 from reelrank.operators.matrix import random_split
 from reelrank.plans import collaborative, evaluation, retraining, scoring
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.models import MixedModels
 from reelrank.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of
@@ -60,6 +63,41 @@ def test_warm_start_resumes_after_a_stop_with_the_same_result(spark, odd_site, t
     assert scoring.vector_user_recs(spark, target).count() > 0
 
 
+def test_warm_start_from_other_vectors_into_a_used_target_equals_a_fresh_run(spark, odd_site, tmp_path, target):
+    retraining.als_warm_start(spark, odd_site, target, iterations=1)
+    halved = [(movie, [value / 2 for value in vector]) for movie, vector in read_rows(odd_site, "movie_vectors")]
+    other = write_site(tmp_path / "other", ratings=read_rows(odd_site, "ratings"), movie_vectors=halved)
+    report, _, _ = brute_force.alternate(*stored_start(other), iterations=1)
+    assert_same_rows(rows_of(retraining.als_warm_start(spark, other, target, iterations=1)), report)
+
+
+def test_halves_of_two_models_are_refused_until_the_stopped_job_has_finished(spark, odd_site, tmp_path):
+    site = write_site(tmp_path, **{name: read_rows(odd_site, name) for name in ("ratings", "movie_vectors")})
+    with stopped_before_publishing("MovieVector"):
+        retraining.als_warm_start(spark, site, site, iterations=1)
+    with pytest.raises(MixedModels):
+        scoring.vector_user_recs(spark, site)
+    report, _, _ = brute_force.alternate(*stored_start(site), iterations=1)
+    assert_same_rows(rows_of(retraining.als_warm_start(spark, site, site, iterations=1)), report)
+    assert Warehouse(spark, site).version(tables.TRAINING_VECTOR).number == 1
+    assert scoring.vector_user_recs(spark, site).count() > 0
+
+
+def test_every_id_starts_from_a_vector_of_its_own():
+    ids = np.concatenate([np.arange(1, 100_000), np.arange(-500, 0) * 65_521, np.arange(1, 500) << 40])
+    _, vectors = least_squares.seeded_partners(pa.table({"partners": [ids]}), rank=4, seed=1)
+    assert len(np.unique(vectors, axis=0)) == len(ids)
+
+
+def test_user_lists_are_full_and_hold_movies_that_the_users_rate_highly(spark, site):
+    ratings = pd.DataFrame(usable_ratings(site), columns=["user_id", "movie_id", "rating"])
+    listed = collaborative.als_user_recs(spark, site).toArrow().to_pandas()
+    assert (listed.pos == 20).sum() >= 0.95 * ratings.user_id.nunique()
+    rated = listed.merge(ratings)
+    assert rated.rating.mean() > ratings.rating.mean() + 0.5
+    assert np.sqrt(np.mean((rated.rating - rated.score) ** 2)) < 0.7 * ratings.rating.std()
+
+
 def test_ids_spread_over_blocks_get_the_same_vectors(spark, odd_site, tight_limits):
     report, _, _ = brute_force.alternate(*stored_start(odd_site), iterations=2)
     by_user, by_movie = als.arrange(Inputs(spark, odd_site).ratings, 8 * 32)

@@ -14,6 +14,11 @@ class Folder:
         self._path_class = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.uri).getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._fs.makeQualified(self._path_class(self.uri)).depth()
+
     def child(self, *parts: str) -> str:
         return "/".join((self.uri, *parts))
 

@@ -130,9 +130,15 @@ class Warehouse:
 
     def retired_folders(self, table: Table) -> list[str]:
         """Data folders that the newest version does not use, for the site's retention policy to reclaim."""
+        return [self.folder.child(table.name, "data", name) for name in self._retired(table)]
+
+    def retired_bytes(self, table: Table) -> int:
+        """The space that those folders take."""
+        return sum(self._sizes(table, self._retired(table)))
+
+    def _retired(self, table: Table) -> list[str]:
         version = self.version(table)
-        unused = set(self.folder.names(f"{table.name}/data/*")) - {*version.base, *version.changes}
-        return [self.folder.child(table.name, "data", name) for name in sorted(unused)]
+        return sorted(set(self.folder.names(f"{table.name}/data/*")) - {*version.base, *version.changes})
 
     def _publish(self, table: Table, version: Version, marks: Marks | None) -> None:
         version.number += 1

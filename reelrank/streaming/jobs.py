@@ -27,9 +27,10 @@ def stream_ratings_ingest(
 ) -> DataFrame:
     """Append the complete records of arriving CSV files to Rating, and the others, as written, to RecordQuarantine."""
     warehouse, kind = Warehouse(spark, target), delivery.RATINGS
-    text = file_stream(spark).schema(kind.file_schema).options(**delivery.FILE_OPTIONS).csv(inbox)
+    lines = file_stream(spark).schema(kind.file_schema).options(**delivery.WHOLE_LINES).csv(inbox)
+    text = delivery.with_text_fields(lines.select("*", "_metadata.file_path").toDF("line", "file_name"), kind)
     typed = F.struct(*(value.alias(name) for name, value in delivery.typed_fields(kind).items()))
-    records = text.select("*", "_metadata.file_path").toDF(*kind.table.columns, "file_name").withColumn("typed", typed)
+    records = text.withColumn("typed", typed)
     is_complete = F.expr(" AND ".join(f"typed.{name} IS NOT NULL" for name in kind.table.columns))
 
     def write(batch: Batch) -> None:

@@ -88,6 +88,9 @@ PAGE_REQUEST = Table("PageRequest", "request_id bigint, user_id bigint, movie_id
 MOVIE_LINE = Table("MovieLine", _LINE)
 RATING_LINE = Table("RatingLine", _LINE)
 TAG_LINE = Table("TagLine", _LINE)
+ACCEPTED_MOVIE = Table("AcceptedMovie", MOVIE.ddl)
+ACCEPTED_RATING = Table("AcceptedRating", RATING.ddl)
+ACCEPTED_TAG = Table("AcceptedTag", TAG.ddl)
 LINE_QUARANTINE = Table("LineQuarantine", f"kind string, {_LINE}, reason string")
 RECORD_QUARANTINE = Table(
     "RecordQuarantine", "file_name string, user_id string, movie_id string, rating string, ts string"

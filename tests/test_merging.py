@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from reelrank import tables
-from reelrank.plans import merging, merging_sql
+from reelrank.plans import loading, merging, merging_sql
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, duckdb_over, rows_of
-from tests.sites import as_lines, stopped_before_publishing, write_site
+from tests.sites import as_lines, stopped_before_publishing, write_csv, write_site
 
 JANUARY, FEBRUARY = 0, 31 * 86_400
 
@@ -44,6 +44,15 @@ def test_files_count_once_each_and_the_history_is_read_only_at_first(spark, tmp_
     assert offer("same name, other content", [], a=["1,7,,0"]) == [(7, 4, 3.0, "Seven", 3)]
 
 
+def test_a_file_sent_again_in_another_folder_counts_once(spark, tmp_path):
+    site = write_site(tmp_path / "site", movies=[(7, "Seven", "")], ratings=[(1, 7, 1.0, 0)])
+    for day in ("monday", "a week/later"):
+        write_csv(tmp_path / day / "ratings" / "a+b 5%.csv", ["2,7,5,0"])
+        assert rows_of(loading.land_delivery(spark, str(tmp_path / day), site)) == [("ratings/a+b 5%.csv", 2)]
+        assert rows_of(merging.top_hot_movies_incremental(spark, site, site)) == [(7, 2, 3.0, "Seven", 1)]
+        assert rows_of(merging.hot_movies_month_backfill(spark, site, site)) == [(7, 197001, 2, True)]
+
+
 def test_backfill_writes_only_the_touched_months(spark, tmp_path, target):
     ratings = [(1, 7, 3.0, JANUARY), (1, 7, 3.0, FEBRUARY), (1, 8, 3.0, FEBRUARY)]
     site = write_site(tmp_path, ratings=ratings, ratings_csv=as_lines(late=[f"2,7,4,{FEBRUARY}"]))

@@ -29,6 +29,10 @@ STREAM_SETTINGS = {
 }
 
 
+class ForeignTable(RuntimeError):
+    """A stream, which knows only the files of its inbox, would overwrite what another job has stored."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch of a ``stream``. Its writes do nothing to a table that has them already."""
@@ -50,13 +54,20 @@ class Batch:
             self.warehouse.append(table, rows, self.marks)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
+        self._require_own(table)
         if self.is_new_for(table):
             self.warehouse.upsert(table, rows, self.marks)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        self._require_own(table)
         if self.is_new_for(table):
             self.warehouse.replace(table, rows, self.marks)
 
+    def _require_own(self, table: Table) -> None:
+        version = self.warehouse.version(table)
+        if version.number and self.stream not in version.marks:
+            raise ForeignTable(f"another job wrote {table.name} in {self.warehouse.root}; choose another target")
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files whose batches stay bounded however large the backlog is."""

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from reelrank import limits, tables
-from reelrank.plans import statistics_sql
+from reelrank.plans import statistics, statistics_sql
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming import jobs
 from tests import brute_force
@@ -127,5 +128,13 @@ def test_ingest_does_not_double_a_batch_that_reached_only_one_table(spark, tmp_p
     ]
 
 
+def test_a_stream_refuses_to_overwrite_the_totals_of_a_batch_job(spark, odd_site, tmp_path, target):
+    before = rows_of(statistics.top_hot_movies(spark, odd_site, target))
+    write_table(tmp_path / "inbox" / "0.parquet", "ratings", [(1, 7, 5.0, 0)])
+    with pytest.raises(StreamingQueryException, match="another job wrote TopHotMovie"):
+        jobs.stream_top_hot_movies(spark, str(tmp_path / "inbox"), odd_site, target)
+    assert rows_of(Warehouse(spark, target).read(tables.TOP_HOT_MOVIE)) == before
+
+
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
     assert jobs.stream_trending_movies(spark, str(tmp_path)).count() == 0

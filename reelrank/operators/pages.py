@@ -81,12 +81,19 @@ def lists_for_everyone(
 
 
 def _rating_summary(ratings: DataFrame) -> DataFrame:
-    """Count, mean and exact median, from each movie's histogram of rating values rather than from its rows."""
+    """Count, mean and exact median, from each movie's histogram of rating values rather than from its rows.
+
+    The histograms are cut into ranges of equal size, so a movie with very many different values spans several
+    tasks. Only one sum per movie and range is brought together, to find where each range starts.
+    """
     histogram = ratings.groupBy("movie_id", "rating").agg(F.count("*").alias("rows"), F.count("rating").alias("rated"))
-    movie = Window.partitionBy("movie_id")
-    placed = histogram.withColumns(
-        {"through": F.sum("rated").over(movie.orderBy("rating")), "half": F.sum("rated").over(movie) / 2}
-    )
+    ranged = materialize(histogram.repartitionByRange("movie_id", "rating").withColumn("part", F.spark_partition_id()))
+    movie, stretch = Window.partitionBy("movie_id"), ["movie_id", "part"]
+    sums = ranged.groupBy(stretch).agg(F.sum("rated").alias("own"))
+    before = F.sum("own").over(movie.orderBy("part")) - F.col("own")
+    starts = sums.select(*stretch, before.alias("before"), (F.sum("own").over(movie) / 2).alias("half"))
+    within = F.sum("rated").over(Window.partitionBy(stretch).orderBy("rating"))
+    placed = ranged.join(starts, stretch).withColumn("through", F.col("before") + within)
     lower_middle = F.min(F.when(F.col("through") >= F.col("half"), F.col("rating")))
     upper_middle = F.min(F.when(F.col("through") > F.col("half"), F.col("rating")))
     return placed.groupBy("movie_id").agg(

@@ -15,6 +15,7 @@ from reelrank.functions.genres import CHART_GENRES, genre_names, genres_containi
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import spread
 from reelrank.operators.ranking import best_first, most_first, nest, number_rows, top_k
+from reelrank.sources.scratch import materialize
 
 # The places in a chart, and the number of ratings that a movie must exceed to enter the overall one.
 CHART_LENGTH = 50
@@ -117,13 +118,16 @@ def rating_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """How often each rating value is given in each genre, and overall under a null genre."""
     given = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id", "rating").count()
     groups = F.array_append(F.coalesce("names", F.array()), F.lit(None).cast("string"))
-    counts = (
-        given.join(movie_genres(movies), "movie_id", "left")
+    counts = materialize(
+        lookup_join(given, movie_genres(movies), "movie_id", "left", keys_from=ratings)
         .withColumn("genre", F.explode(groups))
         .groupBy("genre", "rating")
         .agg(F.sum("count").alias("count"))
     )
-    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("genre")))
+    # No genre contains the separator, so that can stand for the null genre in the join.
+    counts = counts.withColumn("group", F.coalesce("genre", F.lit("|")))
+    totalled = lookup_join(counts, counts.groupBy("group").agg(F.sum("count").alias("total")), "group")
+    return totalled.select("genre", "rating", "count", (F.col("count") / F.col("total")).alias("share"))
 
 
 def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:

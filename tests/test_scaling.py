@@ -1,5 +1,9 @@
 """What keeps the jobs balanced on a cluster: salted joins, distributed numbering and the shape of the plans."""
 
+import random
+from statistics import median
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from reelrank.operators.joins import hot_keys, lookup_join
 from reelrank.operators.ranking import number_rows
 from reelrank.plans import content, evaluation, pages, scoring, statistics
 from tests.comparison import rows_of
-from tests.sites import settings
+from tests.sites import settings, write_site
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -53,6 +57,16 @@ def test_hot_keys_are_found_and_sized_in_a_sample(spark):
     assert hot_keys(rows, "key", limit=20_000) == {7: pytest.approx(200_000, rel=0.1)}
 
 
+def test_the_median_of_a_movie_with_continuous_ratings_is_exact_across_tasks(spark, tmp_path):
+    chance = random.Random(0)
+    given = {7: [chance.random() for _ in range(3000)], 1: [2.0, 2.0, 5.0], 9: [chance.random() for _ in range(501)]}
+    ratings = [(1, movie, rating, 0) for movie, own in given.items() for rating in [*own, None]]
+    site = write_site(tmp_path, movies=[(movie, "", "") for movie in given], ratings=ratings)
+    with settings(spark, UNMERGED):
+        found = pages.movie_pages(spark, site).collect()
+    assert {row.movie_id: row.median for row in found} == {movie: median(own) for movie, own in given.items()}
+
+
 def test_numbering_runs_through_many_partitions(spark):
     with settings(spark, UNMERGED):
         numbered = number_rows(spark.range(1000, numPartitions=5), [F.desc("id")], "place", start=1)
@@ -83,5 +97,12 @@ def test_a_chosen_year_is_filtered_in_the_scan(spark, small_site, plan_of):
     ],
 )
 def test_large_tables_are_neither_crossed_nor_broadcast(spark, odd_site, tight_limits, plan_of, job):
-    plan = plan_of(job(spark, odd_site))
-    assert not any(operator in plan for operator in ("Cartesian", "Broadcast", "BatchEvalPython"))
+    stages, frame = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda rows: stages.append(plan_of(rows)) or action(rows)
+
+    stored = {"write": property(recording(frame.write.fget)), "checkpoint": recording(frame.checkpoint)}
+    with mock.patch.multiple(frame, **stored):
+        stages.append(plan_of(job(spark, odd_site)))
+    assert not any(operator in plan for plan in stages for operator in ("Cartesian", "Broadcast", "BatchEvalPython"))

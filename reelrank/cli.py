@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -74,18 +75,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, then write and show its result as asked."""
+    """Run the job that ``arguments`` name, write and show its result as asked, and log how long that took."""
     options = vars(build_parser().parse_args(arguments))
     name, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     spark = build_session(f"reelrank {name}", dict(options.pop("conf")))
+    start = time.perf_counter()
     result = jobs()[name](spark, **options)
     if output:
         result.write.parquet(output)
         result = spark.read.parquet(output)
     if show:
         result.show(show, truncate=80)
+    logging.getLogger(__name__).info("%s took %.1f s", name, time.perf_counter() - start)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -27,8 +27,13 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The settings affect speed only: the jobs give the same results in any session."""
-    conf = SparkConf().setAppName(name).setAll(list({**SESSION_DEFAULTS, **(overrides or {})}.items()))
+    """Start a session. The defaults affect speed only, and yield to ``overrides`` and to ``spark-submit``."""
+    given = SparkConf().setAll(list((overrides or {}).items()))
+    # What was submitted is known only to the JVM, and only a SparkConf made after its start reads from there.
+    SparkContext._ensure_initialized(conf=given)
+    conf = SparkConf().setAppName(name).setAll(given.getAll())
+    for key, value in SESSION_DEFAULTS.items():
+        conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from reelrank.operators import vectors
-from reelrank.operators.evaluation import list_quality
+from reelrank.operators.evaluation import holdout, list_quality
+from reelrank.operators.recommenders import RECOMMENDERS
 from reelrank.plans.evaluation import recommender_comparison
+from reelrank.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, rows_of
 from tests.sites import usable_ratings
 
@@ -60,6 +62,13 @@ def test_all_recommenders_are_judged_on_the_same_favourites(spark, odd_site):
     judged = {row[0]: row[1:] for row in rows_of(recommender_comparison(spark, odd_site, k=5))}
     assert judged.keys() == {"popular", "content", "als", "svd"}
     assert_same_rows([judged["popular"]], [expected_quality(lists, favourites, 5)])
+    inputs = Inputs(spark, odd_site)
+    for name in ("content", "als", "svd"):
+        lists = defaultdict(list)
+        for user, _, movie, _ in sorted(RECOMMENDERS[name](holdout(inputs.ratings)[0], inputs.movies, 5).collect()):
+            assert movie not in seen[user]
+            lists[user].append(movie)
+        assert_same_rows([judged[name]], [expected_quality(lists, favourites, 5)])
     for users, hit_rate, *others, _ in judged.values():
         assert users == len(favourites) and all(0 < measure <= hit_rate <= 1 for measure in others)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import UTC, datetime
 
 from reelrank.operators.matrix import random_split
 from reelrank.plans.evaluation import ratings_split
@@ -10,10 +11,14 @@ from tests.comparison import rows_of
 from tests.sites import read_rows
 
 
+def year_of(row: tuple) -> int | None:
+    return None if row[3] is None else datetime.fromtimestamp(row[3], UTC).year
+
+
 def assert_whole_and_fair(split: list[tuple], site: str) -> None:
     usable = [row for row in read_rows(site, "ratings") if None not in row[:3]]
     assert Counter(row[:4] for row in split) == Counter(usable)
-    for group_of in (lambda row: (), lambda row: row[1], lambda row: row[2], lambda row: row[:4]):
+    for group_of in (lambda row: (), lambda row: row[1], lambda row: row[2], lambda row: row[:4], year_of):
         training = Counter(group_of(row) for row in split if row[4] == "train")
         for group, size in Counter(map(group_of, split)).items():
             assert size < 400 or abs(training[group] - 0.7 * size) <= 2.5 * math.sqrt(size)

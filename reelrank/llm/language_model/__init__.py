@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from reelrank.limits import BROADCAST_BYTES
 from reelrank.llm.language_model.network import Network, Shape, Trainer
 from reelrank.llm.language_model.vocabulary import SMOOTHING, Symbols, Tokens, choose_symbols, count_tokens
-from reelrank.llm.sums import sum_over_tasks
 from reelrank.llm.words import text_function, text_portions
 from reelrank.operators.arrays import numbers
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.sums import sum_over_tasks
 from reelrank.sources.scratch import materialize
 
 # Where the documents are cut into the shares that are learnt from between two averagings. The first are small,

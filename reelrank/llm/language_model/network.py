@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelrank.llm.sums import sum_by_label
 from reelrank.operators.arrays import groups
+from reelrank.operators.sums import sum_by_label
 
 # Each outcome is contrasted with those of the other positions in a tile of this size.
 TILE = 16

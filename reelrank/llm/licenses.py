@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reelrank.limits import BROADCAST_BYTES
 from reelrank.llm.license_notices import NOTICES
-from reelrank.llm.words import GOLDEN_RATIO, Words, offsets_of, plain_words, scramble, text_function
-from reelrank.operators.arrays import owners, ranges
+from reelrank.llm.words import Words, offsets_of, plain_words, text_function
+from reelrank.operators.arrays import GOLDEN_RATIO, owners, ranges, scramble
 
 SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8

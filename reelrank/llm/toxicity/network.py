@@ -7,7 +7,7 @@ Arrays over time have the axes step, direction, unit and window, so that both di
 
 import numpy as np
 
-from reelrank.llm.sums import sum_by_label
+from reelrank.operators.sums import sum_by_label
 
 EMBEDDING = 6
 UNITS = 12

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelrank.operators.arrays import numbers, ranges, run_offsets
+from reelrank.operators.arrays import GOLDEN_RATIO, numbers, ranges, run_offsets, scramble
 
 # Text that a task works on at once. A longer text is a portion of its own and is never cut.
 PORTION_BYTES = 1 << 20
@@ -21,7 +21,6 @@ LETTER_OR_DIGIT = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in rang
 LATIN_SIGNS = 0xC2
 WIDE_PUNCTUATION = (0xE280, 0xE281, 0xE380)
 
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -88,13 +87,6 @@ def plain_words(texts: pa.Array) -> Words:
     return _words(data, text_starts, inside)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one mix of unsigned 64-bit numbers."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by the end of the last."""
     return np.append(0, np.cumsum(lengths, dtype=np.int64))

@@ -16,6 +16,7 @@ from reelrank.llm.corpus import measured_join
 from reelrank.llm.tokenizer import Tokenizer
 from reelrank.llm.words import text_function
 from reelrank.operators.joins import lookup_join
+from reelrank.operators.partitioning import replicate
 from reelrank.sources.scratch import materialize
 
 MAX_LENGTH = 2048
@@ -39,7 +40,7 @@ def plan_batches(
     A sequence is the ``n_tokens`` tokens from ``token_start`` of the document with ``doc_id`` and
     ``text_hash``. It is row ``position`` of batch ``batch_id``, padded to ``padded_length``, the boundary of
     its ``bucket``. A batch with its padding holds ``token_budget`` tokens at most, and only the last of a
-    bucket has room for another row. Within a bucket the order is random.
+    bucket has room for another row. The order within a bucket is random, by the rows and ``seed`` alone.
 
     A text longer than ``max_length`` becomes several sequences, and a null or empty one a sequence without
     tokens. Null ids and repeated rows are packed like all others, other columns are ignored, and an empty
@@ -48,7 +49,10 @@ def plan_batches(
     if token_budget < max_length:
         raise ValueError("the token budget must hold a sequence of the maximum length")
     count = text_function(lambda texts: pc.list_value_length(tokenizer.encode(texts)), "int", ENCODED_AT_ONCE)
-    counted = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), count("text").alias("tokens")))
+    counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), count("text").alias("tokens"))
+    counted = materialize(counted.groupBy(counted.columns).agg(F.count("*").alias("copies")))
+    # Numbering the copies of a repeated row lets them go different ways, and the same ways in every run.
+    counted = replicate(counted, "copy", counted.agg(F.max("copies")).first()[0] or 1, "text_hash", F.col("copies"))
     starts = F.sequence(F.lit(0), F.greatest(F.col("tokens") - 1, F.lit(0)), F.lit(max_length))
     sequences = counted.withColumn("token_start", F.explode(starts))
     sequences = sequences.withColumn("n_tokens", F.least(F.col("tokens") - F.col("token_start"), F.lit(max_length)))
@@ -63,7 +67,7 @@ def plan_batches(
 
     bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("n_tokens")))
     lots = max(FEWEST_LOTS, pieces(histogram.sum(), KEY_ROWS.of(docs.sparkSession)))
-    numbered = _numbered_in_buckets(sequences.drop("tokens").withColumn("bucket", bucket), lots, seed)
+    numbered = _numbered_in_buckets(sequences.withColumn("bucket", bucket), lots, seed)
     capacity = F.lit(per_batch)[F.col("bucket")]
     return numbered.select(
         "doc_id",
@@ -115,12 +119,11 @@ def optimal_boundaries(histogram: Sequence[int], buckets: int) -> list[int]:
 
 def _numbered_in_buckets(sequences: DataFrame, lots: int, seed: int) -> DataFrame:
     """Add ``number``, from 0 without gaps in each bucket. A task sorts random lots of a bucket, never all of it."""
-    # Stored at once, because the row number that parts identical rows is not the same in every run.
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text_hash", "token_start", F.monotonically_increasing_id())
-    drawn = materialize(sequences.withColumn("draw", draw))
+    identity = ("doc_id", "text_hash", "copy", "token_start")
+    drawn = sequences.withColumn("draw", F.xxhash64(F.lit(seed), *identity))
     drawn = drawn.withColumn("lot", F.col("bucket").cast("long") * lots + F.pmod("draw", F.lit(lots)))
     sizes = drawn.groupBy("bucket", "lot").agg(F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.partitionBy("bucket").orderBy("lot")) - F.col("rows")
     placed = measured_join(drawn, sizes.select("lot", before.alias("before")), "lot")
-    in_lot = F.row_number().over(Window.partitionBy("lot").orderBy("draw")) - 1
+    in_lot = F.row_number().over(Window.partitionBy("lot").orderBy("draw", *identity)) - 1
     return placed.withColumn("number", F.col("before") + in_lot)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from reelrank.llm import queries
 from reelrank.llm.packing import fill_batches, optimal_boundaries, plan_batches
 from reelrank.llm.tokenizer import Tokenizer
-from tests.llm.texts import documents, odd_documents, prose, read_corpus, write_corpus
+from tests.llm.texts import bag, documents, odd_documents, prose, read_corpus, write_corpus
 
 
 @pytest.fixture
@@ -58,6 +58,7 @@ def test_odd_documents_come_back_from_their_batches(spark, tokenizer, any_limits
     docs = documents(spark, rows)
     plan = plan_batches(docs, tokenizer, max_length=500, buckets=3, token_budget=2000)
     assert_full_batches(plan.collect(), 2000)
+    assert bag(plan_batches(docs.repartition(5), tokenizer, max_length=500, buckets=3, token_budget=2000)) == bag(plan)
     found = Counter()
     for batch in fill_batches(plan, docs, tokenizer, padding_token=-1).collect():
         assert len(set(map(len, batch.tokens))) == 1

@@ -35,12 +35,13 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Of each component of :func:`near_duplicates`, one row with the smallest id, with all its columns."""
-    leaders = _with_leaders(docs, shingle_words, radius, TREE_NODES).where(F.col("identity") == F.col("leader"))
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-    kept = measured_join(rows, leaders.groupBy("identity").count(), "identity")
-    # Only a row that is there several times has to be shuffled for one copy to remain.
-    once = kept.where(F.col("count") > 1).dropDuplicates(["identity"])
-    return kept.where(F.col("count") == 1).unionByName(once).select("row.*")
+    judged = _with_leaders(docs, shingle_words, radius, TREE_NODES)
+    leads = (F.col("identity") == F.col("leader")).alias("leads")
+    counted = judged.groupBy(F.col("identity").cast("string").alias("key"), leads).count()
+    rows = docs.select(_identity().cast("string").alias("key"), F.struct("*").alias("row"))
+    marked = measured_join(rows, counted.where("count > 1 OR NOT leads"), "key", "left", F.length("key"))
+    # Only a leader that is there several times has to be shuffled for one copy to remain.
+    return marked.where("leads IS NULL").unionByName(marked.where("leads").dropDuplicates(["key"])).select("row.*")
 
 
 def _identity() -> Column:

@@ -27,8 +27,13 @@ def published(uri: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        system.delete_file(draft)
+        raise
     system.move(draft, path)
 
 

@@ -74,7 +74,7 @@ def test_foreign_archives_become_one_member_per_record(spark, tmp_path):
     report = normalise_archives(list_archives(spark, str(source)), str(target)).collect()
     assert {Path(row.source).name for row in report if row.error} == {"cut.warc.gz", "short.warc.gz", "plain.warc.gz"}
     assert [row.records for row in report if not row.error] == [3, 3]
-    assert len(archives := list(target.glob("*.warc.gz"))) == 2
+    assert len(archives := list(target.glob("*.warc.gz"))) == 2 and len(list(target.iterdir())) == 4
     for archive in archives:
         content, index = archive.read_bytes(), Path(f"{archive}{INDEX_SUFFIX}").read_text().splitlines()
         members = [content[entry["offset"] :][: entry["length"]] for entry in map(json.loads, index)]

@@ -22,6 +22,7 @@ from reelrank.plans import (
     reviews,
     scoring,
     statistics,
+    updating,
     views,
 )
 from reelrank.session import build_session
@@ -31,6 +32,7 @@ JOB_MODULES = (
     loading,
     merging,
     rebuild,
+    updating,
     statistics,
     content,
     collaborative,

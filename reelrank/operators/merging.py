@@ -1,9 +1,10 @@
-"""What a delivery changes in the catalogue and in the users' current ratings."""
+"""What a delivery changes in the catalogue, in the ratings and tags, and in the statistics."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import is_usable, newest_rating
+from reelrank.functions.scores import score_key
 
 
 def delivered_movies(records: DataFrame) -> DataFrame:
@@ -33,5 +34,24 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return _with_outcome(compared.where(F.isnull("before") | (F.struct("ts", "rating") > F.col("before"))))
 
 
+def unseen_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each different delivered row that no stored row equals, where null equals null.
+
+    The stored rows are first reduced to those that were delivered, which needs no shuffle if the delivery is small.
+    """
+    equal = [stored[name].eqNullSafe(delivered[name]) for name in stored.columns]
+    return delivered.subtract(stored.join(delivered, equal, "left_semi").distinct())
+
+
+def changed_statistics(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of a statistics table that it did not have before. Means are compared to nine decimals."""
+    keys = {
+        "avg": score_key("avg"),
+        "recommendations": F.transform("recommendations", lambda e: e.withField("rating", score_key(e["rating"]))),
+    }
+    keys = {name: key for name, key in keys.items() if name in after.columns}
+    return after.withColumns(keys).subtract(before.withColumns(keys))
+
+
 def _with_outcome(changes: DataFrame) -> DataFrame:
     return changes.withColumn("outcome", F.when(F.isnull("before"), "inserted").otherwise("updated")).drop("before")

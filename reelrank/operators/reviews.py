@@ -10,6 +10,7 @@ from reelrank.operators.partitioning import spread
 from reelrank.operators.quality import first_fault
 from reelrank.operators.ranking import most_first, top_k
 from reelrank.operators.segmentation import segment
+from reelrank.sources.scratch import materialize
 
 CLOUD_WORDS = 50
 
@@ -54,3 +55,28 @@ def word_clouds(reviews: DataFrame, lexicon: DataFrame, k: int = CLOUD_WORDS) ->
     shown = lookup_join(words, lexicon.where("is_stop").select("word"), "word", "left_anti")
     ranked = top_k(shown.groupBy("movie_id", "word").count(), ["movie_id"], most_first(tie="word"), k)
     return ranked.select("movie_id", "pos", "word", "count")
+
+
+def telling_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``review_id``, ``movie_id``, ``stars`` and, in their order, the ``words`` of each review but the stop words."""
+    kept = ["review_id", "movie_id", "stars"]
+    segmented = materialize(segment(each_once(reviews, *kept[1:], "body"), lexicon).drop("body"))
+    words = segmented.select("review_id", F.posexplode("words").alias("place", "word"))
+    shown = lookup_join(words, lexicon.where("is_stop").select("word"), "word", "left_anti").groupBy("review_id")
+    ordered = shown.agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+    return segmented.select(kept).join(ordered, "review_id", "left").withColumn("words", F.coalesce("words", F.array()))
+
+
+def clouds_by_side(judged: DataFrame, k: int = CLOUD_WORDS) -> DataFrame:
+    """Per ``movie_id`` and ``side``, totals of the reviews' ``words`` and ``sentiment``, and the ``k`` top words."""
+    group = ["movie_id", "side"]
+    totals = judged.groupBy(group).agg(
+        F.count("*").alias("review_count"),
+        F.sum(F.size("words")).alias("word_count"),
+        F.avg("sentiment").alias("mean_sentiment"),
+    )
+    counts = judged.select(*group, F.explode("words").alias("word")).groupBy(*group, "word").count()
+    cloud = F.sort_array(F.collect_list(F.struct("pos", "word", "count"))).alias("cloud")
+    clouds = top_k(counts, group, most_first(tie="word"), k).groupBy(group).agg(cloud)
+    lists = (F.coalesce(F.col("cloud")[name], F.array()).alias(f"cloud_{name}s") for name in ("word", "count"))
+    return totals.join(clouds, group, "left").select(*totals.columns, *lists)

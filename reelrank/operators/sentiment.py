@@ -23,11 +23,14 @@ def score_reviews(reviews: DataFrame, may_train: Column | None = None) -> DataFr
     The model learns from the labelled reviews for which ``may_train`` holds, by default from all.
     """
     texts = each_once(reviews.where(F.col("body").isNotNull()), "movie_id", "stars", "body")
+    return score_terms(texts.withColumn("terms", bigram_terms("body")).drop("body"), may_train)
+
+
+def score_terms(texts: DataFrame, may_train: Column | None = None) -> DataFrame:
+    """Like :func:`score_reviews`, for different rows that have ``stars`` and, in place of a body, their ``terms``."""
     label = sentiment_label("stars")
     is_train = label.isNotNull() if may_train is None else label.isNotNull() & may_train
-    documents = materialize(
-        texts.withColumns({"label": label, "is_train": is_train, "terms": bigram_terms("body")}).drop("body")
-    )
+    documents = materialize(texts.withColumns({"label": label, "is_train": is_train}))
     training = documents.where("is_train")
     prior = training.select(F.ln((F.count_if(F.col("label") == 1) + 1) / (F.count_if(F.col("label") == 0) + 1)))
 

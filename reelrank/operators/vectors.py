@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import dot, norm
+from reelrank.functions.ratings import LIKED_STARS
+from reelrank.functions.scores import dot, norm, score_key
 from reelrank.limits import BROADCAST_BYTES
 from reelrank.operators.arrays import matrix, numbers
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.partitioning import is_broadcast_by_spark
-from reelrank.operators.ranking import list_without, unnest
+from reelrank.operators.ranking import list_without, nest, unnest
 from reelrank.operators.search.approximate import approximate_search
 from reelrank.operators.search.shortlists import Cut
 from reelrank.operators.search.tiles import measure, search
@@ -69,6 +70,19 @@ def nearest_movies(movies: DataFrame, k: int | None = None, threshold: float = V
     return search(units, units, Cut(k, threshold, skip_self=True)).withColumnRenamed("id", "movie_id")
 
 
+def near_favourites(current: DataFrame, neighbours: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's ``k`` unrated movies with the highest sum of cosines in their favourites' lists of ``neighbours``.
+
+    ``current`` has one rating per pair. An entry's ``because_id`` is the favourite that adds most to it.
+    """
+    favourites = current.where(F.col("rating") >= LIKED_STARS).select("user_id", "movie_id")
+    near = unnest(lookup_join(favourites, neighbours, "movie_id"), ["user_id", "movie_id"], "candidate")
+    closest = F.min(F.struct((-score_key("score")).alias("key"), "movie_id"))["movie_id"]
+    sums = near.groupBy("user_id", "candidate").agg(F.sum("score").alias("total"), closest.alias("because_id"))
+    unrated = sums.withColumnRenamed("candidate", "movie_id").join(current, ["user_id", "movie_id"], "left_anti")
+    return nest(unrated, ["user_id"], "movie_id", "total", "because_id", k=k)
+
+
 def approximately_best_for_users(users: DataFrame, movies: DataFrame, k: int, recall: float) -> DataFrame:
     """Like :func:`best_for_users` with true scores, but finding only about ``recall`` of the entries."""
     lists = approximate_search(_by_id(users, "user_id"), _by_id(movies, "movie_id"), Cut(k, 0.0), recall)

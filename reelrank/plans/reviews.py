@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import tables
+from reelrank.functions.scores import exceeds
 from reelrank.operators import new_words, reviews, sentiment
 from reelrank.operators.segmentation import segment
 from reelrank.sources.inputs import Inputs
@@ -21,6 +22,23 @@ def load_reviews(spark: SparkSession, source: str, target: str | None = None) ->
     return Warehouse(spark, target).replace_all(parts)[tables.CLEAN_REVIEW]
 
 
+def review_analysis(
+    spark: SparkSession, source: str, target: str | None = None, k: int = reviews.CLOUD_WORDS
+) -> DataFrame:
+    """Clean, segment and score all reviews, and store each movie's clouds of praise and of criticism as WordCloud.
+
+    Each review's words and sentiment go to ReviewSentiment. Its text decides its side, whatever its stars.
+    """
+    warehouse = Warehouse(spark, target)
+    clean = load_reviews(spark, source, warehouse.root)
+    words = materialize(reviews.telling_words(clean, Inputs(spark, source).lexicon))
+    scores = sentiment.score_terms(words.select("review_id", "stars", F.col("words").alias("terms")))
+    side = F.when(exceeds("sentiment", 0.5), "praise").otherwise("criticism")
+    judged = words.join(scores.select("review_id", "sentiment", side.alias("side")), "review_id")
+    judged = warehouse.replace(tables.REVIEW_SENTIMENT, judged)
+    return warehouse.replace(tables.WORD_CLOUD, reviews.clouds_by_side(judged, k))
+
+
 def review_segmentation(spark: SparkSession, source: str, learn_words: bool = False) -> DataFrame:
     """The words of each review. With ``learn_words``, those the dictionary lacks are found and kept whole."""
     inputs = Inputs(spark, source)

@@ -1,6 +1,6 @@
 """The exact results of :mod:`reelrank.plans.scoring` in DuckDB SQL, by brute force."""
 
-from reelrank.plans.common_sql import place
+from reelrank.plans.common_sql import NEWEST_FIRST, USABLE, place
 
 PREDICTIONS = """(
     SELECT user_id, movie_id, list_dot_product(u.features, m.features) AS score FROM user_vectors u, movie_vectors m
@@ -35,3 +35,15 @@ FROM {VECTOR_COSINES} WHERE round(score, 9) > 0.2
 """
 
 VECTOR_MOVIE_RECS_TOPK = f"SELECT * FROM ({VECTOR_MOVIE_RECS}) WHERE pos <= 20"
+
+NEAR_FAVOURITES = f"""
+WITH latest AS (
+    FROM {USABLE} QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY {NEWEST_FIRST}) = 1
+), candidates AS (
+    SELECT user_id, similar_id AS movie_id, sum(score) AS score,
+           first(latest.movie_id ORDER BY round(score, 9) DESC, latest.movie_id) AS because_id
+    FROM latest JOIN ({VECTOR_MOVIE_RECS_TOPK}) USING (movie_id) WHERE rating >= 4 GROUP BY user_id, similar_id
+)
+SELECT user_id, {place("user_id", "score")}, movie_id, score, because_id
+FROM candidates ANTI JOIN latest USING (user_id, movie_id) QUALIFY pos <= 20
+"""

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from reelrank import tables
 from reelrank.functions.calendar import year_month
 from reelrank.operators import trending, vectors
+from reelrank.operators.joins import lookup_join
 from reelrank.operators.merging import current_ratings
+from reelrank.operators.ranking import unnest
 from reelrank.operators.statistics import add_up, monthly_totals, movie_totals, titled_totals
 from reelrank.operators.vectors import LIST_LENGTH
 from reelrank.session import run_together
 from reelrank.sources import delivery
 from reelrank.sources.inputs import Inputs
+from reelrank.sources.scratch import materialize
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.runner import Batch, arriving, file_stream, first_arrivals, run_stream
 
@@ -133,3 +136,30 @@ def stream_request_recs(
 
     run_stream(first_arrivals(requests), warehouse, "request_recs", write, every)
     return warehouse.read_or_empty(table)
+
+
+def stream_neighbour_recs(
+    spark: SparkSession,
+    inbox: str,
+    source: str,
+    target: str | None = None,
+    every: str | None = None,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Keep each user's unseen movies that are most like their favourites in NeighbourRecs, without retraining.
+
+    A batch recomputes the lists of only the users in it. One who has no candidate left gets an empty list.
+    """
+    warehouse, table = Warehouse(spark, target), tables.NEIGHBOUR_RECS
+    neighbours = materialize(vectors.nearest_movies(Inputs(spark, source).movie_vectors, LIST_LENGTH))
+
+    def write(batch: Batch) -> None:
+        batch.upsert(tables.NEIGHBOUR_RATING, batch.rows)
+        users = materialize(batch.rows.select("user_id").distinct())
+        theirs = materialize(lookup_join(warehouse.read(tables.NEIGHBOUR_RATING), users, "user_id", "left_semi"))
+        lists = users.join(vectors.near_favourites(theirs, neighbours, k), "user_id", "left")
+        batch.upsert(table, lists.withColumn("recommendations", F.coalesce("recommendations", F.array())))
+
+    run_stream(current_ratings(arriving(spark, inbox, tables.RATING)), warehouse, "neighbour_recs", write, every)
+    entries = unnest(warehouse.read_or_empty(table), ["user_id"], "movie_id", "score", "because_id")
+    return entries.select("user_id", "pos", "movie_id", "score", "because_id")

@@ -101,6 +101,9 @@ CURRENT_RATING = Table("CurrentRating", _RATING, _BY_PAIR)
 LATEST_RATING = Table("LatestRating", f"{_RATING}, times_rated bigint", _BY_PAIR)
 CLEAN_REVIEW = Table("CleanReview", f"{_REVIEW}, copies bigint")
 REVIEW_QUARANTINE = Table("ReviewQuarantine", f"{_REVIEW}, copies bigint, reason string")
+REVIEW_SENTIMENT = Table(
+    "ReviewSentiment", "review_id bigint, movie_id bigint, words array<string>, sentiment double, side string"
+)
 
 # Statistics
 HOT_MOVIE = Table("HotMovie", "movie_id bigint, count bigint", layouts=(("-count", "movie_id"),))
@@ -124,6 +127,12 @@ MOVIE_CONTENT_RECS = Table("MovieContentRecs", f"movie_id bigint, {_LIST}", long
 MOVIE_TAG_RECS = Table("MovieTagRecs", f"movie_id bigint, {_LIST}", long_rows=True)
 MOVIE_RECS = Table("MovieRecs", f"movie_id bigint, {_LIST}", long_rows=True)
 USER_RECS = Table("UserRecs", f"user_id bigint, {_LIST}")
+NEIGHBOUR_RATING = Table("NeighbourRating", _RATING, _BY_PAIR)
+NEIGHBOUR_RECS = Table(
+    "NeighbourRecs",
+    "user_id bigint, recommendations array<struct<movie_id: bigint, rating: double, because_id: bigint>>",
+    _BY_USER,
+)
 GENRE_VECTOR = Table("GenreVector", "movie_id bigint, name string, features array<double>")
 GENRE_IDF = Table("GenreIdf", "bucket int, idf double")
 TRAINING_RATING = Table("TrainingRating", _RATING)
@@ -145,6 +154,11 @@ USER_PAGE = Table(
     "user_id bigint, origin string, recommendations array<struct<movie_id: bigint, rating: double, title: string>>",
     layouts=(_BY_USER,),
 )
+WORD_CLOUD = Table(
+    "WordCloud",
+    "movie_id bigint, side string, review_count bigint, word_count bigint, mean_sentiment double, "
+    "cloud_words array<string>, cloud_counts array<bigint>",
+)
 REQUEST_ANSWER = Table(
     "RequestAnswer", "request_id bigint, user_id bigint, pos int, recommended_id bigint, score double"
 )

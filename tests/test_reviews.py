@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
+from math import prod
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-import pytest
 from pyspark.sql import functions as F
 
 from reelrank import tables
@@ -121,3 +123,28 @@ def test_every_review_is_either_clean_or_set_aside(spark, odd_site, target):
     all_ids = {row[0] for row in read_rows(odd_site, "reviews")}
     assert sorted([*clean, *(row.review_id for row in aside)]) == sorted(all_ids)
     assert {row.reason for row in aside} == {"no_movie", "no_body", "blank_body"}
+
+
+def test_the_whole_analysis_against_plain_python(spark, odd_site, empty_site, target):
+    stop_words = {word for word, _, is_stop in read_rows(odd_site, "lexicon") if is_stop}
+    words = {key[0]: [word for word in own if word not in stop_words] for key, own in words_by_review(odd_site).items()}
+    clean = reviews.load_reviews(spark, odd_site).collect()
+    praise, criticism = ([words[row.review_id] for row in clean if row.stars in stars] for stars in ((4, 5), (1, 2)))
+    vocabulary = Counter(set(sum(praise + criticism, [])))
+    good, bad = (Counter(sum(texts, [])) + vocabulary for texts in (praise, criticism))
+    sides = defaultdict(list)
+    for row in clean:
+        own = words[row.review_id]
+        ratios = (Fraction(good[word] * bad.total(), bad[word] * good.total()) for word in own if word in vocabulary)
+        chance = 1 - 1 / (1 + prod(ratios, start=Fraction(len(praise) + 1, len(criticism) + 1)))
+        sides[row.movie_id, "praise" if chance > 0.5 else "criticism"].append((float(chance), own))
+    expected = []
+    for key, judged in sides.items():
+        chances, texts = zip(*judged)
+        counts = Counter(sum(texts, []))
+        cloud = sorted(counts, key=lambda word: (-counts[word], word))[:5]
+        totals = len(judged), counts.total(), sum(chances) / len(judged)
+        expected.append((*key, *totals, cloud, [counts[word] for word in cloud]))
+    assert_same_rows(rows_of(reviews.review_analysis(spark, odd_site, target, k=5)), expected)
+    assert Warehouse(spark, target).read(tables.REVIEW_SENTIMENT).count() == len(clean)
+    assert reviews.review_analysis(spark, empty_site, target).count() == 0

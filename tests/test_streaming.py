@@ -10,12 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank import limits, tables
-from reelrank.plans import statistics, statistics_sql
+from reelrank.plans import scoring_sql, statistics, statistics_sql
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming import jobs
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
-from tests.sites import read_rows, settings, stopped_before_publishing, write_csv, write_table
+from tests.sites import read_rows, settings, stopped_before_publishing, write_csv, write_site, write_table
 
 
 @pytest.fixture(autouse=True)
@@ -113,6 +113,18 @@ def test_each_request_is_answered_once(interrupted, odd_site):
     assert_same_rows(rows_of(result), expected)
 
 
+def test_lists_near_the_favourites(interrupted, odd_site):
+    result = interrupted(partial(jobs.stream_neighbour_recs, source=odd_site), tables.NEIGHBOUR_RECS)
+    assert assert_matches_sql(result, duckdb_over(odd_site), scoring_sql.NEAR_FAVOURITES) > 0
+
+
+def test_a_user_who_takes_back_their_only_favourite_loses_their_list(spark, tmp_path, target):
+    site, inbox = write_site(tmp_path, movie_vectors=[(1, [1.0, 0.0]), (2, [3.0, 4.0])]), tmp_path / "inbox"
+    for ts, (rating, expected) in enumerate([(5.0, [(9, 1, 2, 0.6, 1)]), (1.0, [])]):
+        write_table(inbox / f"{ts}.parquet", "ratings", [(9, 1, rating, ts)])
+        assert_same_rows(rows_of(jobs.stream_neighbour_recs(spark, str(inbox), site, target)), expected)
+
+
 def test_ingest_does_not_double_a_batch_that_reached_only_one_table(spark, tmp_path, target):
     inbox = tmp_path / "inbox"
     write_csv(inbox / "a.csv", ["1,7,4.5,10", "1,7,4.5,10", "1,7,NaN,10", ""])

@@ -28,6 +28,8 @@ RANK = 128
 # Benchmark text in one block. Its index is sent to every task and takes about a hundred times as much at worst.
 BLOCK_BYTES = 256 << 10
 FIT_DOCUMENTS = 1000
+# The largest singular value that the passages of a single item reach, since each of its words is in two.
+STRONGEST_OF_ONE_ITEM = math.sqrt(2)
 LEAKS = from_arrow_type(pa.list_(LEAK)).simpleString()
 
 
@@ -81,7 +83,10 @@ def leaks_by_block(
         if len(vocabulary):
             idf = inverse_document_frequencies(docs, vocabulary)
             passages = block.select("text", F.lit(1.0).alias("weight")).unionByName(background)
-            _, directions = randomised_svd(passages, vocabulary, idf, rank, seed)
+            values, directions = randomised_svd(passages, vocabulary, idf, rank, seed)
+            # Stronger directions are what many items share, such as their language. Unless they are scaled
+            # down, they make any two passages look alike.
+            directions /= np.maximum(values, STRONGEST_OF_ONE_ITEM)
             index = ItemIndex(fetched, vocabulary, idf[:, None] * directions, thresholds)
             yield text_function(index.leaks, LEAKS)("text")
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from reelrank.llm import queries
 from reelrank.llm.packing import fill_batches, optimal_boundaries, plan_batches
 from reelrank.llm.tokenizer import Tokenizer
-from tests.llm.texts import bag, documents, odd_documents, prose, read_corpus, write_corpus
+from tests.llm.texts import bag, documents, odd_documents, read_corpus, write_corpus
 
 
 @pytest.fixture

@@ -11,6 +11,7 @@ from reelrank.operators.arrays import numbers
 THRESHOLD = 0.3
 TRAINING_ROWS = 6000
 TRAINING_BYTES = 32 << 20
+LARGEST_TEXT_SHARE = 1 / 32
 SCORED_AT_ONCE = 2 << 20
 
 
@@ -25,8 +26,9 @@ def train_toxicity(
     """Fit the network to the ``text`` of the documents that ``labels`` marks by ``doc_id`` as ``toxic``, 0 or 1.
 
     It learns from a seeded sample of at most ``max_rows`` whole texts and ``max_bytes``, half of each for
-    either label. Rows with a null id or label are not used, and an id with both labels is toxic. A null text is
-    empty, other columns are ignored, and without texts of both labels every score is the share of toxic labels.
+    either label; a text that would crowd out the others is not drawn. Rows with a null id or label are not
+    used, and an id with both labels is toxic. A null text is empty, other columns are ignored, and without
+    texts of both labels every score is the share of toxic labels.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     labels = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -35,6 +37,7 @@ def train_toxicity(
     draw = F.xxhash64(F.lit(seed), "doc_id")
     clean, flagged = (labels.where(F.col("toxic") == label).orderBy(draw).limit(max_rows // 2) for label in (0, 1))
     drawn = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(clean.union(flagged)), "doc_id")
+    drawn = drawn.where(F.octet_length("text") <= max_bytes * LARGEST_TEXT_SHARE)
     in_order = Window.partitionBy("toxic").orderBy(draw, "text")
     # An id may have many rows, so the rows are limited once more; that limit applies before the shuffle.
     drawn = drawn.withColumn("rows", F.row_number().over(in_order)).where(F.col("rows") <= max_rows // 2)

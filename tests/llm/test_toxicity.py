@@ -44,6 +44,14 @@ def test_odd_documents_new_word_forms_and_an_insult_at_the_very_end(spark):
     assert bag(drop_toxic(docs, model)) == bag([(*row, *CLASHING) for row in odd_documents()])
 
 
+def test_huge_labelled_texts_leave_room_in_the_sample(spark):
+    texts = [(number, (insulting if number % 2 else prose)(number, 30)) for number in range(60)]
+    huge = [(number, insulting(number, 6000)) for number in range(101, 141, 2)]
+    labels = spark.createDataFrame([(number, number % 2) for number, _ in texts + huge], LABELS)
+    model = train_toxicity(documents(spark, texts + huge), labels, max_bytes=64_000, steps=40)
+    assert {row.doc_id for row in drop_toxic(documents(spark, texts + huge), model).collect()} == set(range(0, 60, 2))
+
+
 def test_no_documents_or_only_one_label(spark, tmp_path):
     assert queries.toxicity_scores(spark, write_corpus(tmp_path)).count() == 0
     docs = documents(spark, [(1, "some text"), (2, None)])

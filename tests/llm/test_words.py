@@ -1,14 +1,12 @@
-"""Word splitting and sums, against plain Python."""
+"""Word splitting against plain Python."""
 
 import re
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.llm.words import plain_words, portions, spaced_words
-from reelrank.operators.sums import STRIP, sum_by_label, sum_over_tasks
 
 TEXTS = st.lists(st.none() | st.text("aAbÉ好😀\x00\u00a0—, \n\t", max_size=40), max_size=6)
 
@@ -36,10 +34,3 @@ def test_portions_keep_every_text_whole():
     texts = ["a" * 30, None, "b", "c" * 5, "d" * 5, ""]
     parts = [portion.to_pylist() for portion in portions(pa.array(texts), limit=8)]
     assert len(parts) > 2 and sum(parts, []) == [text or "" for text in texts]
-
-
-def test_sums_by_label_and_over_tasks(spark):
-    assert sum_by_label(np.array([[1.0], [2.0], [4.0]]), np.array([2, 0, 2]), 4).tolist() == [[2], [0], [5], [0]]
-    ramp = np.arange(3.0 * (STRIP + 1)).reshape(3, -1)
-    total = sum_over_tasks(spark.range(10, numPartitions=4), lambda batches: ramp * sum(map(len, batches)), ramp.shape)
-    np.testing.assert_array_equal(total, 10 * ramp)

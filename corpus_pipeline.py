@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before kept. ``sf_dir`` is the folder with the Parquet tables
 ``documents``, ``labels`` and ``benchmark``.
+
+The four filters return the rows that they keep with all their columns, whatever those are called, and read
+every text whole. Null and empty texts go at the quality rules, and a repeated row is reduced to one with the
+near duplicates. A null id is no reason to drop a row. An empty table passes through every stage as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

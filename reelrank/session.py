@@ -13,7 +13,6 @@ MAX_ACTIONS_AT_ONCE = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -28,10 +27,11 @@ SESSION_DEFAULTS = {
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The defaults affect speed only, and yield to ``overrides`` and to ``spark-submit``."""
-    given = SparkConf().setAll(list((overrides or {}).items()))
+    given = list((overrides or {}).items())
     # What was submitted is known only to the JVM, and only a SparkConf made after its start reads from there.
-    SparkContext._ensure_initialized(conf=given)
-    conf = SparkConf().setAppName(name).setAll(given.getAll())
+    # A JVM that Python has to start takes itself for a shell, and would draw progress bars.
+    SparkContext._ensure_initialized(conf=SparkConf().set("spark.ui.showConsoleProgress", "false").setAll(given))
+    conf = SparkConf().setAppName(name).setAll(given)
     for key, value in SESSION_DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

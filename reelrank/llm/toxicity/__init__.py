@@ -27,8 +27,8 @@ def train_toxicity(
 
     It learns from a seeded sample of at most ``max_rows`` whole texts and ``max_bytes``, half of each for
     either label; a text that would crowd out the others is not drawn. Rows with a null id or label are not
-    used, and an id with both labels is toxic. A null text is empty, other columns are ignored, and without
-    texts of both labels every score is the share of toxic labels.
+    used. A repeated id counts once, with the text that sorts last, and as toxic if any label says so. A null text
+    is empty, other columns are ignored, and without texts of both labels every score is the share of toxic labels.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     labels = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -38,12 +38,11 @@ def train_toxicity(
     clean, flagged = (labels.where(F.col("toxic") == label).orderBy(draw).limit(max_rows // 2) for label in (0, 1))
     drawn = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(clean.union(flagged)), "doc_id")
     drawn = drawn.where(F.octet_length("text") <= max_bytes * LARGEST_TEXT_SHARE)
-    in_order = Window.partitionBy("toxic").orderBy(draw, "text")
-    # An id may have many rows, so the rows are limited once more; that limit applies before the shuffle.
-    drawn = drawn.withColumn("rows", F.row_number().over(in_order)).where(F.col("rows") <= max_rows // 2)
-    so_far = F.sum(F.octet_length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    # An id may have any number of rows. Reducing them first bounds what the window below has to sort.
+    drawn = drawn.groupBy("toxic", draw.alias("draw")).agg(F.max("text").alias("text"))
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw"))
     sample = drawn.withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes // 2).toArrow()
-    sample = sample.sort_by([("toxic", "ascending"), ("rows", "ascending")])
+    sample = sample.sort_by([("toxic", "ascending"), ("draw", "ascending")])
     # The added half keeps the odds finite, and below the threshold if there is no label at all.
     return fit(sample["text"].combine_chunks(), numbers(sample["toxic"]), (toxic + 0.5) / (total + 2), steps, seed)
 

@@ -13,10 +13,17 @@ BYTES_PER_CORE = 1 << 19
 SMALL_TABLE_BYTES = 24 << 20
 # What a row of a few numbers takes in the hash table of a join.
 JOIN_ROW_BYTES = 64
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` in the folder ``source``."""
+    """The Parquet table ``name`` in the folder ``source``.
+
+    Unless the session says otherwise, it is also told to hand texts to Python in small batches. The default of
+    10,000 rows takes tens of megabytes in every worker, and several times that outside the executor's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{str(source).rstrip('/')}/{name}.parquet")
 
 

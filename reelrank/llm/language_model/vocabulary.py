@@ -23,7 +23,7 @@ SMOOTHING = 0.1
 GROUP_BYTES = 3
 SYMBOLS_PER_GROUP = 8
 # The more text is counted at once, the fewer rows leave the task.
-COUNTED_AT_ONCE = 8 << 20
+COUNTED_AT_ONCE = 4 << 20
 
 
 class Tokens:

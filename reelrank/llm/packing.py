@@ -22,8 +22,6 @@ from reelrank.sources.scratch import materialize
 MAX_LENGTH = 2048
 BUCKETS = 16
 TOKEN_BUDGET = 1 << 16
-# The more text is encoded at once, the more of its words are repeats.
-ENCODED_AT_ONCE = 4 << 20
 FEWEST_LOTS = 256
 
 
@@ -48,7 +46,7 @@ def plan_batches(
     """
     if token_budget < max_length:
         raise ValueError("the token budget must hold a sequence of the maximum length")
-    count = text_function(lambda texts: pc.list_value_length(tokenizer.encode(texts)), "int", ENCODED_AT_ONCE)
+    count = text_function(lambda texts: pc.list_value_length(tokenizer.encode(texts)), "int")
     counted = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), count("text").alias("tokens"))
     counted = materialize(counted.groupBy(counted.columns).agg(F.count("*").alias("copies")))
     # Numbering the copies of a repeated row lets them go different ways, and the same ways in every run.

@@ -38,8 +38,9 @@ def embed(weights: Weights, features: np.ndarray) -> np.ndarray:
     ``features`` numbers rows of the embeddings. Their last, -1, stays zero and stands for the unknown.
     """
     vectors = np.zeros((len(features) + 1, 2 * EMBEDDING + 1), weights["embeddings"].dtype)
-    own, *grams = (weights["embeddings"].take(column, axis=0) for column in features.T)
-    vectors[:-1, :EMBEDDING], vectors[:-1, EMBEDDING:-1], vectors[:, -1] = own, GRAM_WEIGHT * sum(grams), 1
+    columns = (weights["embeddings"].take(column, axis=0) for column in features.T)
+    vectors[:-1, :EMBEDDING], vectors[:, -1] = next(columns), 1
+    vectors[:-1, EMBEDDING:-1] = GRAM_WEIGHT * sum(columns)
     return vectors
 
 

@@ -50,7 +50,12 @@ def n_repeat_words(text: Column) -> Column:
 
     def windows_of(words: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-        return F.transform(firsts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
+
+        def window(first: Column, at: Column) -> Column:
+            # Inside a lambda, ``slice`` would copy all words of the text for every window.
+            return F.concat_ws(" ", first, *(F.get(words, at + step) for step in range(1, REPEAT_WINDOW)))
+
+        return F.transform(firsts, window)
 
     def covered(windows: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)

@@ -44,14 +44,16 @@ def search(
     seen: DataFrame | None = None,
     scan: Scan = scan_vectors,
     details: Sequence[str] = (),
+    movie_size: Size | None = None,
 ) -> DataFrame:
     """For each query with a match, its ``id`` and its ordered ``recommendations``.
 
     Both sides have a unique ``id`` and the columns that ``scan`` reads. Pairs of ``(id, movie_id)``
     in ``seen`` are left out before the lists are cut. ``details`` names further scores of the scan.
+    Whoever searches the same movies often can :func:`measure` them once and pass that as ``movie_size``.
     """
     spark = queries.sparkSession
-    asking, offered = measure(queries, movies)
+    asking, offered = measure(queries, movies) if movie_size is None else (*measure(queries), movie_size)
     side_bytes = TASK_BYTES.of(spark) / 2
     tile_scores = TASK_SCORES.of(spark) / (LISTING_COST if cut.k is None else 1)
     shards = max(pieces(offered.bytes, side_bytes), pieces(offered.rows, 2 * math.sqrt(TASK_SCORES.of(spark))))

@@ -16,7 +16,7 @@ from reelrank.operators.partitioning import is_broadcast_by_spark
 from reelrank.operators.ranking import list_without, nest, unnest
 from reelrank.operators.search.approximate import approximate_search
 from reelrank.operators.search.shortlists import Cut
-from reelrank.operators.search.tiles import measure, search
+from reelrank.operators.search.tiles import Size, measure, search
 
 # The places in a list of recommendations.
 LIST_LENGTH = 20
@@ -26,15 +26,19 @@ VECTOR_THRESHOLD = 0.2
 MAX_COMPILED_LENGTH = 64
 
 
-def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
+def predict(
+    pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "left", movie_size: Size | None = None
+) -> DataFrame:
     """Add the unclipped ``prediction`` to rows with a user and a movie, and ``has_user``, whether the user is known.
 
     Rows that lack a vector get a null prediction, or are left out if ``how`` is inner. Movie vectors
     that are measured to fit a broadcast spare the rows a second shuffle, with their user's vector in tow.
+    A ``movie_size`` that is already known spares the measuring.
     """
     with_user = lookup_join(pairs, users.select("user_id", F.col("features").alias("taste")), "user_id", how)
     traits = movies.select("movie_id", F.col("features").alias("traits"))
-    if is_broadcast_by_spark(traits) or measure(movies)[0].bytes <= BROADCAST_BYTES.of(pairs.sparkSession):
+    limit = BROADCAST_BYTES.of(pairs.sparkSession)
+    if is_broadcast_by_spark(traits) or (movie_size or measure(movies)[0]).bytes <= limit:
         both = with_user.join(F.broadcast(traits), "movie_id", how)
     else:
         both = lookup_join(with_user, traits, "movie_id", how, keys_from=pairs)
@@ -45,21 +49,28 @@ def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "l
 
 
 def best_for_users(
-    users: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, seen: DataFrame | None = None, above: float = 0.0
+    users: DataFrame,
+    movies: DataFrame,
+    k: int = LIST_LENGTH,
+    seen: DataFrame | None = None,
+    above: float = 0.0,
+    movie_size: Size | None = None,
 ) -> DataFrame:
     """Each user's ``k`` highest predictions over ``above``, leaving out the ``(user_id, movie_id)`` pairs ``seen``."""
     pairs = None if seen is None else seen.select(F.col("user_id").alias("id"), "movie_id")
-    lists = search(_by_id(users, "user_id"), _by_id(movies, "movie_id"), Cut(k, above), pairs)
+    lists = search(_by_id(users, "user_id"), _by_id(movies, "movie_id"), Cut(k, above), pairs, movie_size=movie_size)
     return lists.withColumnRenamed("id", "user_id")
 
 
-def answer_requests(requests: DataFrame, users: DataFrame, movies: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, users: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, movie_size: Size | None = None
+) -> DataFrame:
     """For each request, the entries of its viewer's list without the movie on the page.
 
     A viewer is scored once however often they ask, with one place to spare for that movie.
     """
     viewers = users.join(requests.select("user_id").distinct(), "user_id", "left_semi")
-    answered = lookup_join(requests, best_for_users(viewers, movies, k + 1), "user_id")
+    answered = lookup_join(requests, best_for_users(viewers, movies, k + 1, movie_size=movie_size), "user_id")
     lists = answered.withColumn("recommendations", F.slice(list_without("movie_id"), 1, k))
     return unnest(lists, ["request_id", "user_id"], "recommended_id")
 

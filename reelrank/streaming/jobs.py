@@ -15,6 +15,7 @@ from reelrank.operators import trending, vectors
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.merging import current_ratings
 from reelrank.operators.ranking import unnest
+from reelrank.operators.search.tiles import measure
 from reelrank.operators.statistics import add_up, monthly_totals, movie_totals, titled_totals
 from reelrank.operators.vectors import LIST_LENGTH
 from reelrank.session import run_together
@@ -104,9 +105,10 @@ def stream_model_error(
 ) -> DataFrame:
     """Keep the stored vectors' coverage and error per month in ModelError, to show when retraining is due."""
     warehouse, inputs, table = Warehouse(spark, target), Inputs(spark, source), tables.MODEL_ERROR
+    (size,) = measure(inputs.movie_vectors)
 
     def write(batch: Batch) -> None:
-        predicted = vectors.predict(batch.rows, inputs.user_vectors, inputs.movie_vectors)
+        predicted = vectors.predict(batch.rows, inputs.user_vectors, inputs.movie_vectors, movie_size=size)
         added = predicted.groupBy(year_month("ts").alias("yearmonth")).agg(
             F.count("*").alias("rating_count"),
             F.count("prediction").alias("scored_rows"),
@@ -130,9 +132,10 @@ def stream_request_recs(
     """Answer each arriving page request once, in RequestAnswer, with the viewer's best other movies."""
     warehouse, inputs, table = Warehouse(spark, target), Inputs(spark, source), tables.REQUEST_ANSWER
     requests = arriving(spark, inbox, tables.PAGE_REQUEST).drop("requested_at").dropna(subset=["user_id"])
+    (size,) = measure(inputs.movie_vectors)
 
     def write(batch: Batch) -> None:
-        batch.append(table, vectors.answer_requests(batch.rows, inputs.user_vectors, inputs.movie_vectors, k))
+        batch.append(table, vectors.answer_requests(batch.rows, inputs.user_vectors, inputs.movie_vectors, k, size))
 
     run_stream(first_arrivals(requests), warehouse, "request_recs", write, every)
     return warehouse.read_or_empty(table)

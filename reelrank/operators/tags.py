@@ -56,8 +56,9 @@ def similar_pairs(weights: DataFrame, threshold: float = CONTENT_THRESHOLD) -> D
         .distinct()
     )
     # Each candidate is scored by walking the shorter vector and looking its terms up in the longer one.
+    # A movie with very many terms is the shorter of few pairs, so its terms are salted and those pairs copied.
     scored = (
-        candidates.join(entries.selectExpr("movie_id AS short_id", "term", "unit AS short_unit"), "short_id")
+        lookup_join(entries.selectExpr("movie_id AS short_id", "term", "unit AS short_unit"), candidates, "short_id")
         .join(entries.selectExpr("movie_id AS long_id", "term", "unit AS long_unit"), ["long_id", "term"])
         .groupBy("short_id", "long_id")
         .agg(F.sum(F.col("short_unit") * F.col("long_unit")).alias("score"))

@@ -7,9 +7,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import tags
 from reelrank.operators.joins import hot_keys, lookup_join
 from reelrank.operators.ranking import number_rows
-from reelrank.plans import content, evaluation, pages, scoring, statistics
+from reelrank.plans import content, evaluation, pages, scoring, statistics, views
 from tests.comparison import rows_of
 from tests.sites import settings, write_site
 
@@ -67,6 +68,32 @@ def test_the_median_of_a_movie_with_continuous_ratings_is_exact_across_tasks(spa
     assert {row.movie_id: row.median for row in found} == {movie: median(own) for movie, own in given.items()}
 
 
+def test_movies_with_very_many_tags_are_salted_and_scored_whole(spark, tight_limits, plan_of):
+    given = {7: range(400), 8: range(400), 9: range(400, 402)}
+    rows = [(movie, f"tag {number}") for movie, numbers in given.items() for number in numbers]
+    pairs = tags.similar_pairs(tags.term_weights(spark.createDataFrame(rows, "movie_id long, tag string")))
+    assert "_salt" in plan_of(pairs)
+    assert [tuple(row) for row in pairs.collect()] == [(7, 8, pytest.approx(1))]
+
+
+def test_the_genre_report_splits_a_movie_with_most_ratings(spark, tmp_path, plan_of):
+    movies = spark.range(50).selectExpr("id AS movie_id", "'' AS title", "'Drama' AS genres")
+    users = spark.range(40_000, numPartitions=8).toDF("user_id")
+    events = users.selectExpr("*", "if(user_id % 11 = 0, user_id % 50, 7) AS movie_id", "4d AS rating", "0 AS ts")
+    given = {"movies": movies, "ratings": events, "movie_tags": events.limit(3).withColumn("tag", F.lit("fun"))}
+    for name, rows in given.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    small_partitions = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, small_partitions):
+        report = views.sql_genre_year_report(spark, str(tmp_path))
+        assert report.collect() == [("drama", 1970, 40_000, 40_000, 50, 4.0, 3)]
+        assert "skew=true" in plan_of(report)
+
+
 def test_numbering_runs_through_many_partitions(spark):
     with settings(spark, UNMERGED):
         numbered = number_rows(spark.range(1000, numPartitions=5), [F.desc("id")], "place", start=1)

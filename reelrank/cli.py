@@ -14,6 +14,7 @@ from reelrank.plans import (
     collaborative,
     content,
     evaluation,
+    housekeeping,
     loading,
     merging,
     pages,
@@ -32,6 +33,7 @@ JOB_MODULES = (
     loading,
     merging,
     rebuild,
+    housekeeping,
     updating,
     statistics,
     content,

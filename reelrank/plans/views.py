@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import tables
+from reelrank.functions.fields import row_as_json
 from reelrank.operators.statistics import movie_genres
 from reelrank.plans.statistics import PREVIEW_ROWS, STATISTICS, statistics_refresh
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.warehouse import Warehouse
-from reelrank.tables import Table
 
 # Functions of Unix seconds that statements may call. Spark inlines them, so they cost no more than built-ins.
 FUNCTIONS = (
@@ -97,37 +97,12 @@ def sql_interface(
         return _answer(spark, statement).limit(preview_rows).coalesce(1).select(
             F.lit(statement).alias("statement"),
             (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"),
-            _as_json().alias("answer"),
+            row_as_json().alias("answer"),
         )
 
     return reduce(DataFrame.union, map(preview, statements))
 
 
-def stored_tables(spark: SparkSession, source: str, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Each table of the warehouse ``source``: its rows, a preview as JSON, and the replaced data that can be freed."""
-    warehouse = Warehouse(spark, source)
-    stored = [table for table in tables.ALL if warehouse.exists(table)]
-    if not stored:
-        raise FileNotFoundError(f"{source} holds no stored table")
-
-    def describe(table: Table) -> DataFrame:
-        rows = warehouse.read(table)
-        previews = rows.limit(preview_rows).select(_as_json().alias("row")).agg(F.collect_list("row").alias("preview"))
-        return previews.select(
-            F.lit(table.name).alias("table_name"),
-            rows.agg(F.count("*")).scalar().alias("row_count"),
-            F.lit(warehouse.retired_bytes(table)).cast("long").alias("retired_bytes"),
-            F.lit(warehouse.retired_folders(table)).cast("array<string>").alias("retired_folders"),
-            "preview",
-        )
-
-    return reduce(DataFrame.union, map(describe, stored))
-
-
-def _as_json() -> Column:
-    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-
-
 def _answer(spark: SparkSession, statement: str) -> DataFrame:
     """Only a query parses inside parentheses, so a command that would change something fails before it runs."""
     return spark.sql(f"({statement.strip().removesuffix(';')}\n)")

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark import SparkContext
 
+# The folders that this process has made under random names. It removes no others.
+_own_folders: set[str] = set()
+
 
 class Folder:
     """A folder named by a Hadoop URI or path."""
@@ -64,5 +67,27 @@ class Folder:
         self._fs.deleteOnExit(created)
         return self.child(name)
 
+    def make_own(self, parent: str) -> str:
+        """Create a folder with a random name in the subfolder ``parent``, and return that name."""
+        name = uuid.uuid4().hex
+        self._fs.mkdirs(self._path(f"{parent}/{name}"))
+        _own_folders.add(self._qualified(f"{parent}/{name}"))
+        return name
+
+    def is_own(self, name: str) -> bool:
+        """Whether this process made the subfolder with :meth:`make_own`."""
+        return self._qualified(name) in _own_folders
+
+    def remove_own(self, name: str) -> None:
+        """Remove such a subfolder with its files. Any other path is refused."""
+        if not self.is_own(name):
+            raise PermissionError(f"{self.child(name)} was not made by this run")
+        if not self._fs.delete(self._path(name), True):
+            raise OSError(f"{self.child(name)} could not be removed")
+        _own_folders.remove(self._qualified(name))
+
+    def _qualified(self, name: str) -> str:
+        return self._fs.makeQualified(self._path(name)).toString()
+
     def _path(self, name: str):
         return self._path_class(self.child(name))

@@ -3,12 +3,11 @@
 A write puts its rows in a new folder and then publishes a numbered JSON file that lists the
 folders which make up the table. Until that file exists readers see the old table, so a job can be
 stopped at any moment. The file also carries the writer's *marks* ("batch 12 is in"), which is how
-jobs know after a restart what they have done. Nothing is overwritten or removed here, and a table
+jobs know after a restart what they have done. No write overwrites or removes anything, and a table
 has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -136,6 +135,17 @@ class Warehouse:
         """The space that those folders take."""
         return sum(self._sizes(table, self._retired(table)))
 
+    def free_retired(self, table: Table) -> int:
+        """Remove those of them that this process wrote, and return their bytes. This counts as writing the table.
+
+        The newest version is not touched, so a stop at any moment leaves it readable.
+        """
+        own = [name for name in self._retired(table) if self.folder.is_own(f"{table.name}/data/{name}")]
+        freed = sum(self._sizes(table, own))
+        for name in own:
+            self.folder.remove_own(f"{table.name}/data/{name}")
+        return freed
+
     def _retired(self, table: Table) -> list[str]:
         version = self.version(table)
         return sorted(set(self.folder.names(f"{table.name}/data/*")) - {*version.base, *version.changes})
@@ -146,7 +156,7 @@ class Warehouse:
         self.folder.publish_text(_version_file(table, version.number), json.dumps(asdict(version)))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
+        name = self.folder.make_own(f"{table.name}/data")
         rows, options = table.conform(rows), LONG_ROW_OPTIONS if table.long_rows else {}
         for by, order in _copies(table).items():
             path = self._data_path(table, name, by)

@@ -28,7 +28,7 @@ def train_toxicity(
     It learns from a seeded sample of at most ``max_rows`` whole texts and ``max_bytes``, half of each for
     either label; a text that would crowd out the others is not drawn. Rows with a null id or label are not
     used. A repeated id counts once, with the text that sorts last, and as toxic if any label says so. A null text
-    is empty, other columns are ignored, and without texts of both labels every score is the share of toxic labels.
+    is empty, other columns are ignored, and without texts of both labels any words score the share of toxic labels.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     labels = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -50,8 +50,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row, ``doc_id``, a ``score`` from 0 to 1, and ``first_word`` and ``n_words`` of the window behind it.
 
-    Every window of the whole ``text`` is scored and the highest counts, of equal ones the first. A null or
-    empty text is one empty window. Rows are scored one by one, so null and repeated ids are passed on. Other
+    Every window of the whole ``text`` is scored and the highest counts, of equal ones the first. A text that is
+    null or has no word scores 0. Rows are scored one by one, so null and repeated ids are passed on. Other
     columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(model).alias("verdict")).select("doc_id", "verdict.*")

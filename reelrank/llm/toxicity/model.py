@@ -35,7 +35,8 @@ class ToxicityModel:
         logits = self.logits(windows, *self.encode(words))
         worst = windows.highest(logits)
         columns = {
-            "score": sigmoid(logits[worst].astype(np.float64)),
+            # Given no word, the network would answer with its prior, which may lie above a threshold.
+            "score": np.where(words.counts > 0, sigmoid(logits[worst].astype(np.float64)), 0.0),
             "first_word": windows.firsts[worst] - words.offsets[:-1],
             "n_words": windows.lengths[worst],
         }
@@ -59,7 +60,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float, steps: int = STEPS, se
     """Train on texts labelled 0 or 1, for a corpus in which the share ``prior`` is toxic.
 
     A label says that some window is toxic, not which. So training starts on random windows, and goes on with
-    the one of each text that the network by then finds worst. Without both labels, every score is ``prior``.
+    the one of each text that the network by then finds worst. Without both labels, it answers ``prior``.
     """
     generator = np.random.default_rng(seed)
     if toxic.all() or not toxic.any():

@@ -59,6 +59,13 @@ def test_no_documents_or_only_one_label(spark, tmp_path):
         assert drop_toxic(docs, train_toxicity(docs, spark.createDataFrame(labels, LABELS))).count() == 2
 
 
+def test_texts_without_words_score_zero_however_toxic_the_corpus(spark):
+    docs = documents(spark, [(1, insulting(1, 30)), (2, None), (3, ""), (4, " ?! ")])
+    model = train_toxicity(docs, spark.createDataFrame([(1, 1)], LABELS))
+    scores = dict(score_toxicity(docs, model).select("doc_id", "score").collect())
+    assert scores.pop(1) > 0.3 and scores == {2: 0, 3: 0, 4: 0}
+
+
 @pytest.mark.parametrize("words", [0, 1, WINDOW_WORDS, WINDOW_WORDS + 1, 1000])
 def test_windows_overlap_and_cover_every_word(words):
     windows = Windows.over(np.array([0, words]))

@@ -6,14 +6,16 @@ work and the rule that is named, never whether a document is kept.
 """
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import sample_texts, text_or_empty
-from reelrank.llm.text_measures import MEASURES
+from reelrank.llm.text_measures import TEXT_MEASURES, WORD_MEASURES, let, words_of
 from reelrank.sources.scratch import materialize
 
 SAMPLE_ROWS = 2000
@@ -23,11 +25,18 @@ TIMING_RESOLUTION = 0.1
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a document. ``broken`` gets the columns of ``text_measures.MEASURES`` by name."""
+    """A reason to reject a document. ``broken`` gets the measures of ``text_measures`` by name."""
 
     name: str
     broken: Callable[[Mapping[str, Column]], Column]
 
+    @property
+    def measures(self) -> set[str]:
+        """The names of the measures that the rule reads."""
+        asked = defaultdict(lambda: F.lit(0))
+        self.broken(asked)
+        return set(asked)
+
 
 @dataclass(frozen=True)
 class Estimate:
@@ -93,22 +102,35 @@ def judge_quality(docs: DataFrame, cascade: Sequence[Estimate], report: Sequence
     """
     measures = _measures()
     reported = docs.withColumns({name: measures[name] for name in report})
-    return reported.withColumn("rejected_by", _first_broken(cascade, measures | {name: F.col(name) for name in report}))
+    return reported.withColumn("rejected_by", _first_broken(cascade, {name: F.col(name) for name in report}))
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows of ``docs``, with all their columns unchanged, that :func:`judge_quality` would not reject."""
-    return docs.where(_first_broken(plan_cascade(docs, rules), _measures()).isNull())
+    return docs.where(_first_broken(plan_cascade(docs, rules), {}).isNull())
+
+
+def _measures(words: Column | None = None) -> dict[str, Column]:
+    text = text_or_empty()
+    inputs = (TEXT_MEASURES, text), (WORD_MEASURES, words_of(text) if words is None else words)
+    return {name: measure(value).cast("long") for measures, value in inputs for name, measure in measures.items()}
 
 
-def _measures() -> dict[str, Column]:
-    return {name: measure(text_or_empty()).cast("long") for name, measure in MEASURES.items()}
+def _first_broken(cascade: Sequence[Estimate], known: dict[str, Column]) -> Column:
+    """``coalesce`` computes its arguments from the left and stops at the first that is not null.
+
+    The text is cut into words once, at the first rule that reads a measure of words which is not ``known``.
+    """
 
+    def verdicts(rules: Sequence[Rule], words: Column | None = None) -> Column:
+        measures = _measures(words) | known
+        return F.coalesce(*(F.when(rule.broken(measures), rule.name) for rule in rules), F.lit(None).cast("string"))
 
-def _first_broken(cascade: Sequence[Estimate], measures: Mapping[str, Column]) -> Column:
-    """``coalesce`` computes its arguments from the left and stops at the first that is not null."""
-    names = (F.when(step.rule.broken(measures), step.rule.name) for step in cascade)
-    return F.coalesce(*names, F.lit(None).cast("string"))
+    rules, need_words = [step.rule for step in cascade], WORD_MEASURES.keys() - known.keys()
+    early = list(takewhile(lambda rule: need_words.isdisjoint(rule.measures), rules))
+    if not (late := rules[len(early) :]):
+        return verdicts(early)
+    return F.coalesce(verdicts(early), let(words_of(text_or_empty()), lambda words: verdicts(late, words)))
 
 
 def _seconds(sample: DataFrame, condition: Column) -> float:

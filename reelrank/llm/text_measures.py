@@ -1,4 +1,4 @@
-"""Counts that tell prose from junk, as column expressions over one whole text that is not null."""
+"""Counts that tell prose from junk, as column expressions over a whole text that is not null, or its words."""
 
 from collections.abc import Callable
 
@@ -10,14 +10,14 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
 
-def n_words(text: Column) -> Column:
+def words_of(text: Column) -> Column:
     """Runs of anything but ASCII white space."""
-    return F.size(_words(text))
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def word_chars(text: Column) -> Column:
+def word_chars(words: Column) -> Column:
     """Code points in words."""
-    return F.length(F.concat_ws("", _words(text)))
+    return F.length(F.concat_ws("", words))
 
 
 def n_symbols(text: Column) -> Column:
@@ -42,43 +42,62 @@ def n_lines(text: Column) -> Column:
 
 def n_dup_lines(text: Column) -> Column:
     """Lines that have a word and equal an earlier line."""
-    return _let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
-
-
-def n_repeat_words(text: Column) -> Column:
-    """Words that lie in a window of eight words which the text has twice or more, the first one included."""
+    return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
-    def windows_of(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
 
-        def window(first: Column, at: Column) -> Column:
-            # Inside a lambda, ``slice`` would copy all words of the text for every window.
-            return F.concat_ws(" ", first, *(F.get(words, at + step) for step in range(1, REPEAT_WINDOW)))
+def n_repeat_words(words: Column) -> Column:
+    """Words that lie in a window of eight words which the text has twice or more, the first one included.
 
-        return F.transform(firsts, window)
+    Most texts have none, which different hashes prove. Only the others have their windows spelled out and compared.
+    """
 
-    def covered(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(_repeated_places(windows), _words_covered))
+    def covered(words: Column) -> Column:
+        all_differ = let(_window_hashes(words), lambda hashes: F.size(F.array_distinct(hashes)) == F.size(hashes))
+        return F.when(all_differ, 0).otherwise(let(_repeated_places(_windows(words)), _words_covered))
 
-    return _let(_let(_words(text), windows_of), covered)
+    return let(words, covered)
 
 
-MEASURES: dict[str, Callable[[Column], Column]] = {
+TEXT_MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_characters": F.length,
-    "n_words": n_words,
-    "word_chars": word_chars,
     "n_symbols": n_symbols,
     "n_capitals": n_capitals,
     "n_digits": n_digits,
     "n_lines": n_lines,
     "n_dup_lines": n_dup_lines,
+}
+WORD_MEASURES: dict[str, Callable[[Column], Column]] = {
+    "n_words": F.size,
+    "word_chars": word_chars,
     "n_repeat_words": n_repeat_words,
 }
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Named inside a lambda, it would be computed per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _windows(words: Column) -> Column:
+    def window(first: Column, at: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy all words of the text for every window.
+        return F.concat_ws(" ", first, *(F.get(words, at + step) for step in range(1, REPEAT_WINDOW)))
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))), window)
+
+
+def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
+    """A hash of each window of ``width`` words, a power of two, made from the hashes of its two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def joined(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - half, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, half + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: first.bitwiseXOR(F.shiftleft(second, half)))
+
+    return let(_window_hashes(words, half), joined)
 
 
 def _lines(text: Column) -> Column:
@@ -96,15 +115,10 @@ def _repeated_places(values: Column) -> Column:
         return F.sort_array(F.filter(ordered, repeated)["place"])
 
     placed = F.transform(values, lambda value, place: F.struct(value.alias("value"), place.alias("place")))
-    return _let(F.sort_array(placed), with_equal_neighbour)
+    return let(F.sort_array(placed), with_equal_neighbour)
 
 
 def _words_covered(starts: Column) -> Column:
     """Each window counts up to where the next starts; the last has no next and counts in full."""
     own = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
     return F.aggregate(own, F.lit(0), lambda total, words: total + words)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Named inside a lambda, it would be computed per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,8 +1,12 @@
 """Quality measures against SQL and by hand, and the order of the cascade."""
 
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import quality, queries, queries_sql
+from reelrank.llm import quality, queries, queries_sql, text_measures
 from reelrank.llm.quality import Estimate, Rule
 from tests.llm.texts import CLASHING, bag, bag_of_sql, documents, odd_documents, prose, write_corpus
 
@@ -37,6 +41,28 @@ def test_odd_documents(spark, tmp_path):
     assert {row[:6] for row in found} >= {(number, *counts) for number, counts in enumerate(by_hand.values())}
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_repeated_windows_against_brute_force(spark, monkeypatch, hashes_collide):
+    def covered(words: list[str]) -> int:
+        windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
+        counts = Counter(windows)
+        return len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
+
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda word: F.lit(1).cast("long"))
+    generator = random.Random(0)
+    texts = [generator.choices("ab", k=length % 40) for length in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "number int, words array<string>")
+    found = rows.select("number", text_measures.n_repeat_words(F.col("words")))
+    assert dict(found.collect()) == dict(enumerate(map(covered, texts)))
+
+
+def test_the_cascade_cuts_a_text_into_words_once(spark):
+    cascade = [Estimate(rule, 1, 1) for rule in quality.RULES]
+    judged = quality.judge_quality(documents(spark, [(1, "short")]), cascade)
+    assert judged._jdf.queryExecution().analyzed().toString().count("regexp_extract_all") == 1
+
+
 def test_each_rule_rejects_its_junk_in_any_order(spark):
     docs = documents(spark, list(enumerate(JUNK.values())))
     cascade = quality.plan_cascade(docs)

@@ -10,6 +10,7 @@ from reelrank import tables
 from reelrank.functions.ratings import is_usable
 from reelrank.operators import als
 from reelrank.operators.als import DEFAULT_ITERATIONS, DEFAULT_REGULARISATION
+from reelrank.operators.side_tables import SideTables
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import store_vectors
 from reelrank.sources.scratch import checkpoint
@@ -47,16 +48,19 @@ def als_warm_start(
     if remaining := range(len(report) + 1, iterations + 1):
         by_user, by_movie = als.arrange(ratings, als.vector_bytes(inputs.movie_vectors))
         start = _stored(warehouse, "movie") if report else inputs.movie_vectors
-        users = by_user.solve_given(start.withColumnRenamed("movie_id", "id"), regularisation)
-        for iteration in remaining:
-            # The users follow from the movies, so only the last iteration has to keep them.
-            is_last = iteration == iterations
-            users = checkpoint(users) if is_last else users
-            movies = checkpoint(by_movie.solve(users, regularisation, "double", with_features=True))
-            kept = _labelled(movies, "movie").union(_labelled(users, "user")) if is_last else _labelled(movies, "movie")
-            report.append({"iteration": iteration, **_errors(movies, count, squares, regularisation)})
-            warehouse.replace(tables.TRAINING_VECTOR, kept, {"training": training, "report": report})
-            users = by_user.solve(movies, regularisation, "double", with_features=iteration == iterations - 1)
+        with SideTables(spark) as passed:
+            users = by_user.solve_given(start.withColumnRenamed("movie_id", "id"), regularisation, passed)
+            for iteration in remaining:
+                # The users follow from the movies, so only the last iteration has to keep them.
+                left = iterations - iteration
+                users = users if left else checkpoint(users.drop("packed"))
+                movies = checkpoint(by_movie.solve(users, regularisation, passed, "double", with_features=True))
+                kept = _labelled(movies, "movie")
+                kept = kept if left else kept.union(_labelled(users, "user"))
+                report.append({"iteration": iteration, **_errors(movies, count, squares, regularisation)})
+                warehouse.replace(tables.TRAINING_VECTOR, kept, {"training": training, "report": report})
+                if left:
+                    users = by_user.solve(movies, regularisation, passed, "double", with_features=left == 1)
 
     trained = _stored(warehouse, "movie")
     all_movies = trained.union(inputs.movie_vectors.join(trained, "movie_id", "left_anti"))
@@ -65,7 +69,7 @@ def als_warm_start(
 
 
 def _labelled(solved: DataFrame, kind: str) -> DataFrame:
-    return solved.withColumn("kind", F.lit(kind))
+    return solved.drop("packed").withColumn("kind", F.lit(kind))
 
 
 def _stored(warehouse: Warehouse, kind: str) -> DataFrame:

@@ -54,6 +54,19 @@ def test_a_large_model_is_trained_without_shuffling_vectors_and_leaves_none_behi
     assert_same_rows(rows_of(model.movies), rows_of(expected.movies), 1e-6)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_predictions_from_a_large_model_shuffle_no_rating(spark, odd_site, how):
+    inputs = Inputs(spark, odd_site)
+    given = inputs.ratings, inputs.user_vectors, inputs.movie_vectors, how
+    expected = rows_of(vectors.predict(*given))
+    with settings(spark, NO_BROADCASTS):
+        predicted = vectors.predict(*given)
+        assert "Exchange" not in plan(predicted)
+        assert_same_rows(rows_of(predicted), expected)
+        with unmounted():
+            assert_same_rows(rows_of(vectors.predict(*given)), expected)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

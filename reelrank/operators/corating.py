@@ -5,6 +5,9 @@ task owns some movies and receives, once per user who rated any of them, that us
 ratings as one array. It adds the products up in memory and returns only each movie's best partners.
 A movie with too many raters is shared by several tasks, whose partial sums Spark adds up; a long
 basket is cut into shards of the catalogue.
+
+With many tasks, the copies of a basket are nearly as many as its movies. So the baskets of a large
+matrix are written once as a side table, from which each task takes those of its movies' raters.
 """
 
 import math
@@ -19,17 +22,20 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.scores import exceeds
 from reelrank.limits import TASK_BYTES, TASK_SCORES, full_waves, pieces
-from reelrank.operators.arrays import groups, numbers, owners, ragged, ranges
+from reelrank.operators.arrays import ArrowColumn, groups, numbers, owners, ragged, ranges
 from reelrank.operators.joins import hot_keys, lookup_join, salted_join
 from reelrank.operators.matrix import cells
 from reelrank.operators.partitioning import one_of, one_task_per
 from reelrank.operators.ranking import best_first, top_k
 from reelrank.operators.search.shortlists import Cut, shortlist
+from reelrank.operators.side_tables import SideTables, bucket_count, in_buckets, suits_side_table
 from reelrank.operators.vectors import LIST_LENGTH
 from reelrank.session import run_together
 from reelrank.sources.scratch import materialize
 
 ENTRY_BYTES = 16
+# Copies of its baskets that a task holds while it collects them from a side table.
+WORKING_COPIES = 2
 # A movie with fewer products than this share of the tile's partners sorts them instead of filling a dense row.
 SPARSE_SHARE = 1 / 16
 
@@ -41,7 +47,7 @@ class Tiling:
     """How the work is cut: the movies' owners into ``blocks``, and their partners into ``shards``.
 
     A movie gets one more owner for every ``raters_per_part`` raters. The baskets of ``heavy_users``
-    are so long that no single task could copy them to all blocks.
+    are so long that no single task could copy them to all blocks. All baskets together take ``size`` bytes.
     """
 
     shards: int
@@ -49,6 +55,7 @@ class Tiling:
     raters_per_part: int
     has_shared_movies: bool
     heavy_users: list[int]
+    size: int
 
     @classmethod
     def of(cls, matrix: DataFrame) -> "Tiling":
@@ -61,13 +68,17 @@ class Tiling:
         )
         capacity = TASK_BYTES.of(spark) / ENTRY_BYTES
         shards = pieces(movies, 2 * math.sqrt(TASK_SCORES.of(spark)))
-        needed = pieces(products / shards, capacity) if entries / shards > capacity else 1
-        blocks = pieces(full_waves(spark, needed * shards), shards)
+        if suits_side_table(spark, entries * ENTRY_BYTES):
+            # Further blocks cost no copies here, and one task goes through all shards of its block.
+            blocks = full_waves(spark, pieces(WORKING_COPIES * products / shards, capacity))
+        else:
+            needed = pieces(products / shards, capacity) if entries / shards > capacity else 1
+            blocks = pieces(full_waves(spark, needed * shards), shards)
         # A rater brings products / entries basket entries on average; no movie may fill over a quarter of a task.
         raters_per_part = pieces(capacity / 4 * shards * entries, max(products, 1))
         heavy_basket = int(capacity / blocks)
         heavy_users = list(hot_keys(matrix, "user_id", heavy_basket)) if longest_basket > heavy_basket else []
-        return cls(shards, blocks, raters_per_part, most_raters > raters_per_part, heavy_users)
+        return cls(shards, blocks, raters_per_part, most_raters > raters_per_part, heavy_users, entries * ENTRY_BYTES)
 
 
 def corated_movies(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -75,12 +86,8 @@ def corated_movies(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     cut = Cut(k, 0.0, skip_self=True)
     matrix = materialize(cells(ratings).drop("count"))
     tiling = Tiling.of(matrix)
-
-    def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _partner_sums(pa.Table.from_batches(list(batches)), cut)
-
-    tiles = one_task_per(_visits(matrix, tiling), "tile", tiling.shards * tiling.blocks).groupBy("tile")
-    sums = tiles.applyInArrow(add_products, _SUMS)
+    summed = _sums_by_lookup if suits_side_table(ratings.sparkSession, tiling.size) else _sums_by_join
+    sums = summed(_placed(matrix, tiling), tiling, cut)
     if tiling.has_shared_movies:
         sums = sums.groupBy("movie_id", "similar_id").agg(
             F.sum("common_users").alias("common_users"), F.sum("score").alias("score")
@@ -89,11 +96,8 @@ def corated_movies(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return ranked.select("movie_id", "pos", "similar_id", "common_users", "score")
 
 
-def _visits(matrix: DataFrame, tiling: Tiling) -> DataFrame:
-    """Per user and ``tile``, their ratings of the movies ``owned`` there and their ``basket`` within its shard.
-
-    Each rating is a ``unit`` of its movie's vector, which is scaled to length 1.
-    """
+def _placed(matrix: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each rating with the ``block`` that owns it, as a ``unit`` of its movie's vector, which is scaled to length 1."""
     columns = matrix.groupBy("movie_id").agg(
         F.sqrt(F.sum(F.pow("mean", 2))).alias("length"), F.ceil(F.count("*") / tiling.raters_per_part).alias("parts")
     )
@@ -101,6 +105,43 @@ def _visits(matrix: DataFrame, tiling: Tiling) -> DataFrame:
     placed = lookup_join(matrix, columns.where("length > 0"), "movie_id").withColumns(
         {"unit": F.col("mean") / F.col("length"), "is_shared": F.col("parts") > 1, "block": block}
     )
+    return placed.select("user_id", "movie_id", "unit", "is_shared", "block")
+
+
+def _sums_by_lookup(placed: DataFrame, tiling: Tiling, cut: Cut) -> DataFrame:
+    """Each block looks up the baskets of its raters, shard by shard."""
+    spark, shards = placed.sparkSession, tiling.shards
+    placed, buckets = materialize(placed.withColumnRenamed("user_id", "id")), bucket_count(spark, tiling.size)
+    by_user = in_buckets(placed, buckets).groupBy("bucket", "id", one_of(shards, "movie_id").alias("shard"))
+    baskets = SideTables(spark).write(
+        by_user.agg(F.collect_list(F.struct("movie_id", "unit")).alias("cells")).selectExpr(
+            f"shard * {buckets} + bucket AS bucket", "id", "struct(cells.movie_id, cells.unit) AS basket"
+        )
+    )
+
+    def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owned = pa.Table.from_batches(list(batches))
+        users, first, rater = np.unique(numbers(owned["id"]), return_index=True, return_inverse=True)
+        for shard in range(shards):
+            found, theirs = baskets.values(users, shard * buckets + numbers(owned["bucket"])[first], "basket")
+            if len(found):
+                places = np.full(len(users), -1)
+                places[found] = np.arange(len(found))
+                visit = places[rater]
+                yield _partner_sums(owned.filter(visit >= 0), visit[visit >= 0], theirs, cut)
+
+    blocks = one_task_per(placed.withColumn("bucket", one_of(buckets, "id")), "block", tiling.blocks)
+    return blocks.groupBy("block").applyInArrow(add_products, _SUMS)
+
+
+def _sums_by_join(placed: DataFrame, tiling: Tiling, cut: Cut) -> DataFrame:
+    """Each tile is sent, per user, their ratings of the movies owned there and their basket within its shard."""
+
+    def add_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = pa.Table.from_batches(list(batches))
+        offsets, own = ragged(sent["owned"])
+        yield _partner_sums(pa.Table.from_struct_array(own), owners(offsets), sent["basket"], cut)
+
     owned = placed.groupBy("user_id", "block").agg(
         F.collect_list(F.struct("movie_id", "unit", "is_shared")).alias("owned")
     )
@@ -109,15 +150,17 @@ def _visits(matrix: DataFrame, tiling: Tiling) -> DataFrame:
     )
     baskets = baskets.selectExpr("user_id", "shard", "struct(cells.movie_id, cells.unit) AS basket")
     visits = salted_join(owned, baskets, "user_id", dict.fromkeys(tiling.heavy_users, tiling.blocks), F.col("block"))
-    return visits.select((F.col("shard") * tiling.blocks + F.col("block")).alias("tile"), "owned", "basket")
+    visits = visits.select((F.col("shard") * tiling.blocks + F.col("block")).alias("tile"), "owned", "basket")
+    return one_task_per(visits, "tile", tiling.shards * tiling.blocks).groupBy("tile").applyInArrow(add_products, _SUMS)
 
 
-def _partner_sums(visits: pa.Table, cut: Cut) -> pa.RecordBatch:
-    """The leading partners of each movie that the tile holds whole, and all partial sums of the others."""
-    owned_offsets, owned = ragged(visits["owned"])
-    visit = owners(owned_offsets)
-    movie, unit, is_shared = (numbers(owned.field(name)) for name in ("movie_id", "unit", "is_shared"))
-    (offsets, partners), (_, units) = map(ragged, visits["basket"].flatten())
+def _partner_sums(owned: pa.Table, visit: np.ndarray, baskets: ArrowColumn, cut: Cut) -> pa.RecordBatch:
+    """The leading partners of each movie that the tile holds whole, and all partial sums of the others.
+
+    ``visit`` tells for each of the ``owned`` ratings which of the ``baskets`` is its user's.
+    """
+    movie, unit, is_shared = (numbers(owned[name]) for name in ("movie_id", "unit", "is_shared"))
+    (offsets, partners), (_, units) = map(ragged, baskets.flatten())
     partner_ids = np.sort(numbers(pc.unique(partners)))
     slots, units, lengths = numbers(pc.index_in(partners, pa.array(partner_ids))), numbers(units), np.diff(offsets)
 

@@ -67,6 +67,13 @@ def test_predictions_from_a_large_model_shuffle_no_rating(spark, odd_site, how):
             assert_same_rows(rows_of(vectors.predict(*given)), expected)
 
 
+def test_baskets_of_a_large_matrix_are_not_joined_to_their_movies(spark, odd_site, tight_limits):
+    found = collaborative.corating_movie_recs(spark, odd_site)
+    assert "Join" not in plan(found)
+    with unmounted():
+        assert_same_rows(rows_of(found), rows_of(collaborative.corating_movie_recs(spark, odd_site)))
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

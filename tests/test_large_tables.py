@@ -74,6 +74,15 @@ def test_baskets_of_a_large_matrix_are_not_joined_to_their_movies(spark, odd_sit
         assert_same_rows(rows_of(found), rows_of(collaborative.corating_movie_recs(spark, odd_site)))
 
 
+def test_a_large_catalogue_is_searched_without_copying_either_side(spark, odd_site, tight_limits):
+    inputs = Inputs(spark, odd_site)
+    lists = vectors.best_for_users(inputs.user_vectors, inputs.movie_vectors, seen=inputs.ratings)
+    assert "Generate" not in plan(lists)
+    with unmounted():
+        tiled = vectors.best_for_users(inputs.user_vectors, inputs.movie_vectors, seen=inputs.ratings)
+    assert_same_rows(rows_of(lists), rows_of(tiled))
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

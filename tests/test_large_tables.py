@@ -83,6 +83,12 @@ def test_a_large_catalogue_is_searched_without_copying_either_side(spark, odd_si
     assert_same_rows(rows_of(lists), rows_of(tiled))
 
 
+def test_a_large_model_is_retrained_without_shuffling_vectors(spark, odd_site):
+    expected = rows_of(retraining.als_warm_start(spark, odd_site, iterations=2))
+    with without_sending_vectors(spark):
+        assert_same_rows(rows_of(retraining.als_warm_start(spark, odd_site, iterations=2)), expected)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

@@ -89,6 +89,14 @@ def test_a_large_model_is_retrained_without_shuffling_vectors(spark, odd_site):
         assert_same_rows(rows_of(retraining.als_warm_start(spark, odd_site, iterations=2)), expected)
 
 
+def test_large_trials_run_in_turn_and_free_their_vectors(spark, odd_site):
+    threads, train, before = set(), als.train, shared_files(spark, "*.arrow")
+    noting_thread = mock.patch.object(als, "train", lambda *given: threads.add(current_thread()) or train(*given))
+    with settings(spark, NO_BROADCASTS), noting_thread:
+        assert evaluation.als_grid_search(spark, odd_site, [2, 3], [1], [0.1]).count() == 2
+    assert threads == {current_thread()} and shared_files(spark, "*.arrow") == before
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

@@ -97,6 +97,12 @@ def test_large_trials_run_in_turn_and_free_their_vectors(spark, odd_site):
     assert threads == {current_thread()} and shared_files(spark, "*.arrow") == before
 
 
+def test_a_large_model_is_stored_with_the_same_error(spark, odd_site):
+    expected = rows_of(collaborative.als_store_vectors(spark, odd_site, rank=4, iterations=1))
+    with without_sending_vectors(spark):
+        assert_same_rows(rows_of(collaborative.als_store_vectors(spark, odd_site, rank=4, iterations=1)), expected)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

@@ -103,6 +103,16 @@ def test_a_large_model_is_stored_with_the_same_error(spark, odd_site):
         assert_same_rows(rows_of(collaborative.als_store_vectors(spark, odd_site, rank=4, iterations=1)), expected)
 
 
+def test_a_released_checkpoint_frees_its_files_and_no_others(spark):
+    before = shared_files(spark, "rdd-*")
+    first = scratch.checkpoint(spark.range(100).repartition(3))
+    own = shared_files(spark, "rdd-*") - before
+    second = scratch.checkpoint(first.distinct())
+    scratch.release(first)
+    assert own and not own & shared_files(spark, "rdd-*")
+    assert second.count() == 100
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

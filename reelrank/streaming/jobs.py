@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank import tables
 from reelrank.functions.calendar import year_month
 from reelrank.operators import trending, vectors
+from reelrank.operators.favourites import Neighbours, near_favourites
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.merging import current_ratings
 from reelrank.operators.ranking import unnest
@@ -154,13 +155,13 @@ def stream_neighbour_recs(
     A batch recomputes the lists of only the users in it. One who has no candidate left gets an empty list.
     """
     warehouse, table = Warehouse(spark, target), tables.NEIGHBOUR_RECS
-    neighbours = materialize(vectors.nearest_movies(Inputs(spark, source).movie_vectors, LIST_LENGTH))
+    neighbours = Neighbours.of(vectors.nearest_movies(Inputs(spark, source).movie_vectors, LIST_LENGTH))
 
     def write(batch: Batch) -> None:
         batch.upsert(tables.NEIGHBOUR_RATING, batch.rows)
         users = materialize(batch.rows.select("user_id").distinct())
         theirs = materialize(lookup_join(warehouse.read(tables.NEIGHBOUR_RATING), users, "user_id", "left_semi"))
-        lists = users.join(vectors.near_favourites(theirs, neighbours, k), "user_id", "left")
+        lists = users.join(near_favourites(theirs, neighbours, k), "user_id", "left")
         batch.upsert(table, lists.withColumn("recommendations", F.coalesce("recommendations", F.array())))
 
     run_stream(current_ratings(arriving(spark, inbox, tables.RATING)), warehouse, "neighbour_recs", write, every)

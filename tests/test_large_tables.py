@@ -41,7 +41,9 @@ def without_sending_vectors(spark):
 
 
 def shared_files(spark, pattern: str) -> set[Path]:
-    return set(Path(Folder(spark.sparkContext, scratch.shared_folder(spark)).mount).rglob(pattern))
+    """Of this application only; others may be using the same shared folder."""
+    folders = scratch.new_folder(spark, "unused").rpartition("/")[0], spark.sparkContext.getCheckpointDir()
+    return {path for folder in folders for path in Path(Folder(spark.sparkContext, folder).mount).rglob(pattern)}
 
 
 def test_a_large_model_is_trained_without_shuffling_vectors_and_leaves_none_behind(spark, odd_site):
@@ -113,6 +115,16 @@ def test_a_released_checkpoint_frees_its_files_and_no_others(spark):
     assert second.count() == 100
 
 
+def test_candidates_near_favourites_never_become_rows(spark, odd_site):
+    inputs = Inputs(spark, odd_site)
+    current, lists = jobs.current_ratings(inputs.ratings), vectors.nearest_movies(inputs.movie_vectors, 20)
+    expected = rows_of(jobs.near_favourites(current, jobs.Neighbours.of(lists)))
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = jobs.near_favourites(current, jobs.Neighbours.of(lists))
+        assert expected and "Generate" not in plan(found) and "Join" not in plan(found)
+        assert_same_rows(rows_of(found), expected)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

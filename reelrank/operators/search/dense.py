@@ -3,7 +3,8 @@
 Two vectors are at least as far apart as their angles to a common axis differ, which with their
 lengths caps their dot product (Abuzaid et al., "To Index or Not to Index", 2019). Queries at
 similar angles go through the movies in the order of that cap, slab by slab, and each drops out as
-soon as the cap falls below the last place of its list.
+soon as the cap falls below the last place of its list. Once the lists are full, few scores can still
+enter them: those are spotted in single precision, with room for its rounding, and computed in double.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from reelrank.operators.arrays import CHUNK_CELLS, chunks, copy_numbers, matrix, numbers
+from reelrank.operators.arrays import CHUNK_CELLS, chunks, copy_numbers, matrix, numbers, positions_in, ranges
 from reelrank.operators.search.shortlists import Cut, Hits, peaks, seen_cells, shortlist, still_contending
 
 # Queries that share one order of the movies.
@@ -20,6 +21,10 @@ GROUP_QUERIES = 2048
 FIRST_SLAB = 256
 # Added to every cosine in a cap, far more than rounding can take from it.
 SLACK = 1e-6
+# Single-precision scores that are computed at once, so that they stay in a core's own cache.
+SCREEN_CELLS = 1 << 17
+# If a larger share of a slab's scores may enter the lists, computing all of them is quicker than picking those.
+SCREENED_SHARE = 1 / 16
 
 
 def scan_vectors(queries: pa.Table, movies: pa.Table, cut: Cut) -> Iterator[Hits]:
@@ -65,25 +70,73 @@ def _scan_group(
     order = np.flatnonzero(copies < cut.depth + np.bincount(seen_rows).max(initial=0))
     order = order[np.argsort(-caps[order])]
 
+    seen_pairs = np.sort(seen_rows * len(ids) + seen)
     best = np.full((len(queries), cut.depth), -np.inf)
-    floor, found, done = cut.floor(best[:, 0]), [], 0
-    while done < len(order) and len(active := np.flatnonzero(lengths * caps[order[done]] > floor)):
-        slab = np.sort(order[done : done + max(FIRST_SLAB, min(done, CHUNK_CELLS // len(active)))])
-        done += len(slab)
+    if "bound" in queries.column_names:
+        best[:] = numbers(queries["bound"])[:, None]
+
+    def admit(rows: np.ndarray, scores: np.ndarray) -> None:
+        best[rows] = np.partition(np.hstack((best[rows], scores)), -cut.depth, axis=1)[:, -cut.depth :]
+
+    def score_all(active: np.ndarray, slab: np.ndarray) -> tuple:
         scores = features[active] @ vectors[slab].T
         here = np.isin(seen, slab, kind="table") & np.isin(seen_rows, active, kind="table")
         scores[np.searchsorted(active, seen_rows[here]), np.searchsorted(slab, seen[here])] = -np.inf
-
         improves = scores.max(axis=1) > floor[active]
         active, scores = active[improves], scores[improves]
-        contenders = np.hstack((best[active], peaks(scores, cut.depth)))
-        best[active] = np.partition(contenders, -cut.depth, axis=1)[:, -cut.depth :]
-        floor = cut.floor(best[:, 0])
+        admit(active, peaks(scores, cut.depth))
         rows, columns = shortlist(scores, cut, bound=best[active, 0])
-        found.append((active[rows], ids[slab[columns]], scores[rows, columns]))
+        return active[rows], ids[slab[columns]], scores[rows, columns]
+
+    def score_pairs(rows: np.ndarray, movies: np.ndarray) -> tuple:
+        scores = np.einsum("ij,ij->i", features[rows], vectors[movies])
+        scores[positions_in(seen_pairs, rows * len(ids) + movies)[0]] = -np.inf
+        improved, lines, counts = np.unique(rows, return_inverse=True, return_counts=True)
+        padded = np.full((len(improved), counts.max()), -np.inf)
+        padded[lines, ranges(np.zeros_like(counts), counts)] = scores
+        admit(improved, padded)
+        return rows, ids[movies], scores
+
+    floor, found, done, step = cut.floor(best[:, 0]), [], 0, max(1, SCREEN_CELLS // vectors.shape[1])
+    while done < len(order) and len(active := np.flatnonzero(lengths * caps[order[done]] > floor)):
+        slab = np.sort(order[done : done + max(FIRST_SLAB, min(done, 2 * CHUNK_CELLS // len(active)))])
+        done += len(slab)
+        most = len(active) * min(len(slab) * SCREENED_SHARE, 2 * cut.depth)
+        cells = _screen(features[active], lengths[active], floor[active], vectors[slab], most)
+        if cells is None:
+            found.append(score_all(active, slab))
+        else:
+            for start in range(0, len(cells), step):
+                rows, columns = np.divmod(cells[start : start + step], len(slab))
+                found.append(score_pairs(active[rows], slab[columns]))
+        floor = cut.floor(best[:, 0])
     yield from still_contending(found, numbers(queries["id"]), floor)
 
 
+def _screen(
+    features: np.ndarray, lengths: np.ndarray, floor: np.ndarray, vectors: np.ndarray, most: float
+) -> np.ndarray | None:
+    """The flat positions of all scores above their query's ``floor`` and of a few more; None if over ``most``.
+
+    Both sides are scaled to at most length 1, so that a product is off by less than its terms times epsilon.
+    """
+    longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
+    scales = lengths * longest
+    if not np.all(np.isfinite(scales) & (scales > 0)):
+        return None
+    rounding = (vectors.shape[1] + 4) * np.finfo(np.float32).eps
+    bars = ((floor / scales).clip(-2, 2) - rounding).astype(np.float32)[:, None]
+    left = (features / lengths[:, None]).astype(np.float32)
+    right = np.ascontiguousarray((vectors / longest).T, np.float32)
+    cells, count, step = [], 0, max(SCREEN_CELLS // len(vectors), vectors.shape[1])
+    for start in range(0, len(left), step):
+        rows = slice(start, start + step)
+        cells.append(np.flatnonzero(left[rows] @ right > bars[rows]) + start * len(vectors))
+        if (count := count + len(cells[-1])) > most:
+            return None
+    return np.concatenate(cells)
+
+
 def _polar(vectors: np.ndarray, axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's length and its angle to a unit ``axis``."""
     squares, along = np.einsum("ij,ij->i", vectors, vectors), vectors @ axis

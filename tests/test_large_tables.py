@@ -125,6 +125,16 @@ def test_candidates_near_favourites_never_become_rows(spark, odd_site):
         assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize("scale", [1e-60, 1.0, 1e60])
+def test_the_single_precision_screen_keeps_scores_that_only_just_pass(scale):
+    chance = np.random.default_rng(3)
+    queries, movies = chance.normal(size=(300, 200)), chance.normal(size=(900, 200)) * scale
+    scores = queries @ movies.T
+    floor = np.nextafter(np.sort(scores, axis=1)[:, -5], -np.inf)
+    cells = dense._screen(queries, np.linalg.norm(queries, axis=1), floor, movies, most=6 * len(queries))
+    assert set(np.flatnonzero(scores > floor[:, None])) <= set(cells)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

@@ -135,6 +135,13 @@ def test_the_single_precision_screen_keeps_scores_that_only_just_pass(scale):
     assert set(np.flatnonzero(scores > floor[:, None])) <= set(cells)
 
 
+def test_no_strip_is_sent_the_vectors_of_a_large_catalogue(spark, odd_site):
+    expected = rows_of(collaborative.svd_spectrum(spark, odd_site))
+    no_strips = mock.patch("reelrank.operators.svd.BlockedMatrix._per_strip", side_effect=AssertionError)
+    with settings(spark, NO_BROADCASTS), no_strips:
+        assert_same_rows(rows_of(collaborative.svd_spectrum(spark, odd_site)), expected)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

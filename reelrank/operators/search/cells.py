@@ -56,7 +56,7 @@ class Cells:
     def best(self, queries: np.ndarray, probes: int) -> np.ndarray:
         """For each query the ``probes`` cells whose centres score highest, best first."""
         ranked = (np.argsort(-(part @ self.centres.T), axis=1, kind="stable") for part in self._parts(queries))
-        return np.concatenate([order[:, :probes] for order in ranked])
+        return np.concatenate([order[:, :probes].copy() for order in ranked])
 
     def ahead_of_home(self, queries: np.ndarray, movies: np.ndarray) -> np.ndarray:
         """For each pair of a query and a movie, the number of cells that the query prefers to the movie's."""

@@ -110,23 +110,40 @@ def _list_schema(details: Sequence[str]) -> str:
 def search_tiles(
     queries: DataFrame, movies: DataFrame, tiles: int, cut: Cut, scan: Scan, details: Sequence[str], merge: bool
 ) -> DataFrame:
-    """Run ``scan`` on rows that carry their ``tile``; ``merge`` if a query can be in several tiles."""
+    """Run ``scan`` on rows that carry their ``tile``; ``merge`` if a query can be in several tiles.
+
+    A tile's movies come first. Only they are held, while its queries pass by in portions.
+    """
+    portion = TASK_BYTES.of(queries.sparkSession) * QUERY_SHARE
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        tile_queries, tile_movies = rows.filter(pc.invert(rows["is_movie"])), rows.filter(rows["is_movie"])
-        if len(tile_queries) and len(tile_movies):
-            yield from ordered_lists(scan(tile_queries.combine_chunks(), tile_movies.sort_by("id"), cut), cut)
+        tile_movies, query_batches = _movies_first(batches)
+        for tile_queries in gathered(query_batches, portion):
+            if pc.any(tile_queries["is_movie"]).as_py():
+                raise RuntimeError("a tile's movies must come before its queries")
+            if len(tile_movies):
+                yield from ordered_lists(scan(tile_queries.combine_chunks(), tile_movies, cut), cut)
 
     both = queries.withColumn("is_movie", F.lit(False)).unionByName(
         movies.withColumn("is_movie", F.lit(True)), allowMissingColumns=True
     )
-    entry = ", ".join(["movie_id: bigint", *(f"{name}: double" for name in ("rating", *details))])
-    schema = f"id bigint, recommendations array<struct<{entry}>>"
-    lists = one_task_per(both, "tile", tiles).groupBy("tile").applyInArrow(search_tile, schema)
+    ordered = one_task_per(both, "tile", tiles).sortWithinPartitions("tile", F.desc("is_movie"))
+    lists = ordered.groupBy("tile").applyInArrow(search_tile, _list_schema(details))
     return merge_lists(lists, "id", cut.k) if merge else lists
 
 
+def _movies_first(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
+    """The movies at the start of a tile, sorted by id, and the rows after them, still unread."""
+    movies, rest = [], []
+    for batch in batches:
+        count = batch["is_movie"].true_count
+        movies.append(batch.slice(0, count))
+        if count < len(batch):
+            rest.append(batch.slice(count))
+            break
+    return pa.Table.from_batches(movies).sort_by("id"), chain(rest, batches)
+
+
 def measure(*sides: DataFrame) -> list[Size]:
     """The size of each table, counted in one job; a table given twice is read once."""
 

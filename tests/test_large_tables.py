@@ -142,6 +142,18 @@ def test_no_strip_is_sent_the_vectors_of_a_large_catalogue(spark, odd_site):
         assert_same_rows(rows_of(collaborative.svd_spectrum(spark, odd_site)), expected)
 
 
+def test_the_queries_of_a_tile_are_scanned_in_portions(spark):
+    def count_queries(queries, movies, cut):
+        ids = queries["id"].to_numpy()
+        yield {"id": ids, "movie_id": np.full(len(ids), len(movies)), "rating": np.full(len(ids), float(len(ids)))}
+
+    rows = spark.range(1000).selectExpr("id", "array(1D) AS features", "0 AS tile")
+    with settings(spark, {limits.TASK_BYTES.name: 1000, "spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        lists = tiles.search_tiles(rows, rows, 1, Cut(1), count_queries, (), merge=False).collect()
+    assert sorted(row.id for row in lists) == list(range(1000))
+    assert all(movies == 1000 and at_once <= 70 for _, ((movies, at_once),) in lists)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

@@ -154,6 +154,15 @@ def test_the_queries_of_a_tile_are_scanned_in_portions(spark):
     assert all(movies == 1000 and at_once <= 70 for _, ((movies, at_once),) in lists)
 
 
+@pytest.mark.parametrize("cut", [Cut(1), Cut(5, 0.2, skip_self=True), Cut(400)], ids=str)
+def test_lists_from_one_shard_after_the_other_keep_ties_in_order(cut):
+    values = np.random.default_rng(5).integers(-1, 2, (300, 3)).astype(float)
+    rows = pa.table({"id": range(300), "features": list(values)})
+    shards = [rows.take(np.arange(first, 300, 4)) for first in (2, 0, 3, 1)]
+    found = pa.Table.from_batches(tiles.lists_over_shards(rows, shards, cut, dense.scan_vectors))
+    assert found == pa.Table.from_batches(tiles.ordered_lists(dense.scan_vectors(rows, rows, cut), cut)).sort_by("id")
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

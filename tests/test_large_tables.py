@@ -154,6 +154,12 @@ def test_the_queries_of_a_tile_are_scanned_in_portions(spark):
     assert all(movies == 1000 and at_once <= 70 for _, ((movies, at_once),) in lists)
 
 
+def test_newcomers_are_folded_in_without_shuffling_a_large_catalogue(spark, odd_site):
+    expected = rows_of(collaborative.als_fold_in_users(spark, odd_site))
+    with without_sending_vectors(spark):
+        assert_same_rows(rows_of(collaborative.als_fold_in_users(spark, odd_site)), expected)
+
+
 @pytest.mark.parametrize("cut", [Cut(1), Cut(5, 0.2, skip_self=True), Cut(400)], ids=str)
 def test_lists_from_one_shard_after_the_other_keep_ties_in_order(cut):
     values = np.random.default_rng(5).integers(-1, 2, (300, 3)).astype(float)

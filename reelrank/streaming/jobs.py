@@ -6,6 +6,8 @@ waiting and ends; with ``every``, such as "1 minute", it keeps running. None use
 rating counts however late it comes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from reelrank.operators.joins import lookup_join
 from reelrank.operators.merging import current_ratings
 from reelrank.operators.ranking import unnest
 from reelrank.operators.search.tiles import measure
+from reelrank.operators.shared_model import SharedModel
+from reelrank.operators.side_tables import SideTables, suits_side_table
 from reelrank.operators.statistics import add_up, monthly_totals, movie_totals, titled_totals
 from reelrank.operators.vectors import LIST_LENGTH
 from reelrank.session import run_together
@@ -107,10 +111,13 @@ def stream_model_error(
     """Keep the stored vectors' coverage and error per month in ModelError, to show when retraining is due."""
     warehouse, inputs, table = Warehouse(spark, target), Inputs(spark, source), tables.MODEL_ERROR
     (size,) = measure(inputs.movie_vectors)
+    if suits_side_table(spark, size.bytes):
+        predict = SharedModel.write(inputs.user_vectors, inputs.movie_vectors, SideTables(spark)).predict
+    else:
+        predict = partial(vectors.predict, users=inputs.user_vectors, movies=inputs.movie_vectors, movie_size=size)
 
     def write(batch: Batch) -> None:
-        predicted = vectors.predict(batch.rows, inputs.user_vectors, inputs.movie_vectors, movie_size=size)
-        added = predicted.groupBy(year_month("ts").alias("yearmonth")).agg(
+        added = predict(batch.rows).groupBy(year_month("ts").alias("yearmonth")).agg(
             F.count("*").alias("rating_count"),
             F.count("prediction").alias("scored_rows"),
             F.sum(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("squared_error"),

@@ -160,6 +160,16 @@ def test_newcomers_are_folded_in_without_shuffling_a_large_catalogue(spark, odd_
         assert_same_rows(rows_of(collaborative.als_fold_in_users(spark, odd_site)), expected)
 
 
+def test_a_stream_shares_a_large_model_once_for_all_batches(spark, odd_site, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    Inputs(spark, odd_site).ratings.repartition(2).write.parquet(inbox)
+    expected = rows_of(jobs.stream_model_error(spark, inbox, odd_site))
+    with settings(spark, {**NO_BROADCASTS, limits.BATCH_FILES.name: 1}):
+        before = shared_files(spark, "side-*")
+        assert_same_rows(rows_of(jobs.stream_model_error(spark, inbox, odd_site)), expected)
+    assert len(shared_files(spark, "side-*") - before) == 1
+
+
 @pytest.mark.parametrize("cut", [Cut(1), Cut(5, 0.2, skip_self=True), Cut(400)], ids=str)
 def test_lists_from_one_shard_after_the_other_keep_ties_in_order(cut):
     values = np.random.default_rng(5).integers(-1, 2, (300, 3)).astype(float)

@@ -179,6 +179,14 @@ def test_lists_from_one_shard_after_the_other_keep_ties_in_order(cut):
     assert found == pa.Table.from_batches(tiles.ordered_lists(dense.scan_vectors(rows, rows, cut), cut)).sort_by("id")
 
 
+def test_nearest_movies_of_a_large_catalogue_need_no_tiles(spark, odd_site):
+    expected = rows_of(scoring.vector_movie_recs_topk(spark, odd_site))
+    with settings(spark, NO_BROADCASTS):
+        found = scoring.vector_movie_recs_topk(spark, odd_site)
+        assert "FlatMapGroupsInArrow" not in plan(found)
+        assert_same_rows(rows_of(found), expected)
+
+
 def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())

@@ -7,6 +7,7 @@ from reelrank.functions.text import release_year
 from reelrank.operators import popular
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.merging import current_ratings
+from reelrank.operators.partitioning import tasks_for_groups
 from reelrank.operators.ranking import most_first, nest, top_k, unnest
 from reelrank.operators.statistics import movie_genres
 from reelrank.operators.tags import term_counts
@@ -44,8 +45,11 @@ def genre_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre, the number and the mean of their current ratings, beside their mean over all movies."""
     # A null genre stands for "all movies", so one aggregation gives the genres' means and the user's own.
     catalogue = movie_genres(movies).withColumn("names", F.array_append("names", F.lit(None).cast("string")))
+    tasks = tasks_for_groups(ratings.sparkSession, ratings.count())
+    current = current_ratings(ratings.repartition(tasks, "user_id", "movie_id"))
     means = (
-        lookup_join(current_ratings(ratings), catalogue, "movie_id", keys_from=ratings)
+        lookup_join(current, catalogue, "movie_id", keys_from=ratings)
+        .repartition(tasks, "user_id")
         .select("user_id", "rating", F.explode("names").alias("genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("movie_count"), F.avg("rating").alias("avg"))

@@ -191,3 +191,7 @@ def assert_tasks_follow_the_ratings(spark, site: str, job) -> None:
     with settings(spark, {limits.TASK_BYTES.name: 128}):
         tasks = limits.full_waves(spark, Inputs(spark, site).ratings.count())
         assert f", {tasks}), REPARTITION_BY_NUM" in plan(job(spark, site))
+
+
+def test_genre_profiles_get_more_tasks_for_more_ratings(spark, odd_site):
+    assert_tasks_follow_the_ratings(spark, odd_site, pages.user_genre_profiles)

@@ -39,12 +39,18 @@ def review_terms(reviews: DataFrame) -> DataFrame:
 
 def term_frequencies(reviews: DataFrame) -> DataFrame:
     """Per term its occurrences and the reviews that hold it: all, the praising and the critical ones."""
-    terms = review_terms(each_once(reviews, "stars", "body")).where(F.col("occurrences") > 0)
+    cut = each_once(reviews, "stars", "body").select("stars", bigram_terms("body").alias("terms"))
+    # A review's different terms are listed ahead of all its terms, so no task needs a group per review and term.
+    listed = cut.withColumn("different", F.array_distinct("terms")).select(
+        "stars", F.size("different").alias("leading"), F.concat("different", "terms").alias("terms")
+    )
+    terms = listed.select("stars", "leading", F.posexplode_outer("terms").alias("place", "term")).dropna(subset="term")
+    is_review = F.col("place") < F.col("leading")
     return terms.groupBy("term").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.count("*").alias("review_count"),
-        F.count_if(sentiment_label("stars") == 1).alias("positive_reviews"),
-        F.count_if(sentiment_label("stars") == 0).alias("negative_reviews"),
+        F.count_if(~is_review).alias("occurrences"),
+        F.count_if(is_review).alias("review_count"),
+        F.count_if(is_review & (sentiment_label("stars") == 1)).alias("positive_reviews"),
+        F.count_if(is_review & (sentiment_label("stars") == 0)).alias("negative_reviews"),
     )
 
 

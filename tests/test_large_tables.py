@@ -200,3 +200,7 @@ def test_genre_profiles_get_more_tasks_for_more_ratings(spark, odd_site):
 def test_term_frequencies_need_no_group_per_review_and_term(spark, odd_site):
     steps = plan(reviews.review_term_frequencies(spark, odd_site)).splitlines()
     assert not any("Aggregate" in step and "review_id#" in step and "term#" in step for step in steps)
+
+
+def test_rating_checks_get_more_tasks_for_more_ratings(spark, odd_site):
+    assert_tasks_follow_the_ratings(spark, odd_site, loading.ratings_validate)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank import tables
 from reelrank.functions.fields import row_as_json
+from reelrank.operators.partitioning import tasks_for_groups
 from reelrank.operators.statistics import movie_genres
 from reelrank.plans.statistics import PREVIEW_ROWS, STATISTICS, statistics_refresh
 from reelrank.sources.inputs import Inputs
@@ -34,9 +35,11 @@ WITH rated AS (
     SELECT genre, year, sum(ratings) AS rating_count, count_if(ratings > 0) AS movie_count,
            try_divide(sum(total), sum(given)) AS avg, sum(tags) AS tag_count
     FROM by_movie JOIN MovieGenre USING (movie_id) GROUP BY genre, year
+), visits AS (
+    SELECT /*+ REPARTITION({tasks}, genre, year, user_id) */ genre, year, user_id
+    FROM rated JOIN MovieGenre USING (movie_id) WHERE user_id IS NOT NULL
 ), raters AS (
-    SELECT genre, year, count(DISTINCT user_id) AS user_count
-    FROM rated JOIN MovieGenre USING (movie_id) GROUP BY genre, year
+    SELECT genre, year, count(DISTINCT user_id) AS user_count FROM visits GROUP BY genre, year
 )
 SELECT genre, year, rating_count, coalesce(user_count, 0) AS user_count, movie_count, avg, tag_count
 FROM activity LEFT JOIN raters USING (genre, year)
@@ -77,7 +80,8 @@ def run_sql(spark: SparkSession, source: str, statement: str, results: str | Non
 
 def sql_genre_year_report(spark: SparkSession, source: str) -> DataFrame:
     """Ratings, raters, movies and tags per genre and year, answered through SQL."""
-    return run_sql(spark, source, GENRE_YEAR_REPORT)
+    tasks = tasks_for_groups(spark, Inputs(spark, source).ratings.count())
+    return run_sql(spark, source, GENRE_YEAR_REPORT.format(tasks=tasks))
 
 
 def sql_interface(

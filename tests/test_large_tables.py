@@ -204,3 +204,7 @@ def test_term_frequencies_need_no_group_per_review_and_term(spark, odd_site):
 
 def test_rating_checks_get_more_tasks_for_more_ratings(spark, odd_site):
     assert_tasks_follow_the_ratings(spark, odd_site, loading.ratings_validate)
+
+
+def test_the_genre_report_gets_more_tasks_for_more_ratings(spark, odd_site):
+    assert_tasks_follow_the_ratings(spark, odd_site, views.sql_genre_year_report)

@@ -1,7 +1,7 @@
 """Finding documents that give away benchmark items, verbatim or paraphrased, by latent semantic retrieval.
 
 The benchmark is taken in blocks of bounded size. For each, the terms of its items are weighted by their rarity
-in the whole corpus, and a randomised SVD finds the latent space of the items' passages and of corpus passages.
+in the whole corpus, and a randomised SVD finds the latent space of the items' passages and all the corpus's.
 Every passage of every document is then projected into it and compared with the block where it lies, so no
 text is shuffled.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from reelrank.limits import pieces
-from reelrank.llm.corpus import sample_texts, text_or_empty
+from reelrank.llm.corpus import text_or_empty
 from reelrank.llm.decontamination.latent import inverse_document_frequencies, randomised_svd
 from reelrank.llm.decontamination.search import LEAK, ItemIndex, Thresholds
 from reelrank.llm.words import plain_words, text_function
@@ -27,7 +27,6 @@ from reelrank.sources.scratch import materialize
 RANK = 128
 # Benchmark text in one block. Its index is sent to every task and takes about a hundred times as much at worst.
 BLOCK_BYTES = 256 << 10
-FIT_DOCUMENTS = 1000
 # The largest singular value that the passages of a single item reach, since each of its words is in two.
 STRONGEST_OF_ONE_ITEM = math.sqrt(2)
 LEAKS = from_arrow_type(pa.list_(LEAK)).simpleString()
@@ -61,21 +60,20 @@ def leaks_by_block(
     benchmark: DataFrame,
     thresholds: Thresholds = Thresholds(),
     rank: int = RANK,
-    fit_documents: int = FIT_DOCUMENTS,
     block_bytes: int = BLOCK_BYTES,
     seed: int = 42,
 ) -> Iterator[Column]:
     """For each block of about ``block_bytes`` of the benchmark, a column with the leaks in a row's ``text``.
 
-    The latent space has ``rank`` dimensions. It is fitted on the block and on about ``fit_documents`` random
-    documents, both sides weighing the same; term weights and the search cover all documents.
+    The latent space has ``rank`` dimensions. It is fitted on the block and on all documents, both sides
+    weighing the same. Term weights and the search cover all documents too.
     """
     answer = text_or_empty("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"), answer.alias("answer"))
-    items, sample = materialize(items.distinct()), materialize(sample_texts(docs, fit_documents, seed))
-    item_bytes, sample_bytes = _bytes(items), _bytes(sample)
+    items, corpus = materialize(items.distinct()), docs.select(text_or_empty().alias("text"))
+    item_bytes, corpus_bytes = _bytes(items), _bytes(corpus)
     blocks = pieces(item_bytes, block_bytes)
-    background = sample.withColumn("weight", F.lit(min(1.0, math.sqrt(item_bytes / blocks / max(1, sample_bytes)))))
+    background = corpus.withColumn("weight", F.lit(min(1.0, math.sqrt(item_bytes / blocks / max(1, corpus_bytes)))))
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
         fetched = block.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])

@@ -12,12 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelrank.llm.decontamination.passages import PASSAGE_WORDS, Passages
+from reelrank.llm.decontamination.passages import Passages
 from reelrank.llm.words import PORTION_BYTES, plain_words, slices_within, text_portions
 from reelrank.operators.arrays import numbers, owners, run_offsets
-from reelrank.operators.sums import sum_by_label, sum_over_tasks
+from reelrank.operators.sums import sum_over_tasks
 
 OVERSAMPLING = 16
+# So few passages have few different terms, which makes their rows quickest to multiply as a dense matrix.
+DENSE_PASSAGES = 48
 
 
 def inverse_document_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
@@ -48,7 +50,7 @@ def randomised_svd(
     basis = np.random.default_rng(seed).standard_normal((len(idf), width))
     for _ in range(power_steps):
         basis = np.linalg.qr(_gram_times(texts, vocabulary, idf, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_times(texts, vocabulary, idf, basis))
+    squares, rotation = np.linalg.eigh(_gram_within(texts, vocabulary, idf, basis))
     return np.sqrt(np.maximum(squares[::-1][:rank], 0)), basis @ rotation[:, ::-1][:, :rank]
 
 
@@ -58,21 +60,49 @@ def _gram_times(texts: DataFrame, vocabulary: pd.Index, idf: np.ndarray, thin: n
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         product = np.zeros(weighted.shape)
         for batch in batches:
-            for rows in slices_within(numbers(pc.binary_length(batch["text"])) + 1, PORTION_BYTES):
-                passages = Passages.cut(plain_words(batch["text"][rows]), vocabulary)
-                weights = numbers(batch["weight"][rows])[passages.texts]
-                for run in passages.in_runs():
-                    terms = passages.terms(run)
-                    scales = weights[run] ** 2 / np.maximum(_squared_lengths(terms, idf), 1)
-                    projected = passages.times(weighted, run) * scales[:, None].astype(np.float32)
-                    known = np.flatnonzero(terms >= 0)
-                    present, labels = np.unique(terms.ravel()[known], return_inverse=True)
-                    product[present] += sum_by_label(projected[known // PASSAGE_WORDS], labels, len(present))
+            added = np.zeros_like(weighted)
+            for present, rows in _scaled_counts(batch, vocabulary, idf):
+                added[present] += rows.T @ (rows @ weighted.take(present, axis=0))
+            product += added
         return product
 
     return idf[:, None] * sum_over_tasks(texts, multiply, thin.shape)
 
 
-def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Of each passage's TF-IDF vector: every occurrence of a term adds its frequency times its IDF squared."""
-    return ((terms[:, :, None] == terms[:, None, :]).sum(axis=2) * idf[terms] ** 2).sum(axis=1)
+def _gram_within(texts: DataFrame, vocabulary: pd.Index, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The dot products among the columns of ``A`` times ``basis``."""
+    weighted, shape = (idf[:, None] * basis).astype(np.float32), (basis.shape[1],) * 2
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        product = np.zeros(shape)
+        for batch in batches:
+            added = np.zeros(shape, np.float32)
+            for present, rows in _scaled_counts(batch, vocabulary, idf):
+                projected = rows @ weighted.take(present, axis=0)
+                added += projected.T @ projected
+            product += added
+        return product
+
+    return sum_over_tasks(texts, multiply, shape)
+
+
+def _scaled_counts(batch: pa.RecordBatch, vocabulary: pd.Index, idf: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few passages at a time, their terms and the rows that give those of ``A`` when weighted by ``idf``."""
+    for texts in slices_within(numbers(pc.binary_length(batch["text"])) + 1, PORTION_BYTES):
+        passages = Passages.cut(plain_words(batch["text"][texts]), vocabulary)
+        weights = numbers(batch["weight"][texts]).astype(np.float32)[passages.texts]
+        for run in passages.in_runs(DENSE_PASSAGES):
+            present, counts = _term_counts(passages.terms(run), len(idf))
+            counts *= (weights[run] / np.sqrt(np.maximum(np.square(counts) @ np.square(idf[present]), 1)))[:, None]
+            yield present, counts
+
+
+def _term_counts(terms: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that occur in some passages, and a row of their frequencies for each passage."""
+    columns = np.zeros(size, np.int64)
+    columns[terms] = 1
+    present = np.flatnonzero(columns > 0)
+    columns[present] = np.arange(len(present))
+    counts = np.zeros(len(terms) * len(present), np.float32)
+    np.add.at(counts, (columns[terms] + np.arange(len(terms))[:, None] * len(present)).ravel(), np.float32(1))
+    return present, counts.reshape(len(terms), -1)

@@ -38,9 +38,9 @@ class Passages:
         first_words = words.offsets[texts] + numbers * BLOCK_WORDS
         return cls(terms.reshape(-1, BLOCK_WORDS), block_offsets[texts] + numbers, texts, first_words)
 
-    def in_runs(self) -> Iterator[slice]:
+    def in_runs(self, length: int = PASSAGES_AT_ONCE) -> Iterator[slice]:
         """Runs of passages whose dense vectors stay in the processor's cache."""
-        return (slice(at, at + PASSAGES_AT_ONCE) for at in range(0, len(self.texts), PASSAGES_AT_ONCE))
+        return (slice(at, at + length) for at in range(0, len(self.texts), length))
 
     def terms(self, run: slice) -> np.ndarray:
         """A row of term numbers for each passage."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -73,6 +74,13 @@ def test_no_documents_or_no_items(spark, tmp_path):
         assert queries.benchmark_leaks(spark, write_corpus(tmp_path, **rows)).count() == 0
 
 
+def test_the_latent_space_is_fitted_on_every_document(spark):
+    texts, item = [prose(number, 5) for number in range(3000)], prose(1, 25)
+    with mock.patch("reelrank.llm.decontamination.randomised_svd", wraps=randomised_svd) as fit:
+        find_leaks(documents(spark, list(enumerate(texts))), spark.createDataFrame([(1, item)], ITEMS))
+    assert sorted(row.text for row in fit.call_args.args[0].collect()) == sorted([*texts, item])
+
+
 def test_singular_values_of_the_tf_idf_matrix(spark):
     generator, terms = random.Random(0), [f"w{number}" for number in range(60)]
     texts = [" ".join(generator.choices(terms[n % 3 * 15 :][:30], k=30)) for n in range(200)]

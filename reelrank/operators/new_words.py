@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import HAN
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.partitioning import spread
+from reelrank.operators.partitioning import one_of, one_task_per, spread, tasks_for_groups
 from reelrank.operators.segmentation import segment
 from reelrank.sources.scratch import materialize
 
@@ -90,25 +90,40 @@ def _sequence_counts(runs: DataFrame, shortest: int, longest: int) -> DataFrame:
 
     A sequence ``is_open`` unless it always follows the same piece, as then all that start with it do too.
     """
+    if shortest == 1 < longest:
+        return _sequence_counts(runs, 1, 1).union(_sequence_counts(runs, 2, longest))
     placed = runs.select("words", F.explode("starts").alias("start"))
-    room = F.size("words") - F.col("start")
-    counts = F.sequence(F.lit(shortest), F.least(room, F.lit(longest)))
-    around = F.array(F.get("words", F.col("start") - 1), F.get("words", F.col("start") + F.col("count")))
-    sequences = placed.where(room >= shortest).withColumn("count", F.explode(counts)).select(
-        F.slice("words", F.col("start") + 1, F.col("count")).alias("pieces"), around.alias("around")
+    stretches = placed.where(F.size("words") - F.col("start") >= shortest).select(
+        F.get("words", F.col("start") - 1).alias("before"),
+        F.slice("words", F.col("start") + 1, longest + 1).alias("words"),
+        F.lit(0).alias("part"),
     )
-    contexts = sequences.select("pieces", F.posexplode("around").alias("side", "neighbour"))
-    met = contexts.groupBy("pieces", "side", "neighbour").count()
+    if shortest > 1:
+        # Longer sequences are mostly different, so counting before a shuffle saves nothing. Instead each stretch
+        # is shuffled once, by its opening pieces, and all sequences that start there are counted in that task.
+        starts = runs.agg(F.sum(F.size("starts"))).first()[0] or 0
+        tasks = tasks_for_groups(runs.sparkSession, 2 * starts * (longest - shortest + 1))
+        part = one_of(tasks, F.slice("words", 1, shortest))
+        joined = stretches.withColumns({"part": part, "words": F.array_join("words", " ")})
+        stretches = one_task_per(joined, "part", tasks).withColumn("words", F.split("words", " "))
+    counts = F.sequence(F.lit(shortest), F.least(F.size("words"), F.lit(longest)))
+    around = F.array("before", F.get("words", F.col("count")))
+    sequences = stretches.withColumn("count", F.explode(counts)).select(
+        "part", F.slice("words", 1, F.col("count")).alias("pieces"), around.alias("around")
+    )
+    contexts = sequences.select("part", "pieces", F.posexplode("around").alias("side", "neighbour"))
+    met = contexts.groupBy("part", "pieces", "side", "neighbour").count()
     # The edge of a run counts as a different neighbour every time, so it adds nothing here.
     sameness = F.when(F.isnotnull("neighbour"), F.col("count") * F.ln("count")).otherwise(0.0)
     left, right = (F.sum(F.when(F.col("side") == side, sameness)) for side in (0, 1))
     occurrences = F.sum(F.when(F.col("side") == 0, F.col("count")))
     usual_left = F.max(F.when((F.col("side") == 0) & F.isnotnull("neighbour"), F.col("count")).otherwise(0))
-    return met.groupBy("pieces").agg(
+    counted = met.groupBy("part", "pieces").agg(
         occurrences.alias("occurrences"),
         (F.ln(occurrences) - F.greatest(left, right) / occurrences).alias("freedom"),
         (usual_left < occurrences).alias("is_open"),
     )
+    return counted.drop("part")
 
 
 def _starts_of(stems: DataFrame, runs: DataFrame, length: int) -> DataFrame:

@@ -202,6 +202,14 @@ def test_term_frequencies_need_no_group_per_review_and_term(spark, odd_site):
     assert not any("Aggregate" in step and "review_id#" in step and "term#" in step for step in steps)
 
 
+def test_longer_sequences_of_pieces_are_counted_after_a_single_shuffle(spark):
+    runs = spark.createDataFrame([(list("ababc"), [0, 1, 2, 3, 4])], "words array<string>, starts array<int>")
+    counts = new_words._sequence_counts(runs, 2, 3)
+    assert plan(counts).count("Exchange") == 1
+    found = {"".join(row.pieces): row.occurrences for row in counts.collect()}
+    assert found == {"ab": 2, "ba": 1, "bc": 1, "aba": 1, "bab": 1, "abc": 1}
+
+
 def test_rating_checks_get_more_tasks_for_more_ratings(spark, odd_site):
     assert_tasks_follow_the_ratings(spark, odd_site, loading.ratings_validate)
 

@@ -1,10 +1,11 @@
 """Counts over a sliding week, and the movies that lead each week."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import utc_day
 from reelrank.operators.ranking import most_first, top_k
+from reelrank.sources.scratch import materialize
 
 WINDOW_DAYS = 7
 TRENDING_LENGTH = 10
@@ -36,6 +37,15 @@ def next_leaders(leaders: DataFrame, changed: DataFrame, k: int = TRENDING_LENGT
 
     Counts only grow, so the new leaders are among the old ones and the best of those that changed.
     """
-    contenders = leaders.unionByName(top_k(changed, ["window_start"], most_first(), k))
+    contenders = leaders.unionByName(top_k(_within_reach(changed, k), ["window_start"], most_first(), k))
     newest = contenders.groupBy("window_start", "movie_id").agg(F.max("count").alias("count"))
     return top_k(newest, ["window_start"], most_first(), k)
+
+
+def _within_reach(counts: DataFrame, k: int) -> DataFrame:
+    """The rows that fewer than ``k`` of their window exceed. A histogram finds them, so that only they are sorted."""
+    histogram = counts.groupBy("window_start", "count").agg(F.count("*").alias("movies"))
+    ahead = F.sum("movies").over(Window.partitionBy("window_start").orderBy(F.desc("count"))) - F.col("movies")
+    leading = histogram.withColumn("ahead", ahead).where(F.col("ahead") < k)
+    bars = materialize(leading.groupBy("window_start").agg(F.min("count").alias("bar")))
+    return counts.join(bars, "window_start").where(F.col("count") >= F.col("bar")).drop("bar")

@@ -202,6 +202,12 @@ def test_term_frequencies_need_no_group_per_review_and_term(spark, odd_site):
     assert not any("Aggregate" in step and "review_id#" in step and "term#" in step for step in steps)
 
 
+def test_only_counts_that_can_lead_a_window_are_sorted(spark):
+    rows = [(1, movie, count) for movie, count in enumerate([9, 5, 5, 5, 4, 1, 1])] + [(2, 0, 1)]
+    counts = spark.createDataFrame(rows, "window_start int, movie_id long, count long")
+    assert rows_of(trending._within_reach(counts, 2)) == [*rows[:4], rows[-1]]
+
+
 def test_longer_sequences_of_pieces_are_counted_after_a_single_shuffle(spark):
     runs = spark.createDataFrame([(list("ababc"), [0, 1, 2, 3, 4])], "words array<string>, starts array<int>")
     counts = new_words._sequence_counts(runs, 2, 3)

@@ -1,6 +1,8 @@
 """What the jobs on large tables keep on disk and in a task's memory, and that saving it changes no result."""
 
+from reelrank import tables
 from reelrank.plans import scoring
+from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.sites import TIGHT_LIMITS, settings
 from tests.test_large_tables import plan, unmounted
@@ -20,3 +22,11 @@ def test_unlimited_lists_from_vectors_are_finished_where_they_are_scored(spark,
             merged = scoring.vector_movie_recs(spark, odd_site)
         assert "Exchange" in after_scoring(merged) and after_scoring(merged).count("Generate") == 1
         assert_same_rows(rows_of(merged), expected)
+
+
+def test_a_repeated_long_list_takes_hardly_more_room_than_one(spark, target):
+    entries = "transform(sequence(1, 9001), n -> struct(pmod(xxhash64(n), 999983) AS movie_id, 1D AS rating))"
+    lists = spark.range(8, numPartitions=1).selectExpr("id AS movie_id", f"{entries} AS recommendations")
+    warehouse = Warehouse(spark, target)
+    one, eight = (stored_bytes(warehouse.replace(tables.MOVIE_CONTENT_RECS, rows)) for rows in (lists.limit(1), lists))
+    assert eight < 1.5 * one

@@ -1,7 +1,11 @@
 """What the jobs on large tables keep on disk and in a task's memory, and that saving it changes no result."""
 
+from unittest import mock
+
+import pytest
+
 from reelrank import tables
-from reelrank.plans import scoring
+from reelrank.plans import content, scoring
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.sites import TIGHT_LIMITS, settings
@@ -30,3 +34,12 @@ def test_a_repeated_long_list_takes_hardly_more_room_than_one(spark, target):
     warehouse = Warehouse(spark, target)
     one, eight = (stored_bytes(warehouse.replace(tables.MOVIE_CONTENT_RECS, rows)) for rows in (lists.limit(1), lists))
     assert eight < 1.5 * one
+
+
+@pytest.mark.parametrize("members_per_task", [2, 64])
+def test_genre_lists_reach_their_members_without_a_shuffle(spark, odd_site, members_per_task):
+    expected = rows_of(content.content_recs_exact_terms(spark, odd_site))
+    with settings(spark, TIGHT_LIMITS), mock.patch("reelrank.operators.genres.MEMBERS_PER_TASK", members_per_task):
+        found = content.content_recs_exact_terms(spark, odd_site)
+        assert expected and "Exchange" not in after_scoring(found)
+        assert_same_rows(rows_of(found), expected)

@@ -13,7 +13,7 @@ from reelrank.operators.als import DEFAULT_ITERATIONS, DEFAULT_REGULARISATION
 from reelrank.operators.side_tables import SideTables
 from reelrank.sources.inputs import Inputs
 from reelrank.sources.models import store_vectors
-from reelrank.sources.scratch import checkpoint
+from reelrank.sources.scratch import checkpoint, release
 from reelrank.sources.warehouse import Warehouse
 
 _REPORT = pa.schema(
@@ -54,13 +54,16 @@ def als_warm_start(
                 # The users follow from the movies, so only the last iteration has to keep them.
                 left = iterations - iteration
                 users = users if left else checkpoint(users.drop("packed"))
-                movies = checkpoint(by_movie.solve(users, regularisation, passed, "double", with_features=True))
+                movies = passed.checkpoint(by_movie.solve(users, regularisation, passed, "double", with_features=True))
                 kept = _labelled(movies, "movie")
                 kept = kept if left else kept.union(_labelled(users, "user"))
                 report.append({"iteration": iteration, **_errors(movies, count, squares, regularisation)})
                 warehouse.replace(tables.TRAINING_VECTOR, kept, {"training": training, "report": report})
+                warehouse.free_retired(tables.TRAINING_VECTOR)
                 if left:
                     users = by_user.solve(movies, regularisation, passed, "double", with_features=left == 1)
+        for finished in by_user.rows, by_movie.rows, users:
+            release(finished)
 
     trained = _stored(warehouse, "movie")
     all_movies = trained.union(inputs.movie_vectors.join(trained, "movie_id", "left_anti"))

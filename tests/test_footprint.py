@@ -5,11 +5,11 @@ from unittest import mock
 import pytest
 
 from reelrank import tables
-from reelrank.plans import content, scoring
+from reelrank.plans import content, retraining, scoring
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.sites import TIGHT_LIMITS, settings
-from tests.test_large_tables import plan, unmounted
+from tests.test_large_tables import NO_BROADCASTS, plan, shared_files, unmounted
 
 
 def after_scoring(rows) -> str:
@@ -43,3 +43,12 @@ def test_genre_lists_reach_their_members_without_a_shuffle(spark, odd_site, memb
         found = content.content_recs_exact_terms(spark, odd_site)
         assert expected and "Exchange" not in after_scoring(found)
         assert_same_rows(rows_of(found), expected)
+
+
+def test_retraining_leaves_no_checkpoint_and_no_earlier_iteration(spark, odd_site, target):
+    expected = rows_of(retraining.als_warm_start(spark, odd_site, iterations=2))
+    before = shared_files(spark, "rdd-*")
+    with settings(spark, NO_BROADCASTS):
+        assert_same_rows(rows_of(retraining.als_warm_start(spark, odd_site, target, iterations=2)), expected)
+    assert shared_files(spark, "rdd-*") <= before
+    assert Warehouse(spark, target).retired_folders(tables.TRAINING_VECTOR) == []

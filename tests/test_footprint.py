@@ -2,10 +2,12 @@
 
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from reelrank import tables
-from reelrank.plans import content, retraining, scoring
+from reelrank.operators.side_tables import SideTables
+from reelrank.plans import collaborative, content, retraining, scoring
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.sites import TIGHT_LIMITS, settings
@@ -52,3 +54,20 @@ def test_retraining_leaves_no_checkpoint_and_no_earlier_iteration(spark, odd_sit
         assert_same_rows(rows_of(retraining.als_warm_start(spark, odd_site, target, iterations=2)), expected)
     assert shared_files(spark, "rdd-*") <= before
     assert Warehouse(spark, target).retired_folders(tables.TRAINING_VECTOR) == []
+
+
+@pytest.fixture
+def side_tables():
+    """The side tables that are written during a test."""
+    written, write = [], SideTables.write
+    with mock.patch.object(SideTables, "write", lambda *given: written.append(write(*given)) or written[-1]):
+        yield written
+
+
+def test_a_stored_model_is_scored_from_one_single_precision_copy(spark, odd_site, side_tables):
+    before = shared_files(spark, "rdd-*")
+    with settings(spark, NO_BROADCASTS):
+        report = collaborative.als_store_vectors(spark, odd_site, rank=4, iterations=1)
+        assert shared_files(spark, "rdd-*") <= before
+        assert report.first().scored_rows > 0
+    assert {part["features"].type.value_type for table in side_tables[-2:] for part in table.parts()} == {pa.float32()}

@@ -1,11 +1,16 @@
 """What the jobs on large tables keep on disk and in a task's memory, and that saving it changes no result."""
 
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelrank import tables
+from reelrank.operators import als, vectors
+from reelrank.operators.arrays import list_column
 from reelrank.operators.side_tables import SideTables
 from reelrank.plans import collaborative, content, retraining, scoring
 from reelrank.sources.warehouse import Warehouse
@@ -30,6 +35,21 @@ def test_unlimited_lists_from_vectors_are_finished_where_they_are_scored(spark,
         assert_same_rows(rows_of(merged), expected)
 
 
+def stored_bytes(rows) -> int:
+    return sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles())
+
+
+def test_similar_factors_are_stored_compactly_with_the_same_nine_decimals(spark, target):
+    factors = list_column(np.random.default_rng(1).random((300, 8)))
+    movies = spark.createDataFrame(pa.table({"movie_id": range(300), "features": factors}))
+    warehouse = Warehouse(spark, target)
+    precise = warehouse.replace(tables.MOVIE_RECS, vectors.nearest_movies(movies))
+    found = collaborative.store_movie_recs(warehouse, als.FactorModel(None, movies))
+    assert stored_bytes(found) < 0.7 * stored_bytes(precise)
+    entries = ((own, pos, *entry) for own, listed in precise.collect() for pos, entry in enumerate(listed, 1))
+    assert sorted(found.collect()) == sorted((*place, round(score * 1e9) / 1e9) for *place, score in entries)
+
+
 def test_a_repeated_long_list_takes_hardly_more_room_than_one(spark, target):
     entries = "transform(sequence(1, 9001), n -> struct(pmod(xxhash64(n), 999983) AS movie_id, 1D AS rating))"
     lists = spark.range(8, numPartitions=1).selectExpr("id AS movie_id", f"{entries} AS recommendations")

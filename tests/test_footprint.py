@@ -1,5 +1,6 @@
 """What the jobs on large tables keep on disk and in a task's memory, and that saving it changes no result."""
 
+import tracemalloc
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -10,8 +11,9 @@ import pytest
 
 from reelrank import tables
 from reelrank.operators import als, vectors
-from reelrank.operators.arrays import list_column
+from reelrank.operators.arrays import list_column, unpacked
 from reelrank.operators.side_tables import SideTables
+from reelrank.operators.svd import blocked
 from reelrank.plans import collaborative, content, retraining, scoring
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
@@ -91,3 +93,24 @@ def test_a_stored_model_is_scored_from_one_single_precision_copy(spark, odd_site
         assert shared_files(spark, "rdd-*") <= before
         assert report.first().scored_rows > 0
     assert {part["features"].type.value_type for table in side_tables[-2:] for part in table.parts()} == {pa.float32()}
+
+
+def with_peak_bytes(work) -> tuple:
+    """The result of ``work``, and the most that NumPy and Python held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_slice_of_the_decomposition_is_extended_without_whole_working_copies():
+    chance, ids = np.random.default_rng(2), range(40_000)
+    rows, image, block, kept = (chance.random(shape) for shape in [(len(ids), 48), (len(ids), 8), (48, 8), (48, 32)])
+    own = pa.table({"movie_id": ids, "readers": [[0]] * len(ids), "row": blocked._bytes(rows)})
+    parts = pa.table({"movie_id": ids, "part": blocked._bytes(image)})
+    found, peak = with_peak_bytes(lambda: blocked._extended(own, parts, block, kept))
+    expected = np.hstack((rows @ kept[:, :16], rows @ block, rows @ kept[:, 16:], image))
+    np.testing.assert_allclose(unpacked(found["row"], np.float64), expected)
+    np.testing.assert_allclose(np.frombuffer(found["gram"][0].as_py()), (expected.T @ expected).ravel())
+    assert peak < 1.5 * rows.nbytes

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.scores import norm
 from reelrank.limits import MAX_PARTITIONS, TASK_BYTES, TASK_SCORES, full_waves, pieces
 from reelrank.operators.arrays import chunks, gathered
 from reelrank.operators.joins import lookup_join
@@ -28,7 +29,7 @@ from reelrank.operators.partitioning import one_of, one_task_per, replicate
 from reelrank.operators.ranking import merge_lists
 from reelrank.operators.search.dense import scan_vectors
 from reelrank.operators.search.shortlists import Cut, Scan, lists_over_shards, ordered_lists, whole_lists
-from reelrank.operators.side_tables import FILES_PER_TASK, SideTables, in_buckets, suits_side_table
+from reelrank.operators.side_tables import FILES_PER_TASK, SideTables, in_buckets, in_ranges, suits_side_table
 
 # Listing a pair costs about this many times as much as scoring it.
 LISTING_COST = 64
@@ -90,7 +91,9 @@ def _search_side_table(
 ) -> DataFrame:
     """Each query is shuffled once, and its list is finished in the task that it goes to."""
     spark, task_bytes = queries.sparkSession, TASK_BYTES.of(queries.sparkSession)
-    stored = SideTables(spark).write(in_buckets(movies, pieces(offered.bytes * FILES_PER_TASK, task_bytes)))
+    # The longest vectors come first: they set a bar that most of the short ones cannot reach.
+    key = -norm("features")
+    stored = SideTables(spark).write(in_ranges(movies, pieces(offered.bytes * FILES_PER_TASK, task_bytes), key))
     blocks = max(pieces(2 * asking.bytes, task_bytes), pieces(asking.rows * offered.rows, TASK_SCORES.of(spark)))
     blocks = min(full_waves(spark, blocks), MAX_PARTITIONS)
     queries = queries.repartition(blocks, "id")

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.limits import BROADCAST_BYTES, TASK_BYTES, full_waves, pieces
 from reelrank.operators.arrays import gathered, groups, numbers, positions_in
@@ -39,6 +40,12 @@ def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     return one_task_per(rows.withColumn("bucket", one_of(buckets, "id")), "bucket", buckets)
 
 
+def in_ranges(rows: DataFrame, buckets: int, key: Column) -> DataFrame:
+    """Even buckets in ascending order of ``key``, for a table that is read through instead of looked up in."""
+    ranged = rows.withColumn("bucket", key).repartitionByRange(buckets, "bucket", "id")
+    return ranged.withColumn("bucket", F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class SideTable:
     """The paths of each bucket's files, each of which is sorted by ``id``."""
@@ -46,8 +53,8 @@ class SideTable:
     files: dict[int, list[str]]
 
     def parts(self) -> Iterator[pa.Table]:
-        """All rows, file by file."""
-        return (_mapped(path) for paths in self.files.values() for path in paths)
+        """All rows, file by file in the order of the buckets."""
+        return (_mapped(path) for bucket in sorted(self.files) for path in self.files[bucket])
 
     def find(self, ids: np.ndarray, buckets: np.ndarray, column: str) -> Iterator[tuple[np.ndarray, pa.ChunkedArray]]:
         """File by file, the positions of the ``ids`` that it has, and their values."""

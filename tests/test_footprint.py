@@ -11,10 +11,10 @@ import pytest
 
 from reelrank import tables
 from reelrank.operators import als, vectors
-from reelrank.operators.arrays import list_column, unpacked
+from reelrank.operators.arrays import list_column, matrix, unpacked
 from reelrank.operators.side_tables import SideTables
 from reelrank.operators.svd import blocked
-from reelrank.plans import collaborative, content, retraining, scoring
+from reelrank.plans import collaborative, content, evaluation, retraining, scoring
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.sites import TIGHT_LIMITS, settings
@@ -114,3 +114,11 @@ def test_a_slice_of_the_decomposition_is_extended_without_whole_working_copies()
     np.testing.assert_allclose(unpacked(found["row"], np.float64), expected)
     np.testing.assert_allclose(np.frombuffer(found["gram"][0].as_py()), (expected.T @ expected).ravel())
     assert peak < 1.5 * rows.nbytes
+
+
+def test_the_longest_vectors_of_a_large_catalogue_are_searched_first(spark, odd_site, side_tables):
+    expected = rows_of(evaluation.recs_exposure(spark, odd_site))
+    with settings(spark, TIGHT_LIMITS):
+        assert_same_rows(rows_of(evaluation.recs_exposure(spark, odd_site)), expected)
+    lengths = [np.linalg.norm(matrix(part["features"]), axis=1) for part in side_tables[0].parts()]
+    assert len(lengths) > 1 and all(first.min() >= then.max() - 1e-9 for first, then in zip(lengths, lengths[1:]))

@@ -130,8 +130,11 @@ def _screen(
     right = np.ascontiguousarray((vectors / longest).T, np.float32)
     cells, count, step = [], 0, max(SCREEN_CELLS // len(vectors), vectors.shape[1])
     for start in range(0, len(left), step):
-        rows = slice(start, start + step)
-        cells.append(np.flatnonzero(left[rows] @ right > bars[rows]) + start * len(vectors))
+        scores, own_bars = left[start : start + step] @ right, bars[start : start + step]
+        # Most rows have no such score, which their maximum shows sooner than a comparison of each.
+        hopeful = np.flatnonzero(scores.max(axis=1, keepdims=True) > own_bars)
+        rows, columns = np.divmod(np.flatnonzero(scores[hopeful] > own_bars[hopeful]), len(vectors))
+        cells.append((start + hopeful[rows]) * len(vectors) + columns)
         if (count := count + len(cells[-1])) > most:
             return None
     return np.concatenate(cells)

@@ -12,6 +12,7 @@ import pytest
 from reelrank import tables
 from reelrank.operators import als, vectors
 from reelrank.operators.arrays import list_column, matrix, unpacked
+from reelrank.operators.search import dense
 from reelrank.operators.side_tables import SideTables
 from reelrank.operators.svd import blocked
 from reelrank.plans import collaborative, content, evaluation, retraining, scoring
@@ -122,3 +123,14 @@ def test_the_longest_vectors_of_a_large_catalogue_are_searched_first(spark, odd_
         assert_same_rows(rows_of(evaluation.recs_exposure(spark, odd_site)), expected)
     lengths = [np.linalg.norm(matrix(part["features"]), axis=1) for part in side_tables[0].parts()]
     assert len(lengths) > 1 and all(first.min() >= then.max() - 1e-9 for first, then in zip(lengths, lengths[1:]))
+
+
+def test_the_screen_looks_through_only_the_rows_that_hold_a_passing_score():
+    chance = np.random.default_rng(4)
+    queries, movies = chance.normal(size=(400, 8)), chance.normal(size=(900, 8))
+    scores = queries @ movies.T
+    floor = scores.max(axis=1) + np.where(np.arange(400) % 50, 1, -1e-3)
+    with mock.patch.object(np, "flatnonzero", wraps=np.flatnonzero) as looked:
+        cells = dense._screen(queries, np.linalg.norm(queries, axis=1), floor, movies, most=400)
+    assert cells.tolist() == np.flatnonzero(scores > floor[:, None]).tolist()
+    assert sum(call.args[0].size for call in looked.call_args_list) < scores.size / 10

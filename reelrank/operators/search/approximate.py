@@ -127,10 +127,10 @@ def _route(
 
 def _scan_cells(queries: pa.Table, movies: pa.Table, cut: Cut, cells: Cells, probes: int) -> Iterator[Hits]:
     """Each query scores its best cell first. The last place reached there thins out the hits from its other cells."""
-    movies = movies.filter(copy_numbers(matrix(movies["features"])) < cut.depth)
     ids, vectors = numbers(movies["id"]), matrix(movies["features"])
-    members = {cell: (ids[rows], vectors[rows].T) for cell, rows in groups(cells.home(vectors))}
-    widest = max(len(cell_ids) for cell_ids, _ in members.values())
+    # Equal vectors share a cell, so the tile's vectors are never copied more than a cell at a time.
+    members = {cell: rows[copy_numbers(vectors[rows]) < cut.depth] for cell, rows in groups(cells.home(vectors))}
+    widest = max(map(len, members.values()))
     for chunk in chunks(queries, max(widest, probes * cut.depth)):
         query_ids, features = numbers(chunk["id"]), matrix(chunk["features"])
         bound, found = np.full(len(chunk), -np.inf), []
@@ -138,13 +138,13 @@ def _scan_cells(queries: pa.Table, movies: pa.Table, cut: Cut, cells: Cells, pro
             for cell, at in groups(probed.ravel()):
                 if cell not in members:
                     continue
-                askers, (cell_ids, transposed) = at // probed.shape[1], members[cell]
-                scores = features[askers] @ transposed
+                askers, inside = at // probed.shape[1], members[cell]
+                scores = features[askers] @ vectors.take(inside, axis=0).T
                 improves = scores.max(axis=1) > cut.floor(bound[askers])
                 askers, scores = askers[improves], scores[improves]
                 bound[askers] = np.maximum(bound[askers], last_place(scores, cut.depth))
                 rows, columns = shortlist(scores, cut, bound=bound[askers])
-                found.append((askers[rows], cell_ids[columns], scores[rows, columns]))
+                found.append((askers[rows], ids[inside[columns]], scores[rows, columns]))
         yield from still_contending(found, query_ids, cut.floor(bound))
 
 

@@ -187,7 +187,10 @@ def _movies_first(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Iterator
         if count < len(batch):
             rest.append(batch.slice(count))
             break
-    return pa.Table.from_batches(movies).sort_by("id"), chain(rest, batches)
+    # Sorting would join the batches anyway, but keep them alive beside both copies.
+    joined = pa.Table.from_batches(movies).combine_chunks()
+    movies.clear()
+    return joined.sort_by("id"), chain(rest, batches)
 
 
 def measure(*sides: DataFrame) -> list[Size]:

@@ -12,7 +12,9 @@ import pytest
 from reelrank import tables
 from reelrank.operators import als, vectors
 from reelrank.operators.arrays import list_column, matrix, unpacked
-from reelrank.operators.search import dense
+from reelrank.operators.search import approximate, dense, tiles
+from reelrank.operators.search.cells import Cells
+from reelrank.operators.search.shortlists import Cut
 from reelrank.operators.side_tables import SideTables
 from reelrank.operators.svd import blocked
 from reelrank.plans import collaborative, content, evaluation, retraining, scoring
@@ -134,3 +136,13 @@ def test_the_screen_looks_through_only_the_rows_that_hold_a_passing_score():
         cells = dense._screen(queries, np.linalg.norm(queries, axis=1), floor, movies, most=400)
     assert cells.tolist() == np.flatnonzero(scores > floor[:, None]).tolist()
     assert sum(call.args[0].size for call in looked.call_args_list) < scores.size / 10
+
+
+def test_probing_cells_does_not_copy_the_vectors_of_a_tile():
+    values = np.random.default_rng(6).normal(size=(20_000, 200))
+    movies = pa.table({"id": range(len(values)), "features": list_column(values)})
+    cells = Cells(values[:20], np.eye(200), None)
+    scanned = approximate._scan_cells(movies.slice(0, 3), movies, Cut(1), cells, probes=2)
+    (lists,), peak = with_peak_bytes(lambda: list(tiles.ordered_lists(scanned, Cut(1))))
+    assert [row["recommendations"][0]["movie_id"] for row in lists.to_pylist()] == [0, 1, 2]
+    assert peak < values.nbytes / 2

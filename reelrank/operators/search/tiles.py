@@ -6,7 +6,7 @@ Only those lists leave the task; if there are several shards, Spark merges them
 collected or broadcast, and hashing by id keeps tiles even however many vectors are equal.
 
 Tiles copy every query to all shards and every movie to all blocks. For lists of limited length, a large
-table of latent vectors is instead written once as a side table, which each block of queries reads through.
+table of movies is instead written once as a side table, which each block of queries reads through.
 Unlimited lists need so many blocks, and are so long, that they take that way as soon as the copies would be large.
 """
 
@@ -64,13 +64,14 @@ def search(
     """
     spark = queries.sparkSession
     asking, offered = measure(queries, movies) if movie_size is None else (*measure(queries), movie_size)
-    if scan is scan_vectors and cut.k is not None and movie_size is None and suits_side_table(spark, offered.bytes):
-        return _search_side_table(queries, movies, cut, seen, asking, offered)
     if cut.k is None and seen is None and outgrows_tiles(spark, asking.rows, offered):
         return search_unlimited(queries, movies, cut, scan, asking.rows, offered, details)
     side_bytes = TASK_BYTES.of(spark) / 2
     tile_scores = TASK_SCORES.of(spark) / (LISTING_COST if cut.k is None else 1)
     shards = max(pieces(offered.bytes, side_bytes), pieces(offered.rows, 2 * math.sqrt(TASK_SCORES.of(spark))))
+    copied = max(offered.bytes, (shards - 1) * asking.bytes)
+    if cut.k is not None and not details and movie_size is None and suits_side_table(spark, copied):
+        return _search_side_table(queries, movies, cut, seen, scan, asking, offered)
     blocks = max(pieces(asking.bytes, side_bytes), pieces(asking.rows * offered.rows / shards, tile_scores))
     blocks = pieces(full_waves(spark, blocks * shards), shards)
 
@@ -87,12 +88,13 @@ def search(
 
 
 def _search_side_table(
-    queries: DataFrame, movies: DataFrame, cut: Cut, seen: DataFrame | None, asking: Size, offered: Size
+    queries: DataFrame, movies: DataFrame, cut: Cut, seen: DataFrame | None, scan: Scan, asking: Size, offered: Size
 ) -> DataFrame:
     """Each query is shuffled once, and its list is finished in the task that it goes to."""
     spark, task_bytes = queries.sparkSession, TASK_BYTES.of(queries.sparkSession)
     # The longest vectors come first: they set a bar that most of the short ones cannot reach.
-    key = -norm("features")
+    # Term weights stay with their profile, so that it is not scored again in every shard.
+    key = -norm("features") if "features" in movies.columns else F.col("profile")
     stored = SideTables(spark).write(in_ranges(movies, pieces(offered.bytes * FILES_PER_TASK, task_bytes), key))
     blocks = max(pieces(2 * asking.bytes, task_bytes), pieces(asking.rows * offered.rows, TASK_SCORES.of(spark)))
     blocks = min(full_waves(spark, blocks), MAX_PARTITIONS)
@@ -103,7 +105,7 @@ def _search_side_table(
 
     def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in gathered(batches, task_bytes * QUERY_SHARE):
-            yield from lists_over_shards(some, stored.parts(), cut, scan_vectors)
+            yield from lists_over_shards(some, stored.parts(), cut, scan)
 
     return queries.mapInArrow(search_block, _list_schema(()))
 

@@ -146,3 +146,11 @@ def test_probing_cells_does_not_copy_the_vectors_of_a_tile():
     (lists,), peak = with_peak_bytes(lambda: list(tiles.ordered_lists(scanned, Cut(1))))
     assert [row["recommendations"][0]["movie_id"] for row in lists.to_pylist()] == [0, 1, 2]
     assert peak < values.nbytes / 2
+
+
+def test_tastes_are_not_copied_to_the_shards_of_a_large_catalogue(spark, odd_site):
+    expected = rows_of(content.content_user_recs(spark, odd_site))
+    with settings(spark, TIGHT_LIMITS):
+        found = content.content_user_recs(spark, odd_site)
+        assert expected and "Exchange" not in after_scoring(found) and plan(found).count("Generate") == 1
+        assert_same_rows(rows_of(found), expected)

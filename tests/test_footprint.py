@@ -17,7 +17,7 @@ from reelrank.operators.search.cells import Cells
 from reelrank.operators.search.shortlists import Cut
 from reelrank.operators.side_tables import SideTables
 from reelrank.operators.svd import blocked
-from reelrank.plans import collaborative, content, evaluation, retraining, scoring
+from reelrank.plans import collaborative, content, evaluation, rebuild, retraining, scoring
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.sites import TIGHT_LIMITS, settings
@@ -98,6 +98,18 @@ def test_a_stored_model_is_scored_from_one_single_precision_copy(spark, odd_site
     assert {part["features"].type.value_type for table in side_tables[-2:] for part in table.parts()} == {pa.float32()}
 
 
+def test_a_rebuild_copies_no_large_catalogue_to_tiles(spark, tmp_path, target):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    # These files are made up for the test.
+    (folder / "movies.csv").write_text("movieId,title,genres\n1,A,Drama\n2,B,Drama\n3,C,War\n")
+    (folder / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,1,4,0\n1,2,5,0\n2,2,3,0\n2,3,4,0\n")
+    (folder / "tags.csv").write_text("userId,movieId,tag,timestamp\n1,1,fun,0\n")
+    with settings(spark, NO_BROADCASTS), mock.patch.object(tiles, "search_tiles", side_effect=AssertionError):
+        counts = dict(rebuild.full_rebuild(spark, str(folder), target).collect())
+    assert (counts["MovieContentRecs"], counts["UserRecs"], counts["MovieRecs"]) == (2, 2, 3)
+
+
 def with_peak_bytes(work) -> tuple:
     """The result of ``work``, and the most that NumPy and Python held for it at once."""
     tracemalloc.start()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import release_year
 from reelrank.operators import popular
-from reelrank.operators.joins import lookup_join
+from reelrank.operators.joins import look_up_lists, lookup_join
 from reelrank.operators.merging import current_ratings
 from reelrank.operators.partitioning import tasks_for_groups
-from reelrank.operators.ranking import most_first, nest, top_k, unnest
+from reelrank.operators.ranking import most_first, top_k
 from reelrank.operators.statistics import movie_genres
 from reelrank.operators.tags import term_counts
 from reelrank.operators.vectors import LIST_LENGTH, best_for_users
@@ -69,7 +69,10 @@ def genre_tastes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def lists_for_everyone(
     ratings: DataFrame, movies: DataFrame, user_vectors: DataFrame, movie_vectors: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """A titled list of unseen catalogue movies per user: the model's where it has one, else the most popular."""
+    """A titled list of unseen catalogue movies per user: the model's where it has one, else the most popular.
+
+    The rows come sorted by user. Titles are most of their size, so they are added after the shuffle if possible.
+    """
     titles = movies.select("movie_id", "title")
     listed_vectors = movie_vectors.join(titles, "movie_id", "left_semi")
     personal, places = run_together(
@@ -78,10 +81,12 @@ def lists_for_everyone(
         lambda: popular.chart(ratings, among=titles),
     )
     known = ratings.select("user_id").union(user_vectors.select("user_id")).dropna().distinct()
-    fallback = popular.first_unseen_movies(known.join(personal, "user_id", "left_anti"), ratings, places, k)
-    entries = unnest(personal, ["user_id"], "movie_id").selectExpr("user_id", "'model' AS origin", "movie_id", "score")
-    entries = entries.union(fallback.selectExpr("user_id", "'popular'", "movie_id", "double(count)"))
-    return nest(lookup_join(entries, titles, "movie_id"), ["user_id", "origin"], "movie_id", "score", "title")
+    fallback = popular.first_unseen_lists(known.join(personal, "user_id", "left_anti"), ratings, places, k)
+    lists = personal.withColumn("origin", F.lit("model")).unionByName(fallback.withColumn("origin", F.lit("popular")))
+    lists = lists.select("user_id", "origin", "recommendations.movie_id", "recommendations.rating")
+    untitled = lists.withColumn("title", F.col("movie_id"))
+    titled = look_up_lists(untitled, "user_id", "title", titles.toDF("id", "value"), k, in_order=True)
+    return titled.select("user_id", "origin", F.arrays_zip("movie_id", "rating", "title").alias("recommendations"))
 
 
 def _rating_summary(ratings: DataFrame) -> DataFrame:

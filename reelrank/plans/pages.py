@@ -35,6 +35,6 @@ def user_recs_with_fallback(
     """Store a titled list for every known user as UserPage, for lookups by user; popularity fills in for the model."""
     inputs = Inputs(spark, source)
     lists = pages.lists_for_everyone(inputs.ratings, inputs.movies, inputs.user_vectors, inputs.movie_vectors, k)
-    stored = Warehouse(spark, target).replace(tables.USER_PAGE, lists)
+    stored = Warehouse(spark, target).replace(tables.USER_PAGE, lists, in_order=True)
     entries = unnest(stored, ["user_id", "origin"], "movie_id", "score", "title")
     return entries.select("user_id", "pos", "movie_id", "title", "origin", "score")

@@ -20,7 +20,7 @@ from reelrank.operators.svd import blocked
 from reelrank.plans import collaborative, content, evaluation, rebuild, retraining, scoring
 from reelrank.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
-from tests.sites import TIGHT_LIMITS, settings
+from tests.sites import TIGHT_LIMITS, settings, write_csv
 from tests.test_large_tables import NO_BROADCASTS, plan, shared_files, unmounted
 
 
@@ -110,6 +110,39 @@ def test_a_rebuild_copies_no_large_catalogue_to_tiles(spark, tmp_path, target):
     assert (counts["MovieContentRecs"], counts["UserRecs"], counts["MovieRecs"]) == (2, 2, 3)
 
 
+@pytest.fixture
+def checkpoints_beside(spark):
+    """Per table that a test stores, how many of the test's checkpoints are on disk when its write begins."""
+    before, counts, replace = shared_files(spark, "rdd-*"), {}, Warehouse.replace
+
+    def counting(warehouse, table, *given, **named):
+        counts[table] = len(shared_files(spark, "rdd-*") - before)
+        return replace(warehouse, table, *given, **named)
+
+    with mock.patch.object(Warehouse, "replace", counting):
+        yield counts
+
+
+def test_a_rebuild_frees_each_side_of_the_model_after_its_last_use(spark, tmp_path, target, checkpoints_beside):
+    folder, before = tmp_path / "delivery", shared_files(spark, "rdd-*")
+    # These files are made up for the test.
+    write_csv(folder / "movies.csv", ["1,A,Drama", "2,B,Drama", "3,C,War"])
+    write_csv(folder / "ratings.csv", ["1,1,4,0", "1,2,5,0", "2,2,3,0", "2,3,4,0"])
+    write_csv(folder / "tags.csv", ["1,1,fun,0"])
+    counts = dict(rebuild.full_rebuild(spark, str(folder), target).collect())
+    assert (counts["UserRecs"], counts["MovieRecs"]) == (2, 3)
+    assert (checkpoints_beside[tables.USER_RECS], checkpoints_beside[tables.MOVIE_RECS]) == (2, 1)
+    assert shared_files(spark, "rdd-*") <= before
+
+
+def test_similar_movies_are_stored_without_keeping_the_factors_of_users(spark, odd_site, checkpoints_beside):
+    before = shared_files(spark, "rdd-*")
+    found = collaborative.als_movie_recs(spark, odd_site, rank=4, iterations=1)
+    assert checkpoints_beside[tables.MOVIE_RECS] == 1
+    assert shared_files(spark, "rdd-*") <= before
+    assert found.count() > 0
+
+
 def with_peak_bytes(work) -> tuple:
     """The result of ``work``, and the most that NumPy and Python held for it at once."""
     tracemalloc.start()
